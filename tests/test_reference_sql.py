@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql.types import DateType
 
-from caixa.plans import branches, curation, people, proposals, transactions
+from caixa.plans import branches, curation, people, proposals, quality, transactions
 from caixa.plans.reference_sql import all_reference_sql
 from tests.compare import duck, rows_of, same_rows
 
@@ -47,6 +47,12 @@ JOBS = {
     "employee_directory": people.employee_directory_job,
     "customer_state_summary": people.customer_state_summary_job,
     "customer_overview": people.customer_overview_job,
+    "validate_raw_tables": quality.validate_raw_tables_job,
+    "referential_integrity_report": quality.referential_integrity_report_job,
+    "duplicate_rows_report": quality.duplicate_rows_report_job,
+    "unparseable_values_report": quality.unparseable_values_report_job,
+    "deduplicate_transactions": quality.deduplicate_transactions_job,
+    "deduplicate_customers": quality.deduplicate_customers_job,
 }
 
 SQL = all_reference_sql()
