@@ -8,9 +8,11 @@ Raw extracts carry dates and times as text.  Three shapes occur:
 * Fixed formats such as ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``.
 
 Every parser returns null for text that does not match or names a day or time
-that is not on the calendar; nothing raises under ANSI mode.  Instants are
-built with an explicit zone, and month and day labels are derived from epoch
-seconds, so results are the same whatever ``spark.sql.session.timeZone`` is.
+that is not on the calendar; nothing raises under ANSI mode.  Each parser
+checks the exact shape with one regular expression and then uses Spark's
+native (code-generated) cast.  Instants get an explicit zone before the cast,
+and month and day labels are derived from epoch seconds, so results are the
+same whatever ``spark.sql.session.timeZone`` is.
 """
 
 from __future__ import annotations
@@ -39,75 +41,49 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _grp(col: Column, pattern: str, i: int) -> Column:
-    return F.regexp_extract(col, pattern, i)
-
-
-def _int_or(col: Column, pattern: str, i: int, default: str = "0") -> Column:
-    g = _grp(col, pattern, i)
-    return F.when(g == "", F.lit(default)).otherwise(g).cast("int")
-
-
-def _seconds(col: Column, pattern: str, i: int) -> Column:
-    g = _grp(col, pattern, i)
-    return F.when(g == "", F.lit("0")).otherwise(g).cast("decimal(16,6)")
+_ZONED = r"(Z|[+-]\d{2}:\d{2})$"
 
 
 def parse_instant(c: Column | str) -> Column:
     """ISO-like text as an instant (``TIMESTAMP``).
 
     An offset or ``Z`` is honoured and zoneless text is taken as UTC.  Other
-    text, empty text and null give null.
+    text, empty text and null give null.  The strict shape is checked with
+    one regular expression; the text, with an explicit zone added where it
+    has none, is then converted by Spark's native ISO-8601 cast, which
+    rejects days and times that are not on the calendar.
     """
     col = _col(c)
-    zone = _grp(col, ISO_LIKE, 7)
-    tz = F.when(zone.isin("", "Z"), F.lit("UTC")).otherwise(zone)
-    ts = F.try_make_timestamp(
-        _int_or(col, ISO_LIKE, 1), _int_or(col, ISO_LIKE, 2), _int_or(col, ISO_LIKE, 3),
-        _int_or(col, ISO_LIKE, 4), _int_or(col, ISO_LIKE, 5), _seconds(col, ISO_LIKE, 6), tz,
-    )
-    return F.when(col.rlike(ISO_LIKE), ts)
+    text = (F.when(col.rlike(_ZONED), col)
+            .when(F.length(col) == 10, F.concat(col, F.lit("T00:00:00Z")))
+            .otherwise(F.concat(col, F.lit("Z"))))
+    return F.when(col.rlike(ISO_LIKE), text.try_cast("timestamp"))
 
 
 def parse_wall_clock(c: Column | str) -> Column:
     """ISO-like text as a wall-clock ``TIMESTAMP_NTZ``; any offset is dropped."""
     col = _col(c)
-    ts = F.try_make_timestamp_ntz(
-        _int_or(col, ISO_LIKE, 1), _int_or(col, ISO_LIKE, 2), _int_or(col, ISO_LIKE, 3),
-        _int_or(col, ISO_LIKE, 4), _int_or(col, ISO_LIKE, 5), _seconds(col, ISO_LIKE, 6),
-    )
-    return F.when(col.rlike(ISO_LIKE), ts)
+    local = F.regexp_replace(col, _ZONED, "")
+    return F.when(col.rlike(ISO_LIKE), local.try_cast("timestamp_ntz"))
 
 
 def parse_day_first_date(c: Column | str) -> Column:
     """``d/M/yyyy`` text (one- or two-digit day and month) as a ``DATE``."""
     col = _col(c)
-    d = F.try_make_timestamp_ntz(
-        _grp(col, DAY_FIRST_DATE, 3).cast("int"), _grp(col, DAY_FIRST_DATE, 2).cast("int"),
-        _grp(col, DAY_FIRST_DATE, 1).cast("int"), F.lit(0), F.lit(0), F.lit(0),
-    )
-    return F.when(col.rlike(DAY_FIRST_DATE), F.to_date(d))
+    iso = F.regexp_replace(col, DAY_FIRST_DATE, "$3-$2-$1")
+    return F.when(col.rlike(DAY_FIRST_DATE), iso.try_cast("date"))
 
 
 def parse_iso_date(c: Column | str) -> Column:
     """``yyyy-MM-dd`` text as a ``DATE``."""
     col = _col(c)
-    d = F.try_make_timestamp_ntz(
-        _grp(col, ISO_DATE, 1).cast("int"), _grp(col, ISO_DATE, 2).cast("int"),
-        _grp(col, ISO_DATE, 3).cast("int"), F.lit(0), F.lit(0), F.lit(0),
-    )
-    return F.when(col.rlike(ISO_DATE), F.to_date(d))
+    return F.when(col.rlike(ISO_DATE), col.try_cast("date"))
 
 
 def parse_date_time(c: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text as a wall-clock ``TIMESTAMP_NTZ``."""
     col = _col(c)
-    ts = F.try_make_timestamp_ntz(
-        _grp(col, ISO_DATE_TIME, 1).cast("int"), _grp(col, ISO_DATE_TIME, 2).cast("int"),
-        _grp(col, ISO_DATE_TIME, 3).cast("int"), _grp(col, ISO_DATE_TIME, 4).cast("int"),
-        _grp(col, ISO_DATE_TIME, 5).cast("int"), _grp(col, ISO_DATE_TIME, 6).cast("decimal(16,6)"),
-    )
-    return F.when(col.rlike(ISO_DATE_TIME), ts)
+    return F.when(col.rlike(ISO_DATE_TIME), col.try_cast("timestamp_ntz"))
 
 
 def utc_date(instant: Column | str) -> Column:
@@ -118,7 +94,7 @@ def utc_date(instant: Column | str) -> Column:
 
 def utc_month(instant: Column | str) -> Column:
     """The UTC month ``yyyy-MM`` of an instant, null for null."""
-    return F.date_format(utc_date(instant), "yyyy-MM")
+    return F.substring(utc_date(instant).cast("string"), 1, 7)
 
 
 def month_label(instant: Column | str) -> Column:
@@ -131,7 +107,7 @@ def month_label(instant: Column | str) -> Column:
 
 def wall_month(ts: Column | str) -> Column:
     """The ``yyyy-MM`` month of a wall-clock ``TIMESTAMP_NTZ``."""
-    return F.date_format(_col(ts), "yyyy-MM")
+    return F.substring(F.to_date(_col(ts)).cast("string"), 1, 7)
 
 
 def as_of_literal(as_of: str | _dt.datetime | None = None) -> Column:

@@ -1,7 +1,7 @@
 """Approximate answers with bounded error, computed with mergeable sketches.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
-the Greenwald-Khanna summary behind ``percentile_approx``.  Both are
+Distinct counts use DataSketches HLL sketches (``hll_sketch_agg``) and
+quantiles the Greenwald-Khanna summary behind ``percentile_approx``.  Both are
 aggregate buffers that merge across partitions, so a hot branch or month is
 summarised inside each task before the shuffle.
 """
@@ -14,18 +14,23 @@ from pyspark.sql import functions as F
 from caixa.plans.curation import parsed_transactions
 from caixa.sources.tables import read_table, read_tables
 
-# Relative standard deviation for HyperLogLog++; 1% keeps every estimate well
-# inside a 5% error budget.
-DISTINCT_RSD = 0.01
+# HLL sketch size: 2^14 buckets, relative standard error about 0.8%, which
+# keeps every estimate well inside a 5% error budget.
+HLL_LG_K = 14
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.01
 
 
-def approx_active_accounts_by_month(transacoes: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct(col: str, lg_k: int = HLL_LG_K):
+    """Estimated number of distinct non-null values of ``col`` (an aggregate)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_active_accounts_by_month(transacoes: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct accounts with transactions per UTC month (no ``NaT``)."""
     p = parsed_transactions(transacoes).where((F.col("mes_ano") != "NaT") & F.col("num_conta").isNotNull())
-    return p.groupBy("mes_ano").agg(F.approx_count_distinct("num_conta", rsd).alias("num_contas_ativas"))
+    return p.groupBy("mes_ano").agg(approx_distinct("num_conta", lg_k).alias("num_contas_ativas"))
 
 
 def approx_amount_quantiles_by_branch(transacoes: DataFrame, contas: DataFrame,
@@ -39,11 +44,11 @@ def approx_amount_quantiles_by_branch(transacoes: DataFrame, contas: DataFrame,
             .select("cod_agencia", "n_valores", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")))
 
 
-def approx_distinct_customers_by_branch(contas: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_customers_by_branch(contas: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per branch code: exact accounts and estimated distinct holders."""
     return (contas.where(F.col("cod_agencia").isNotNull()).groupBy("cod_agencia")
             .agg(F.count(F.lit(1)).alias("num_contas"),
-                 F.approx_count_distinct("cod_cliente", rsd).alias("num_clientes")))
+                 approx_distinct("cod_cliente", lg_k).alias("num_clientes")))
 
 
 def approx_heavy_accounts(transacoes: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
