@@ -48,11 +48,6 @@ CUSTOMER_TYPE_LABELS: dict[str, str] = dict(ACCOUNT_TYPE_LABELS)
 # The one proposal status that counts as an approval (compared exactly).
 APPROVED_STATUS = "Aprovada"
 
-# Tokens that a CSV export uses for a missing value, besides an empty field.
-# This is the default missing-value list of pandas.read_csv, so files that
-# were produced or hand-edited with pandas read back the same way.
-CSV_NULL_TOKENS: tuple[str, ...] = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
-    "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
-    "nan", "null",
-)
+# Tokens that landing CSV files and workbooks use for a missing value, besides
+# an empty field.  Other text, such as "None" or "nan", is kept as data.
+CSV_NULL_TOKENS: tuple[str, ...] = ("", "NA", "N/A", "null", "NaN")
