@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from caixa.plans.etl import shapes
 from caixa.session import path_join
 from caixa.sources.csvfiles import cast_to_schema, detect_encodings, null_tokens_to_null, read_landing_csv
-from caixa.sources.publish import path_exists, publish
+from caixa.sources.publish import path_exists
+from caixa.sources.staging import load_stage, save_stage
 from caixa.sources.tables import SCHEMAS
 from caixa.sources.workbook import read_workbooks, workbook_status
 
@@ -62,9 +63,8 @@ def extract_sources(spark: SparkSession, landing_dir: str, staged_dir: str,
     for p in present:
         name = _stem(p)
         mine = {k: v for k, v in encodings.items() if _belongs(k, p)}
-        df = read_landing_csv(spark, p, SCHEMAS.get(name), mine)
-        target = publish(spark, df, path_join(staged_dir, name))
-        staged[name] = spark.read.parquet(target)
+        save_stage(spark, {name: read_landing_csv(spark, p, SCHEMAS.get(name), mine)}, staged_dir)
+        staged[name] = load_stage(spark, staged_dir, [name])[name]
         status[name] = "loaded:" + ",".join(sorted(set(mine.values())))
     for w in workbooks:
         p = path_join(landing_dir, w)
@@ -79,9 +79,8 @@ def extract_sources(spark: SparkSession, landing_dir: str, staged_dir: str,
             continue
         schema = SCHEMAS.get(name)
         raw = read_workbooks(spark, p, [f.name for f in schema.fields] if schema else None)
-        df = cast_to_schema(null_tokens_to_null(raw), schema)
-        target = publish(spark, df, path_join(staged_dir, name))
-        staged[name] = spark.read.parquet(target)
+        save_stage(spark, {name: cast_to_schema(null_tokens_to_null(raw), schema)}, staged_dir)
+        staged[name] = load_stage(spark, staged_dir, [name])[name]
         status[name] = "loaded:workbook"
     if not staged:
         return spark.createDataFrame([], "table_name string, num_rows bigint, num_columns bigint"), status

@@ -100,3 +100,21 @@ def test_csv_export_round_trip(spark, sf0001, scratch):
     norm = [F.when(F.col(x) == "", None).otherwise(F.col(x)).alias(x) if dict(c.dtypes)[x] == "string" else F.col(x)
             for x in c.columns]
     assert back.select(*norm).exceptAll(c.select(*norm)).count() == 0
+
+
+def test_stage_round_trip_and_missing_stage(spark, sf0001, scratch):
+    import pytest
+    from caixa.sources.staging import load_stage, save_stage
+    from caixa.sources.tables import read_tables
+    tables = read_tables(spark, sf0001, ("agencias", "contas"))
+    folder = os.path.join(scratch, "stage")
+    save_stage(spark, tables, folder)
+    back = load_stage(spark, folder)
+    assert sorted(back) == ["agencias", "contas"]
+    for name, df in tables.items():
+        assert back[name].schema == df.schema
+        assert back[name].exceptAll(df).count() == 0 and df.exceptAll(back[name]).count() == 0
+    with pytest.raises(FileNotFoundError):
+        load_stage(spark, os.path.join(scratch, "nowhere"))
+    with pytest.raises(FileNotFoundError):
+        load_stage(spark, folder, ["transacoes"])
