@@ -44,6 +44,14 @@ def _col(c: Column | str) -> Column:
 _ZONED = r"(Z|[+-]\d{2}:\d{2})$"
 
 
+def _has_zone(col: Column) -> Column:
+    """For text already shaped as :data:`ISO_LIKE`: does it end in a zone?
+
+    Two character tests instead of a second regular expression.
+    """
+    return col.endswith("Z") | (F.substring(col, -6, 1).isin("+", "-") & (F.substring(col, -3, 1) == ":"))
+
+
 def parse_instant(c: Column | str) -> Column:
     """ISO-like text as an instant (``TIMESTAMP``).
 
@@ -54,7 +62,7 @@ def parse_instant(c: Column | str) -> Column:
     rejects days and times that are not on the calendar.
     """
     col = _col(c)
-    text = (F.when(col.rlike(_ZONED), col)
+    text = (F.when(_has_zone(col), col)
             .when(F.length(col) == 10, F.concat(col, F.lit("T00:00:00Z")))
             .otherwise(F.concat(col, F.lit("Z"))))
     return F.when(col.rlike(ISO_LIKE), text.try_cast("timestamp"))

@@ -10,6 +10,8 @@ inputs.  ``load_curated_csv`` exports the curated tables as CSV.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,17 @@ def shapes(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def publish_all(spark: SparkSession, frames: dict[str, DataFrame], out_dir: str,
+                write=None, max_parallel: int = 8) -> dict[str, str]:
+    """Publish several tables under ``out_dir``, submitting the writes as
+    concurrent Spark jobs so small tables do not leave the cluster idle while
+    a large one is written.  Each table is still published atomically."""
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(frames)))) as pool:
+        futures = {name: pool.submit(publish, spark, df, path_join(out_dir, name), write)
+                   for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def full_etl(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, as_of=None,
              order: tuple[str, ...] | None = None) -> DataFrame:
     """Curate and publish the seven tables as Parquet; return their shapes.
@@ -60,9 +73,7 @@ def full_etl(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, as
     """
     curated = curated_tables(tables, as_of)
     names = order or tuple(curated)
-    written = {name + CURATED_SUFFIX: publish(spark, curated[name],
-                                              path_join(out_dir, name + CURATED_SUFFIX))
-               for name in names}
+    written = publish_all(spark, {n + CURATED_SUFFIX: curated[n] for n in names}, out_dir)
     return shapes(spark, {n: spark.read.parquet(p) for n, p in written.items()})
 
 
@@ -76,12 +87,9 @@ def full_etl_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 def load_curated_csv(spark: SparkSession, curated: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Export curated tables as ``<source>_tratado`` CSV folders; report shapes
     counted on what reads back from each export."""
-    back: dict[str, DataFrame] = {}
-    for name, df in curated.items():
-        target = path_join(out_dir, name + CURATED_SUFFIX)
-        publish(spark, df, target, write_csv)
-        back[name + CURATED_SUFFIX] = read_export(spark, target, df.schema)
-    return shapes(spark, back)
+    frames = {name + CURATED_SUFFIX: df for name, df in curated.items()}
+    written = publish_all(spark, frames, out_dir, write_csv)
+    return shapes(spark, {n: read_export(spark, p, frames[n].schema) for n, p in written.items()})
 
 
 def load_curated_csv_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,

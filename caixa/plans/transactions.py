@@ -23,24 +23,31 @@ def monthly_transaction_totals(transacoes: DataFrame) -> DataFrame:
             .agg(sum_or_zero("valor_transacao").alias("valor_transacao")))
 
 
-def previous_month(label: str = "mes_ano"):
-    """The ``yyyy-MM`` label of the calendar month before ``label``."""
+def next_month(label: str = "mes_ano"):
+    """The ``yyyy-MM`` label of the calendar month after ``label``."""
     first = F.to_date(F.concat(F.col(label), F.lit("-01")))
-    return F.date_format(F.add_months(first, -1), "yyyy-MM")
+    return F.substring(F.add_months(first, 1).cast("string"), 1, 7)
 
 
 def monthly_total_change(transacoes: DataFrame) -> DataFrame:
     """Month-over-month change of the clipped monthly total (no gap filling).
 
-    The previous month is found by an equi-join on the calendar label, not by
-    a global ``lag`` window, so nothing is funnelled into a single partition.
+    Each monthly total is emitted twice -- as its own month's value and as
+    the previous value of the next calendar month -- and one aggregation over
+    the month label pairs them.  The transactions are scanned once and no
+    self-join or global ``lag`` window is needed.
     """
     totals = monthly_transaction_totals(transacoes).where(F.col("mes_ano") != "NaT")
-    prev = totals.select(F.col("mes_ano").alias("_prev"), F.col("valor_transacao").alias("valor_mes_anterior"))
-    return (totals.withColumn("_want", previous_month())
-            .join(prev, F.col("_want") == F.col("_prev"), "left")
-            .select("mes_ano", "valor_transacao", "valor_mes_anterior",
-                    (F.col("valor_transacao") - F.col("valor_mes_anterior")).alias("variacao")))
+    none = F.lit(None).cast("double")
+    both = totals.select(F.explode(F.array(
+        F.struct(F.col("mes_ano").alias("m"), F.col("valor_transacao").alias("cur"), none.alias("prev")),
+        F.struct(next_month().alias("m"), none.alias("cur"), F.col("valor_transacao").alias("prev")),
+    )).alias("r")).select("r.*")
+    paired = both.groupBy("m").agg(F.count("cur").alias("n"), F.max("cur").alias("valor_transacao"),
+                                   F.max("prev").alias("valor_mes_anterior"))
+    return paired.where(F.col("n") > 0).select(
+        F.col("m").alias("mes_ano"), "valor_transacao", "valor_mes_anterior",
+        (F.col("valor_transacao") - F.col("valor_mes_anterior")).alias("variacao"))
 
 
 def clip_impact_by_month(transacoes: DataFrame) -> DataFrame:
