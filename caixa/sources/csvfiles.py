@@ -4,7 +4,12 @@ Landing files are UTF-8, except some older exports in Latin-1.  A file is
 read as UTF-8 when every line is valid UTF-8 and wholly as Latin-1 otherwise.
 Detection is one distributed scan: the text source keeps raw bytes, so
 ``is_valid_utf8`` is aggregated per ``_metadata.file_path``; no file content
-travels to the driver, only one boolean per file.
+travels to the driver, only two booleans per file.
+
+The same scan finds files with quoted fields that span lines: such a line
+holds an odd number of quote characters (an escaped quote is doubled).  Only
+those files are parsed in multi-line mode, which reads a file in one task;
+all others are split across tasks like any text file.
 """
 
 from __future__ import annotations
@@ -18,13 +23,20 @@ from caixa.functions.codes import CSV_NULL_TOKENS
 LATIN1 = "ISO-8859-1"
 
 
-def detect_encodings(spark: SparkSession, paths: list[str]) -> dict[str, str]:
-    """Map each file below ``paths`` to ``UTF-8`` or ``ISO-8859-1``."""
+def inspect_files(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str, bool]]:
+    """Map each file below ``paths`` to (encoding, has fields spanning lines)."""
     lines = spark.read.text(paths)
+    quotes = F.length("value") - F.length(F.regexp_replace("value", '"', ""))
     per_file = (lines.select(F.col("_metadata.file_path").alias("path"),
-                             F.is_valid_utf8("value").alias("ok"))
-                .groupBy("path").agg(F.bool_and("ok").alias("utf8")))
-    return {r["path"]: ("UTF-8" if r["utf8"] else LATIN1) for r in per_file.collect()}
+                             F.is_valid_utf8("value").alias("ok"),
+                             (quotes % 2 == 1).alias("open_quote"))
+                .groupBy("path").agg(F.bool_and("ok").alias("utf8"), F.bool_or("open_quote").alias("spans")))
+    return {r["path"]: ("UTF-8" if r["utf8"] else LATIN1, bool(r["spans"])) for r in per_file.collect()}
+
+
+def detect_encodings(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """Map each file below ``paths`` to ``UTF-8`` or ``ISO-8859-1``."""
+    return {p: enc for p, (enc, _) in inspect_files(spark, paths).items()}
 
 
 def read_csv_text(spark: SparkSession, paths: list[str], encoding: str,
@@ -71,19 +83,22 @@ def cast_to_schema(df: DataFrame, schema: T.StructType | None) -> DataFrame:
 
 
 def read_landing_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                     encodings: dict[str, str] | None = None) -> DataFrame:
+                     files: dict[str, tuple[str, bool]] | None = None) -> DataFrame:
     """Read one CSV table (a file or a folder of part files) from a landing area.
 
-    Each file is decoded with its detected encoding; the missing-value tokens
-    become null; columns are cast to ``schema`` when given.
+    Each file is decoded with its detected encoding and parsed in multi-line
+    mode only if it has fields spanning lines; the missing-value tokens
+    become null; columns are cast to ``schema`` when given.  ``files`` is the
+    result of :func:`inspect_files` for the table's files.
     """
-    enc = encodings if encodings is not None else detect_encodings(spark, [path])
-    groups: dict[str, list[str]] = {}
-    for p, e in enc.items():
-        groups.setdefault(e, []).append(p)
+    info = files if files is not None else inspect_files(spark, [path])
+    groups: dict[tuple[str, bool], list[str]] = {}
+    for p, key in info.items():
+        groups.setdefault(key, []).append(p)
     if not groups:
         raise FileNotFoundError(path)
-    parts = [read_csv_text(spark, files, e) for e, files in sorted(groups.items())]
+    parts = [read_csv_text(spark, paths, enc, multi_line=spans)
+             for (enc, spans), paths in sorted(groups.items())]
     df = parts[0]
     for extra in parts[1:]:
         df = df.unionByName(extra, allowMissingColumns=True)

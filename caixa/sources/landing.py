@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caixa.plans.etl import shapes
 from caixa.session import path_join
-from caixa.sources.csvfiles import cast_to_schema, detect_encodings, null_tokens_to_null, read_landing_csv
+from caixa.sources.csvfiles import cast_to_schema, inspect_files, null_tokens_to_null, read_landing_csv
 from caixa.sources.publish import path_exists
 from caixa.sources.staging import load_stage, save_stage
 from caixa.sources.tables import SCHEMAS
@@ -47,7 +47,8 @@ def extract_sources(spark: SparkSession, landing_dir: str, staged_dir: str,
                     csv_files: list[str], workbooks: list[str]) -> tuple[DataFrame, dict[str, str]]:
     """Stage every readable listed source; return (shapes, status per source).
 
-    Encodings of all present CSV files are detected in one distributed pass.
+    Encodings (and fields spanning lines) of all present CSV files are
+    detected in one distributed pass.
     """
     status: dict[str, str] = {}
     present = []
@@ -58,14 +59,14 @@ def extract_sources(spark: SparkSession, landing_dir: str, staged_dir: str,
         else:
             status[_stem(f)] = "missing"
             log.warning("source %s is missing; skipped", p)
-    encodings = detect_encodings(spark, present) if present else {}
+    found = inspect_files(spark, present) if present else {}
     staged: dict[str, DataFrame] = {}
     for p in present:
         name = _stem(p)
-        mine = {k: v for k, v in encodings.items() if _belongs(k, p)}
+        mine = {k: v for k, v in found.items() if _belongs(k, p)}
         save_stage(spark, {name: read_landing_csv(spark, p, SCHEMAS.get(name), mine)}, staged_dir)
         staged[name] = load_stage(spark, staged_dir, [name])[name]
-        status[name] = "loaded:" + ",".join(sorted(set(mine.values())))
+        status[name] = "loaded:" + ",".join(sorted({enc for enc, _ in mine.values()}))
     for w in workbooks:
         p = path_join(landing_dir, w)
         name = _stem(w)

@@ -118,3 +118,14 @@ def test_stage_round_trip_and_missing_stage(spark, sf0001, scratch):
         load_stage(spark, os.path.join(scratch, "nowhere"))
     with pytest.raises(FileNotFoundError):
         load_stage(spark, folder, ["transacoes"])
+
+
+def test_only_files_with_spanning_fields_are_read_multi_line(spark, scratch):
+    from caixa.sources.csvfiles import inspect_files
+    a, b = os.path.join(scratch, "a.csv"), os.path.join(scratch, "b.csv")
+    _write(a, HEADER + BODY, "utf-8")
+    _write(b, HEADER + '1,"Agência ""Um""",x,y,SP,01/01/2000,Física\n', "utf-8")
+    info = {os.path.basename(k): v for k, v in inspect_files(spark, [a, b]).items()}
+    assert info == {"a.csv": ("UTF-8", True), "b.csv": ("UTF-8", False)}
+    rows = read_landing_csv(spark, b, SCHEMAS["agencias"]).collect()
+    assert [r["nome"] for r in rows] == ['Agência "Um"']
