@@ -1,6 +1,6 @@
 """Code dictionaries used to label raw bank codes.
 
-The values are the output contract of the curated tables, so they are kept
+The values appear verbatim in the curated tables, so they are kept
 verbatim.
 """
 

@@ -119,7 +119,7 @@ def wall_month(ts: Column | str) -> Column:
 
 
 def as_of_literal(as_of: str | _dt.datetime | None = None) -> Column:
-    """The reference instant of a run as a ``TIMESTAMP_NTZ`` literal."""
+    """The instant ages and tenures are measured at, as a ``TIMESTAMP_NTZ`` literal."""
     if as_of is None:
         as_of = DEFAULT_AS_OF
     if isinstance(as_of, _dt.datetime):

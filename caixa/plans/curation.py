@@ -2,7 +2,7 @@
 
 Each ``f(raw tables...) -> DataFrame`` keeps one output row per input row
 (repeated deliveries included) and appends the derived columns the curated
-table contract lists.  ``*_job(spark, data_dir)`` wrappers read the raw
+table lists.  ``*_job(spark, data_dir)`` wrappers read the raw
 tables from ``<data_dir>/<name>.parquet``.
 """
 

@@ -125,12 +125,12 @@ def account_behaviour_clusters(transacoes: DataFrame, contas: DataFrame, k: int
     signed = F.signum("razao_saldo") * F.log1p(F.abs("razao_saldo"))
     data = f.select("*", *logs, signed.alias("razao_saldo_log"))
     inputs = ["freq_transacoes_log", "volume_absoluto_log", "dias_atividade_log", "razao_saldo_log"]
-    pipeline = Pipeline(stages=[
+    stages = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
     ])
-    model = pipeline.fit(data)
+    model = stages.fit(data)
     return model.transform(data).select(
         "num_conta", "freq_transacoes", "volume_absoluto", "razao_saldo", "dias_atividade",
         F.col("cluster").cast("bigint").alias("cluster"))

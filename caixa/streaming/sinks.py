@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caixa.session import path_join
-from caixa.sources.publish import _fs
+from caixa.sources.publish import _fs, path_exists, publish
 
 BATCH_COLUMN = "lote"
 
@@ -39,15 +39,36 @@ def changelog_writer(out_dir: str):
     return write
 
 
-def current_state(spark: SparkSession, out_dir: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """The latest row per key of a change log written by :func:`changelog_writer`."""
-    reader = spark.read
-    changes = reader.parquet(path_join(out_dir, "changes"))
+def _changes_since_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
+    changes = spark.read.parquet(path_join(out_dir, "changes"))
+    snapshot_path = path_join(out_dir, "snapshot")
+    if not path_exists(spark, snapshot_path):
+        return changes
+    snapshot = spark.read.parquet(snapshot_path)
+    upto = snapshot.agg(F.max(BATCH_COLUMN)).first()[0]
+    return snapshot.unionByName(changes.where(F.col(BATCH_COLUMN) > upto))
+
+
+def current_state(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
+    """The latest row per key of a change log written by :func:`changelog_writer`
+    (the last snapshot plus the changes of later batches)."""
+    changes = _changes_since_snapshot(spark, out_dir)
     values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def empty_like(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
+def compact_changelog(spark: SparkSession, out_dir: str, keys: list[str]) -> str:
+    """Publish the current state as ``snapshot`` tagged with its newest batch id.
+
+    Later reads start from the snapshot, so their cost no longer grows with
+    the number of batches; older change folders can then be expired by the
+    storage's retention policy.
+    """
+    changes = _changes_since_snapshot(spark, out_dir)
+    upto = changes.agg(F.max(BATCH_COLUMN)).first()[0]
+    state = current_state(spark, out_dir, keys).withColumn(BATCH_COLUMN, F.lit(upto).cast("int"))
+    return publish(spark, state, path_join(out_dir, "snapshot"))
+
+

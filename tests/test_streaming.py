@@ -103,3 +103,27 @@ def test_replayed_batch_is_not_written_twice(spark, sf001, scratch):
     _same(again, first)
     want = monthly_totals(parsed_transactions(read_table(spark, sf001, "transacoes")))
     _same(first.withColumnRenamed("valor_transacao", "valor_transacao_evolucao"), want)
+
+
+def test_compacted_changelog_reads_the_same(spark, sf001, scratch):
+    from caixa.streaming.sinks import compact_changelog, current_state
+    out = os.path.join(scratch, "out")
+    landing = os.path.join(scratch, "landing")
+    paths = _deliveries(os.path.join(sf001, "transacoes.parquet"), os.path.join(scratch, "staged"), 4)
+    os.makedirs(landing)
+    for p in paths[:2]:
+        os.link(p, os.path.join(landing, os.path.basename(p)))
+    jobs.run_account_activity(spark, landing, out, max_files_per_trigger=1)
+    before = current_state(spark, out, ["num_conta"])
+    compact_changelog(spark, out, ["num_conta"])
+    _same(current_state(spark, out, ["num_conta"]), before)
+    for p in paths[2:]:
+        os.link(p, os.path.join(landing, os.path.basename(p)))
+    got = jobs.run_account_activity(spark, landing, out, max_files_per_trigger=1)
+    t = read_table(spark, sf001, "transacoes")
+    from pyspark.sql import functions as F
+    from caixa.functions import sum_or_zero
+    want = (parsed_transactions(t).where(F.col("num_conta").isNotNull()).groupBy("num_conta")
+            .agg(F.count(F.lit(1)).alias("freq_transacoes"), sum_or_zero("valor_bruto").alias("valor_total"),
+                 F.max("data_transacao").alias("ultima_transacao")))
+    _same(got, want)
