@@ -113,6 +113,19 @@ def branch_liquidity_risk(agencias: DataFrame, contas: DataFrame, transacoes: Da
                       percent(k, n).alias("taxa_risco"))
 
 
+def branch_monthly_liquidity(transacoes: DataFrame, contas: DataFrame) -> DataFrame:
+    """Per branch code (from accounts) and UTC month: transactions with a known
+    amount-to-balance ratio, those at or above the risk level, and their share
+    in percent -- liquidity risk over time."""
+    t = parsed_transactions(transacoes).select("num_conta", "mes_ano", F.col("valor_bruto").alias("valor_transacao"))
+    return (with_balance_ratio(t, contas, "inner")
+            .where(F.col("valor_vs_saldo").isNotNull() & F.col("cod_agencia").isNotNull())
+            .groupBy("cod_agencia", "mes_ano")
+            .agg(F.count(F.lit(1)).alias("num_transacoes"),
+                 F.count_if(F.col("valor_vs_saldo") >= RISK_LEVEL).alias("num_risco"))
+            .withColumn("taxa_risco", percent("num_risco", "num_transacoes")))
+
+
 def distinct_links(colaborador_agencia: DataFrame) -> DataFrame:
     """Employee-to-branch links with repeated deliveries counted once."""
     return colaborador_agencia.select("cod_colaborador", "cod_agencia").distinct()
@@ -185,6 +198,11 @@ def branch_liquidity_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return branch_liquidity_risk(t["agencias"], t["contas"], t["transacoes"])
 
 
+def branch_monthly_liquidity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir, ("transacoes", "contas"))
+    return branch_monthly_liquidity(t["transacoes"], t["contas"])
+
+
 def branch_approval_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir, ("agencias", "colaborador_agencia", "propostas_credito"))
     return branch_approval_rates(t["agencias"], t["colaborador_agencia"], t["propostas_credito"])

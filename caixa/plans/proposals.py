@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caixa.functions import parse_date_time, recode, sum_or_zero, wall_month
-from caixa.operators.metrics import approval_stats
+from caixa.operators.metrics import approval_stats, approved
 from caixa.plans.branches import distinct_links
 from caixa.sources.tables import read_table, read_tables
 
@@ -56,6 +56,20 @@ def proposal_status_by_month(propostas: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("num_propostas"), sum_or_zero("valor_proposta").alias("valor_total")))
 
 
+def employee_monthly_approvals(propostas: DataFrame) -> DataFrame:
+    """Per employee and entry month: proposals, approvals and the rate.
+
+    Rows with a null employee or an entry time that does not parse are left
+    out; every delivered row counts.
+    """
+    month = wall_month(parse_date_time("data_entrada_proposta"))
+    p = (propostas.withColumn("mes_entrada", month)
+         .where(F.col("mes_entrada").isNotNull() & F.col("cod_colaborador").isNotNull()))
+    return (p.groupBy("cod_colaborador", "mes_entrada")
+            .agg(F.count(F.lit(1)).alias("total_propostas"), F.count_if(approved()).alias("num_aprovadas"))
+            .withColumn("taxa_aprovacao", F.col("num_aprovadas") / F.col("total_propostas") * 100.0))
+
+
 def employee_approval_ranking(colaborador_agencia: DataFrame, propostas: DataFrame) -> DataFrame:
     """Employees ranked within each linked branch by approval rate.
 
@@ -98,6 +112,10 @@ def proposal_status_by_month_job(spark: SparkSession, data_dir: str) -> DataFram
     return proposal_status_by_month(read_table(spark, data_dir, "propostas_credito"))
 
 
+def employee_monthly_approvals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return employee_monthly_approvals(read_table(spark, data_dir, "propostas_credito"))
+
+
 def employee_approval_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir, ("colaborador_agencia", "propostas_credito"))
     return employee_approval_ranking(t["colaborador_agencia"], t["propostas_credito"])

@@ -38,6 +38,8 @@ JOBS = {
     "branch_liquidity_risk": branches.branch_liquidity_risk_job,
     "branch_approval_rates": branches.branch_approval_rates_job,
     "branch_staffing": branches.branch_staffing_job,
+    "branch_monthly_liquidity": branches.branch_monthly_liquidity_job,
+    "employee_monthly_approvals": proposals.employee_monthly_approvals_job,
     "employee_approval_rates": proposals.employee_approval_rates_job,
     "customer_approval_rates": proposals.customer_approval_rates_job,
     "status_customer_means": proposals.status_customer_means_job,
