@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caixa.functions import parse_date_time, recode, sum_or_zero, wall_month
 from caixa.operators.metrics import approval_stats, approved
+from caixa.operators.ranking import row_number_within
 from caixa.plans.branches import distinct_links
 from caixa.sources.tables import read_table, read_tables
 
@@ -74,14 +75,14 @@ def employee_approval_ranking(colaborador_agencia: DataFrame, propostas: DataFra
     """Employees ranked within each linked branch by approval rate.
 
     Order: rate descending, then proposals descending, then employee code.
-    The window is partitioned by branch over one row per linked employee.
+    Numbering is range-partitioned (see :mod:`caixa.operators.ranking`), so a
+    branch holding most employees is still ranked by many tasks.
     """
     stats = employee_approval_rates(propostas)
-    ranked = distinct_links(colaborador_agencia).join(stats, "cod_colaborador")
-    w = Window.partitionBy("cod_agencia").orderBy(
-        F.col("taxa_aprovacao_colab").desc(), F.col("total_propostas").desc(), F.col("cod_colaborador").asc())
-    return ranked.select("cod_agencia", "cod_colaborador", "total_propostas", "taxa_aprovacao_colab",
-                         F.row_number().over(w).cast("bigint").alias("posicao"))
+    ranked = (distinct_links(colaborador_agencia).join(stats, "cod_colaborador")
+              .select("cod_agencia", "cod_colaborador", "total_propostas", "taxa_aprovacao_colab"))
+    order = [F.col("taxa_aprovacao_colab").desc(), F.col("total_propostas").desc(), F.col("cod_colaborador").asc()]
+    return row_number_within(ranked, ["cod_agencia"], order, "posicao")
 
 
 def recode_column(propostas: DataFrame, mapping=None, column: str = "status_proposta") -> DataFrame:
