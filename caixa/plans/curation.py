@@ -28,7 +28,7 @@ from caixa.functions import (
     sum_or_zero,
     tenure_months,
 )
-from caixa.operators.columns import insert_column, replace_columns
+from caixa.operators.columns import if_columns, insert_column, replace_columns
 from caixa.operators.metrics import approval_stats, approved
 from caixa.sources.tables import read_table, read_tables
 
@@ -37,10 +37,10 @@ from caixa.sources.tables import read_table, read_tables
 # Customers
 # --------------------------------------------------------------------------
 
+@if_columns("primeiro_nome", "ultimo_nome")
 def with_full_name(df: DataFrame) -> DataFrame:
-    """Replace ``primeiro_nome``/``ultimo_nome`` by ``nome_completo`` (second)."""
-    if "primeiro_nome" not in df.columns or "ultimo_nome" not in df.columns:
-        return df
+    """Replace ``primeiro_nome``/``ultimo_nome`` by ``nome_completo`` (second);
+    a table without both name columns is returned unchanged."""
     return insert_column(df, "nome_completo", full_name("primeiro_nome", "ultimo_nome"), 1,
                          drop=("primeiro_nome", "ultimo_nome"))
 
