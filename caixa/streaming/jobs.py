@@ -20,6 +20,7 @@ from caixa.functions.money import RISK_LEVEL
 from caixa.operators.metrics import approval_stats
 from caixa.session import fresh_work_dir, path_join
 from caixa.sources.tables import SCHEMAS, read_table
+from caixa.sources.publish import publish
 from caixa.streaming.sinks import changelog_writer, current_state
 
 DEFAULT_LATENESS = "2 days"
@@ -43,9 +44,14 @@ def _drain(query_writer, checkpoint: str) -> None:
         raise q.exception()
 
 
-def _run_changelog(agg: DataFrame, out_dir: str) -> None:
+def _run_changelog(agg: DataFrame, out_dir: str, keys: list[str]) -> DataFrame:
+    """Drain into the change log, then publish the current state as
+    ``<out_dir>/current`` and return it."""
     writer = agg.writeStream.outputMode("update").foreachBatch(changelog_writer(out_dir))
     _drain(writer, path_join(out_dir, "_checkpoint"))
+    spark = agg.sparkSession
+    target = publish(spark, current_state(spark, out_dir, keys), path_join(out_dir, "current"))
+    return spark.read.parquet(target)
 
 
 def _run_append(rows: DataFrame, out_dir: str) -> None:
@@ -112,28 +118,26 @@ def daily_volume_stream(transactions: DataFrame, lateness: str = DEFAULT_LATENES
 
 def run_monthly_totals(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    _run_changelog(monthly_totals_stream(read_stream(spark, "transacoes", source, glob, max_files_per_trigger)), out_dir)
-    return current_state(spark, out_dir, ["mes_ano"])
+    s = read_stream(spark, "transacoes", source, glob, max_files_per_trigger)
+    return _run_changelog(monthly_totals_stream(s), out_dir, ["mes_ano"])
 
 
 def run_account_activity(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    _run_changelog(account_activity_stream(read_stream(spark, "transacoes", source, glob, max_files_per_trigger)), out_dir)
-    return current_state(spark, out_dir, ["num_conta"])
+    s = read_stream(spark, "transacoes", source, glob, max_files_per_trigger)
+    return _run_changelog(account_activity_stream(s), out_dir, ["num_conta"])
 
 
 def run_branch_volume(spark: SparkSession, source: str, contas: DataFrame, out_dir: str,
                       glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     s = read_stream(spark, "transacoes", source, glob, max_files_per_trigger)
-    _run_changelog(branch_volume_stream(s, contas), out_dir)
-    return current_state(spark, out_dir, ["cod_agencia"])
+    return _run_changelog(branch_volume_stream(s, contas), out_dir, ["cod_agencia"])
 
 
 def run_employee_approval(spark: SparkSession, source: str, out_dir: str, glob: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     s = read_stream(spark, "propostas_credito", source, glob, max_files_per_trigger)
-    _run_changelog(employee_approval_stream(s), out_dir)
-    return current_state(spark, out_dir, ["cod_colaborador"]).select(
+    return _run_changelog(employee_approval_stream(s), out_dir, ["cod_colaborador"]).select(
         "cod_colaborador", "num_aprovadas", "total_propostas", "taxa_aprovacao_colab")
 
 

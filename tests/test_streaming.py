@@ -98,7 +98,7 @@ def test_replayed_batch_is_not_written_twice(spark, sf001, scratch):
     out = os.path.join(scratch, "out")
     src = os.path.join(scratch, "landing")
     _deliveries(os.path.join(sf001, "transacoes.parquet"), src, 3)
-    first = jobs.run_monthly_totals(spark, src, out)
+    first = spark.createDataFrame(jobs.run_monthly_totals(spark, src, out).toPandas())
     again = jobs.run_monthly_totals(spark, src, out)
     _same(again, first)
     want = monthly_totals(parsed_transactions(read_table(spark, sf001, "transacoes")))
