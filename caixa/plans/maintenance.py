@@ -15,6 +15,8 @@ Every table is replaced through :func:`caixa.sources.publish.publish`.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,14 +61,15 @@ def load_transaction_delivery(spark: SparkSession, state_dir: str, delivery_id:
     Returns the curated table with the nine curated transaction columns.
     """
     parsed = parsed_transactions(delivery)
-    publish(spark, parsed, _part(state_dir, "linhas", delivery_id))
     accounts = (parsed.where(F.col("num_conta").isNotNull()).groupBy("num_conta")
                 .agg(F.sum("valor_bruto").alias("soma"), F.count("valor_bruto").alias("n_valores"),
                      F.count(F.lit(1)).alias("n_linhas")))
-    publish(spark, accounts, _part(state_dir, "parciais_conta", delivery_id))
     months = parsed.groupBy("mes_ano").agg(F.sum("valor_transacao").alias("soma"),
                                            F.count(F.lit(1)).alias("n_linhas"))
-    publish(spark, months, _part(state_dir, "parciais_mes", delivery_id))
+    parts = {"linhas": parsed, "parciais_conta": accounts, "parciais_mes": months}
+    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+        for f in [pool.submit(publish, spark, df, _part(state_dir, name, delivery_id)) for name, df in parts.items()]:
+            f.result()
     return publish_curated_transactions(spark, state_dir, contas)
 
 
