@@ -21,7 +21,6 @@ import xml.etree.ElementTree as ET
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"

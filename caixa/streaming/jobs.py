@@ -163,15 +163,13 @@ def run_daily_volume(spark: SparkSession, source: str, out_dir: str, lateness: s
 
 # Jobs over a data folder: stream the table's file(s) through a fresh checkpoint.
 
-def _src(data_dir: str, table: str) -> tuple[str, str]:
-    return data_dir, f"{table}.parquet"
-
-
 def _table_source(data_dir: str, table: str) -> tuple[str, str | None]:
+    """Where a table's deliveries land: its own folder of files, or the one
+    ``<table>.parquet`` file inside ``data_dir`` (selected by a glob filter)."""
     folder = os.path.join(data_dir, f"{table}.parquet")
     if os.path.isdir(folder):
         return folder, None
-    return _src(data_dir, table)
+    return data_dir, f"{table}.parquet"
 
 
 def stream_monthly_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
