@@ -4,6 +4,8 @@
     python -m caixa run branch_kpis --data /data/raw --out /data/reports/branch_kpis
     python -m caixa etl --data /data/raw --out /data/curated [--as-of "2025-01-01 00:00:00"]
     python -m caixa export-csv --data /data/raw --out /data/exports
+    python -m caixa batch --landing /data/landing --out /data/nightly \
+        --csv agencias.csv contas.csv ... --workbook clientes.xlsx
 
 ``run`` writes the job's result as Parquet to ``--out`` (or prints the first
 rows when ``--out`` is omitted).  Spark settings come from ``spark-submit``
@@ -50,6 +52,12 @@ def main(argv=None) -> None:
         p.add_argument("--data", required=True)
         p.add_argument("--out", required=True)
         p.add_argument("--as-of")
+    batch = sub.add_parser("batch", help="landing files in; staged, curated and exported tables out")
+    batch.add_argument("--landing", required=True)
+    batch.add_argument("--out", required=True)
+    batch.add_argument("--csv", nargs="+", required=True)
+    batch.add_argument("--workbook", nargs="*", default=[])
+    batch.add_argument("--as-of")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -69,6 +77,8 @@ def main(argv=None) -> None:
             df.show(20, truncate=False)
     elif args.command == "etl":
         etl.full_etl_job(spark, args.data, args.out, args.as_of).show(truncate=False)
+    elif args.command == "batch":
+        etl.run_batch(spark, args.landing, args.out, args.csv, args.workbook, args.as_of).show(truncate=False)
     else:
         etl.load_curated_csv_job(spark, args.data, args.out, args.as_of).show(truncate=False)
 

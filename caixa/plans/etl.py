@@ -19,7 +19,7 @@ from caixa.plans import curation
 from caixa.session import path_join, work_dir
 from caixa.sources.csvfiles import read_export, write_csv
 from caixa.sources.publish import publish
-from caixa.sources.tables import read_tables
+from caixa.sources.tables import SCHEMAS, read_tables
 
 CURATED_SUFFIX = "_tratado"
 SHAPE_SCHEMA = "table_name string, num_rows bigint, num_columns bigint"
@@ -106,3 +106,27 @@ def employee_branch_passthrough_job(spark: SparkSession, data_dir: str,
     link = curation.employee_branch_passthrough_frame(spark, data_dir)
     target = publish(spark, link, path_join(out, "colaborador_agencia" + CURATED_SUFFIX))
     return spark.read.parquet(target)
+
+
+def run_batch(spark: SparkSession, landing_dir: str, out_dir: str, csv_files: list[str],
+              workbooks: list[str], as_of=None) -> DataFrame:
+    """The whole nightly batch from a landing folder.
+
+    Extracts the listed CSV files and workbooks into ``<out>/staged``,
+    publishes the seven curated tables as Parquet under ``<out>/curated`` and
+    exports them as CSV under ``<out>/exports``.  Returns the shapes read
+    back from the exports.  Every table is published atomically, so the batch
+    can simply be run again after a stop.
+    """
+    from caixa.sources.landing import extract_sources
+    from caixa.sources.staging import load_stage
+
+    staged_dir = path_join(out_dir, "staged")
+    _, status = extract_sources(spark, landing_dir, staged_dir, csv_files, workbooks)
+    missing = [n for n in SCHEMAS if not status.get(n, "").startswith("loaded")]
+    if missing:
+        raise FileNotFoundError(f"raw tables not loaded: {', '.join(missing)} ({status})")
+    tables = load_stage(spark, staged_dir, list(SCHEMAS))
+    full_etl(spark, tables, path_join(out_dir, "curated"), as_of)
+    curated = {n: spark.read.parquet(path_join(out_dir, "curated", n + CURATED_SUFFIX)) for n in tables}
+    return load_curated_csv(spark, curated, path_join(out_dir, "exports"))

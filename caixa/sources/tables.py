@@ -53,8 +53,13 @@ KEYS: dict[str, str] = {name: schema.fields[0].name for name, schema in SCHEMAS.
 
 
 def table_path(data_dir: str, name: str) -> str:
-    """Location of a table stored as ``<data_dir>/<name>.parquet``."""
-    return os.path.join(data_dir, f"{name}.parquet")
+    """Location of a table: ``<data_dir>/<name>.parquet`` (file or folder), or a
+    staged folder ``<data_dir>/<name>`` when only that exists locally."""
+    parquet = os.path.join(data_dir, f"{name}.parquet")
+    staged = os.path.join(data_dir, name)
+    if "://" not in data_dir and not os.path.exists(parquet) and os.path.isdir(staged):
+        return staged
+    return parquet
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

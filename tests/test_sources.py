@@ -129,3 +129,28 @@ def test_only_files_with_spanning_fields_are_read_multi_line(spark, scratch):
     assert info == {"a.csv": ("UTF-8", True), "b.csv": ("UTF-8", False)}
     rows = read_landing_csv(spark, b, SCHEMAS["agencias"]).collect()
     assert [r["nome"] for r in rows] == ['Agência "Um"']
+
+
+def test_whole_batch_from_landing_files(spark, sf0001, scratch):
+    from caixa.plans import etl
+    from caixa.sources.tables import read_tables
+    raw = read_tables(spark, sf0001)
+    landing = os.path.join(scratch, "landing")
+    csvs = []
+    for name, df in raw.items():
+        if name == "clientes":
+            continue
+        enc = "ISO-8859-1" if name == "agencias" else "UTF-8"
+        (df.coalesce(1).write.option("header", True).option("encoding", enc).option("escape", '"')
+         .csv(os.path.join(landing, f"{name}.csv")))
+        csvs.append(f"{name}.csv")
+    cols = raw["clientes"].columns
+    write_workbook(os.path.join(landing, "clientes.xlsx"),
+                   [("clientes", cols, [tuple(r) for r in raw["clientes"].collect()])])
+    out = os.path.join(scratch, "nightly")
+    report = {r["table_name"]: (r["num_rows"], r["num_columns"])
+              for r in etl.run_batch(spark, landing, out, csvs, ["clientes.xlsx"]).collect()}
+    assert report == {f"{n}_tratado": (df.count(), c) for (n, df), c in zip(
+        raw.items(), [10, 11, 2, 7, 6, 13, 9])}
+    again = {r["table_name"]: r["num_rows"] for r in etl.run_batch(spark, landing, out, csvs, ["clientes.xlsx"]).collect()}
+    assert again == {k: v[0] for k, v in report.items()}
