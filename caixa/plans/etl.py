@@ -10,15 +10,13 @@ inputs.  ``load_curated_csv`` exports the curated tables as CSV.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caixa.plans import curation
 from caixa.session import path_join, work_dir
 from caixa.sources.csvfiles import read_export, write_csv
-from caixa.sources.publish import publish
+from caixa.sources.publish import publish, publish_all
 from caixa.sources.tables import SCHEMAS, read_tables
 
 CURATED_SUFFIX = "_tratado"
@@ -53,17 +51,6 @@ def shapes(spark: SparkSession, frames: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def publish_all(spark: SparkSession, frames: dict[str, DataFrame], out_dir: str,
-                write=None, max_parallel: int = 8) -> dict[str, str]:
-    """Publish several tables under ``out_dir``, submitting the writes as
-    concurrent Spark jobs so small tables do not leave the cluster idle while
-    a large one is written.  Each table is still published atomically."""
-    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(frames)))) as pool:
-        futures = {name: pool.submit(publish, spark, df, path_join(out_dir, name), write)
-                   for name, df in frames.items()}
-        return {name: f.result() for name, f in futures.items()}
-
-
 def full_etl(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, as_of=None,
              order: tuple[str, ...] | None = None) -> DataFrame:
     """Curate and publish the seven tables as Parquet; return their shapes.

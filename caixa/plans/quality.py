@@ -19,7 +19,7 @@ from caixa.functions import (
 from caixa.operators.dedup import drop_repeated
 from caixa.operators.graph import connected_components
 from caixa.session import path_join, work_dir
-from caixa.sources.publish import publish
+from caixa.sources.publish import publish_all
 from caixa.sources.tables import BANK_TABLES, KEYS, read_table, read_tables
 
 
@@ -86,12 +86,12 @@ def validate_raw_tables(spark: SparkSession, tables: dict[str, DataFrame], out_d
     quarantined rows carry their ``motivos``.  Returns the distinct
     ``(table_name, record_id, reason)`` quarantine entries.
     """
+    status = F.when(F.size("motivos") == 0, F.lit("aceito")).otherwise(F.lit("quarentena"))
+    frames = {f"{name}_validado": df.withColumn("situacao", status) for name, df in flagged_rows(tables).items()}
+    written = publish_all(spark, frames, out_dir, lambda d, p: d.write.partitionBy("situacao").parquet(p))
     entries = []
-    for name, df in flagged_rows(tables).items():
-        status = F.when(F.size("motivos") == 0, F.lit("aceito")).otherwise(F.lit("quarentena"))
-        target = path_join(out_dir, f"{name}_validado")
-        publish(spark, df.withColumn("situacao", status), target,
-                lambda d, p: d.write.partitionBy("situacao").parquet(p))
+    for table, target in written.items():
+        name = table[: -len("_validado")]
         q = spark.read.parquet(target).where(F.col("situacao") == "quarentena")
         entries.append(q.select(F.lit(name).alias("table_name"), F.col(KEYS[name]).alias("record_id"),
                                 F.explode("motivos").alias("reason")))

@@ -60,12 +60,11 @@ def extract_sources(spark: SparkSession, landing_dir: str, staged_dir: str,
             status[_stem(f)] = "missing"
             log.warning("source %s is missing; skipped", p)
     found = inspect_files(spark, present) if present else {}
-    staged: dict[str, DataFrame] = {}
+    frames: dict[str, DataFrame] = {}
     for p in present:
         name = _stem(p)
         mine = {k: v for k, v in found.items() if _belongs(k, p)}
-        save_stage(spark, {name: read_landing_csv(spark, p, SCHEMAS.get(name), mine)}, staged_dir)
-        staged[name] = load_stage(spark, staged_dir, [name])[name]
+        frames[name] = read_landing_csv(spark, p, SCHEMAS.get(name), mine)
         status[name] = "loaded:" + ",".join(sorted({enc for enc, _ in mine.values()}))
     for w in workbooks:
         p = path_join(landing_dir, w)
@@ -80,9 +79,10 @@ def extract_sources(spark: SparkSession, landing_dir: str, staged_dir: str,
             continue
         schema = SCHEMAS.get(name)
         raw = read_workbooks(spark, p, [f.name for f in schema.fields] if schema else None)
-        save_stage(spark, {name: cast_to_schema(null_tokens_to_null(raw), schema)}, staged_dir)
-        staged[name] = load_stage(spark, staged_dir, [name])[name]
+        frames[name] = cast_to_schema(null_tokens_to_null(raw), schema)
         status[name] = "loaded:workbook"
+    save_stage(spark, frames, staged_dir)
+    staged = load_stage(spark, staged_dir, list(frames))
     if not staged:
         return spark.createDataFrame([], "table_name string, num_rows bigint, num_columns bigint"), status
     return shapes(spark, dict(sorted(staged.items()))), status

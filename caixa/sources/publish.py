@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,3 +65,17 @@ def publish(spark: SparkSession, df: DataFrame, path: str,
         # The earlier copy was moved aside by this run; drop it now.
         fs.delete(retired, True)
     return path
+
+
+def publish_all(spark: SparkSession, frames: dict[str, DataFrame], out_dir: str,
+                write: Callable[[DataFrame, str], None] | None = None,
+                max_parallel: int = 8) -> dict[str, str]:
+    """Publish several tables as ``<out_dir>/<name>``, submitting the writes
+    as concurrent Spark jobs so small tables do not leave the cluster idle
+    while a large one is written.  Each table is still published atomically.
+    """
+    base = out_dir.rstrip("/")
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(frames)))) as pool:
+        futures = {name: pool.submit(publish, spark, df, f"{base}/{name}", write)
+                   for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caixa.session import path_join
-from caixa.sources.publish import _fs, publish
+from caixa.sources.publish import _fs, publish_all
 
 
 def save_stage(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Publish every table as ``<folder>/<name>``; return the paths."""
-    return {name: publish(spark, df, path_join(folder, name)) for name, df in tables.items()}
+    """Publish every table as ``<folder>/<name>`` (concurrently); return the paths."""
+    return publish_all(spark, tables, folder) if tables else {}
 
 
 def stage_names(spark: SparkSession, folder: str) -> list[str]:
