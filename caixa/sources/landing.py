@@ -64,6 +64,10 @@ def extract_sources(spark: SparkSession, landing_dir: str, staged_dir: str,
     for p in present:
         name = _stem(p)
         mine = {k: v for k, v in found.items() if _belongs(k, p)}
+        if not mine:
+            status[name] = "unreadable"
+            log.warning("source %s has no lines; skipped", p)
+            continue
         frames[name] = read_landing_csv(spark, p, SCHEMAS.get(name), mine)
         status[name] = "loaded:" + ",".join(sorted({enc for enc, _ in mine.values()}))
     for w in workbooks:
@@ -81,8 +85,8 @@ def extract_sources(spark: SparkSession, landing_dir: str, staged_dir: str,
         raw = read_workbooks(spark, p, [f.name for f in schema.fields] if schema else None)
         frames[name] = cast_to_schema(null_tokens_to_null(raw), schema)
         status[name] = "loaded:workbook"
+    if not frames:
+        return spark.createDataFrame([], "table_name string, num_rows bigint, num_columns bigint"), status
     save_stage(spark, frames, staged_dir)
     staged = load_stage(spark, staged_dir, list(frames))
-    if not staged:
-        return spark.createDataFrame([], "table_name string, num_rows bigint, num_columns bigint"), status
     return shapes(spark, dict(sorted(staged.items()))), status

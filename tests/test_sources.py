@@ -154,3 +154,13 @@ def test_whole_batch_from_landing_files(spark, sf0001, scratch):
         raw.items(), [10, 11, 2, 7, 6, 13, 9])}
     again = {r["table_name"]: r["num_rows"] for r in etl.run_batch(spark, landing, out, csvs, ["clientes.xlsx"]).collect()}
     assert again == {k: v[0] for k, v in report.items()}
+
+
+def test_nothing_loadable_gives_an_empty_report(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    _write(os.path.join(landing, "vazio.csv"), "", "utf-8")
+    report, status = extract_sources(spark, landing, os.path.join(scratch, "staged"),
+                                     ["vazio.csv", "ausente.csv"], [])
+    assert report.count() == 0
+    assert status == {"vazio": "unreadable", "ausente": "missing"}
