@@ -92,3 +92,40 @@ def test_clusters_cover_every_active_account(spark, sf001):
     active = t["transacoes"].where("num_conta is not null").select("num_conta").distinct().count()
     assert len(out) == out["num_conta"].nunique() == active
     assert out["cluster"].between(0, 3).all() and out["cluster"].nunique() > 1
+
+
+def test_account_features_match_brute_force(spark, sf001):
+    import numpy as np
+
+    from caixa.plans.curation import parsed_transactions
+    t = read_tables(spark, sf001, ("transacoes", "contas"))
+    got = models.account_features(t["transacoes"], t["contas"]).toPandas().set_index("num_conta").sort_index()
+    p = parsed_transactions(t["transacoes"]).where("num_conta is not null").select(
+        "num_conta", F.unix_seconds("data_transacao").alias("s"), "valor_bruto").toPandas()
+    bal = t["contas"].select("num_conta", "saldo_disponivel").toPandas().set_index("num_conta")["saldo_disponivel"]
+    g = p.groupby("num_conta")
+    freq = g.size()
+    vol = g["valor_bruto"].apply(lambda x: x.abs().sum())
+    span = ((g["s"].max() - g["s"].min()) / 86400.0).fillna(0.0)
+    b = bal.reindex(freq.index)
+    ratio = (vol / freq) / b.where(b != 0, 1e-6)
+    ratio = ratio.fillna(0.0)
+    assert (got["freq_transacoes"] == freq).all()
+    assert np.allclose(got["volume_absoluto"], vol, rtol=1e-9)
+    assert np.allclose(got["dias_atividade"], span, rtol=1e-9)
+    assert np.allclose(got["razao_saldo"], ratio, rtol=1e-9)
+
+
+def test_clusters_are_a_k_means_fixed_point(spark, sf001):
+    import numpy as np
+    t = read_tables(spark, sf001, ("transacoes", "contas"))
+    out = models.account_behaviour_clusters(t["transacoes"], t["contas"]).toPandas()
+    x = np.column_stack([np.log1p(out["freq_transacoes"].clip(lower=0)),
+                         np.log1p(out["volume_absoluto"].clip(lower=0)),
+                         np.log1p(out["dias_atividade"].clip(lower=0)),
+                         np.sign(out["razao_saldo"]) * np.log1p(out["razao_saldo"].abs())])
+    x = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    centres = np.stack([x[out["cluster"] == c].mean(axis=0) for c in sorted(out["cluster"].unique())])
+    labels = sorted(out["cluster"].unique())
+    nearest = np.array(labels)[((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)]
+    assert (nearest == out["cluster"].to_numpy()).mean() >= 0.99

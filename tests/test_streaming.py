@@ -127,3 +127,36 @@ def test_compacted_changelog_reads_the_same(spark, sf001, scratch):
             .agg(F.count(F.lit(1)).alias("freq_transacoes"), sum_or_zero("valor_bruto").alias("valor_total"),
                  F.max("data_transacao").alias("ultima_transacao")))
     _same(got, want)
+
+
+def test_daily_volume_finalises_days_and_drops_late_rows(spark, scratch):
+    import datetime as dt
+
+    import pandas as pd
+    import pyarrow as pa
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    # Made-up transactions: four per day over five days, delivered one file per
+    # day in time order; the last file also carries a row for day one.
+    start = dt.datetime(2024, 3, 1)
+    expected = {}
+    ident = 0
+    for day in range(5):
+        rows = []
+        for h in (1, 7, 13, 19):
+            ident += 1
+            ts = start + dt.timedelta(days=day, hours=h)
+            rows.append((ident, 1, ts.strftime("%Y-%m-%d %H:%M:%S"), float(ident)))
+            expected[(start + dt.timedelta(days=day)).date()] = expected.get(
+                (start + dt.timedelta(days=day)).date(), 0.0) + float(ident)
+        if day == 4:
+            rows.append((999, 1, "2024-03-01 12:00:00", 1000.0))
+        pdf = pd.DataFrame(rows, columns=["cod_transacao", "num_conta", "data_transacao", "valor_transacao"])
+        pq.write_table(pa.Table.from_pandas(pdf, preserve_index=False), os.path.join(landing, f"d{day}.parquet"))
+    got = jobs.run_daily_volume(spark, landing, os.path.join(scratch, "out"), lateness="1 hour",
+                                max_files_per_trigger=1).toPandas()
+    got = {r.dia: (r.num_transacoes, r.volume_transacoes) for r in got.itertuples()}
+    assert set(got) <= set(expected) and len(got) >= 3
+    for day, (n, v) in got.items():
+        assert n == 4 and v == expected[day]
