@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caixa.functions import extract_state, full_name, state_name
+from caixa.functions import age_years, extract_state, full_name, parse_day_first_date, state_name
 from caixa.operators.dedup import drop_repeated
 from caixa.operators.metrics import approved, percent
-from caixa.plans.branches import distinct_links, employee_ages
+from caixa.plans.branches import distinct_links
 from caixa.plans.curation import customer_profile
 from caixa.sources.tables import read_table, read_tables
 
@@ -23,7 +23,8 @@ def employee_directory(colaboradores: DataFrame, colaborador_agencia: DataFrame,
         "cod_colaborador",
         full_name("primeiro_nome", "ultimo_nome").alias("nome_completo"),
         state_name(extract_state("endereco")).alias("uf"),
-    ).join(employee_ages(colaboradores, as_of), "cod_colaborador", "left")
+        age_years(parse_day_first_date("data_nascimento"), as_of).alias("idade"),
+    )
     branch = distinct_links(colaborador_agencia).groupBy("cod_colaborador").agg(
         F.min("cod_agencia").alias("cod_agencia"))
     names = agencias.select("cod_agencia", F.col("nome").alias("nome_agencia"))
