@@ -102,7 +102,9 @@ def branch_account_type_mix(contas: DataFrame) -> DataFrame:
 def branch_liquidity_risk(agencias: DataFrame, contas: DataFrame, transacoes: DataFrame) -> DataFrame:
     """Per branch: transactions with a known amount-to-balance ratio, those at
     or above the risk level, and their share in percent."""
-    r = (with_balance_ratio(transacoes.select("num_conta", "valor_transacao"), contas, "inner")
+    t = transacoes.select("num_conta", "valor_transacao").where(F.col("valor_transacao").isNotNull())
+    c = contas.where(F.col("saldo_disponivel").isNotNull() & F.col("cod_agencia").isNotNull())
+    r = (with_balance_ratio(t, c, "inner")
          .where(F.col("valor_vs_saldo").isNotNull() & F.col("cod_agencia").isNotNull())
          .groupBy("cod_agencia")
          .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("valor_vs_saldo") >= RISK_LEVEL).alias("k")))

@@ -118,8 +118,15 @@ def with_balance_ratio(transacoes: DataFrame, contas: DataFrame, how: str = "lef
 
 
 def liquidity_risk_transactions(transacoes: DataFrame, contas: DataFrame) -> DataFrame:
-    """Transactions whose absolute amount reaches the available balance."""
-    return (with_balance_ratio(transacoes, contas, "inner")
+    """Transactions whose absolute amount reaches the available balance.
+
+    Rows that can never qualify -- a null or zero amount, a null or negative
+    balance -- are filtered before the join, and those filters reach the
+    Parquet scans.
+    """
+    t = transacoes.where(F.col("valor_transacao").isNotNull() & (F.col("valor_transacao") != 0))
+    c = contas.where(F.col("saldo_disponivel") >= 0)
+    return (with_balance_ratio(t, c, "inner")
             .where(F.col("valor_vs_saldo") >= RISK_LEVEL)
             .select("cod_transacao", "num_conta", "valor_transacao", "saldo_disponivel", "valor_vs_saldo"))
 

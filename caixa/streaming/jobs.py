@@ -92,8 +92,9 @@ def employee_approval_stream(proposals: DataFrame) -> DataFrame:
 
 def liquidity_alerts_stream(transactions: DataFrame, contas: DataFrame) -> DataFrame:
     """Arriving transactions whose absolute amount reaches the balance."""
-    bal = contas.select("num_conta", "saldo_disponivel")
-    return (transactions.join(bal, "num_conta")
+    bal = contas.where(F.col("saldo_disponivel") >= 0).select("num_conta", "saldo_disponivel")
+    arriving = transactions.where(F.col("valor_transacao").isNotNull() & (F.col("valor_transacao") != 0))
+    return (arriving.join(bal, "num_conta")
             .withColumn("valor_vs_saldo", amount_to_balance("valor_transacao", "saldo_disponivel"))
             .where(F.col("valor_vs_saldo") >= RISK_LEVEL)
             .select("cod_transacao", "num_conta", "valor_transacao", "saldo_disponivel", "valor_vs_saldo"))
