@@ -34,3 +34,31 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     p = F.col(part) if isinstance(part, str) else part
     w = F.col(whole) if isinstance(whole, str) else whole
     return F.when(w > 0, p * 100.0 / w)
+
+
+def attach_group_metrics(df: DataFrame, keys: list[str], metrics: dict[str, Column],
+                         method: str = "aggregate") -> DataFrame:
+    """Attach per-group aggregates to every row of ``df``.
+
+    ``metrics`` maps output names to aggregate expressions.  Rows with a null
+    key get null metrics (null keys form no group).
+
+    * ``method="aggregate"`` groups with a partial aggregation and left-joins
+      the result back: a hot key costs one partial row per task, and AQE
+      splits its partition of the detail side in the join.  Use this for
+      large or skewed data.
+    * ``method="window"`` evaluates the aggregates over
+      ``Window.partitionBy(keys)``, which keeps the rows in one pass but sorts
+      each group inside one task.  Use it only where groups are bounded.
+    """
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    if method == "window":
+        from pyspark.sql import Window
+        w = Window.partitionBy(*keys)
+        return df.select("*", *[F.when(present, agg.over(w)).alias(name) for name, agg in metrics.items()])
+    if method != "aggregate":
+        raise ValueError(f"unknown method {method!r}")
+    grouped = df.where(present).groupBy(*keys).agg(*[agg.alias(name) for name, agg in metrics.items()])
+    return df.join(grouped, keys, "left").select(*df.columns, *metrics)
