@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 ISO_LIKE = (
     r"^(\d{4})-(\d{2})-(\d{2})"
     r"(?:[T ](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,9})?))?"
-    r"(Z|[+-](?:0\d|1[0-8]):[0-5]\d)?$"
+    r"(Z|[+-](?:0\d|1[0-8]):[0-5]\d)?\z"
 )
-DAY_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
-ISO_DATE_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+# \z is the absolute end of the text ($ would also accept a final newline).
+DAY_FIRST_DATE = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
+ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})\z"
+ISO_DATE_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
 SECONDS_PER_DAY = 86400
 MICROS_PER_DAY = 86_400_000_000
@@ -41,7 +42,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-_ZONED = r"(Z|[+-]\d{2}:\d{2})$"
+_ZONED = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _has_zone(col: Column) -> Column:
@@ -55,14 +56,17 @@ def _has_zone(col: Column) -> Column:
 def parse_instant(c: Column | str) -> Column:
     """ISO-like text as an instant (``TIMESTAMP``).
 
-    An offset or ``Z`` is honoured and zoneless text is taken as UTC.  Other
-    text, empty text and null give null.  The strict shape is checked with
+    An offset or ``Z`` is honoured (also directly after a date, meaning
+    midnight there) and zoneless text is taken as UTC.  Other text, empty
+    text and null give null.  The strict shape is checked with
     one regular expression; the text, with an explicit zone added where it
     has none, is then converted by Spark's native ISO-8601 cast, which
     rejects days and times that are not on the calendar.
     """
     col = _col(c)
-    text = (F.when(_has_zone(col), col)
+    date_then_zone = F.substring(col, 11, 1).isin("Z", "+", "-")
+    text = (F.when(date_then_zone, F.concat(F.substring(col, 1, 10), F.lit("T00:00:00"), F.substring(col, 11, 6)))
+            .when(_has_zone(col), col)
             .when(F.length(col) == 10, F.concat(col, F.lit("T00:00:00Z")))
             .otherwise(F.concat(col, F.lit("Z"))))
     return F.when(col.rlike(ISO_LIKE), text.try_cast("timestamp"))

@@ -12,7 +12,9 @@ UNION ALL
 SELECT 'clientes' AS table_name, 'data_inclusao' AS column_name, count(*) AS num_rows,
   count(*) FILTER (WHERE (data_inclusao IS NULL OR regexp_full_match(data_inclusao, '[ \t\n\x0B\f\r]*'))) AS num_missing,
   count(*) FILTER (WHERE NOT (data_inclusao IS NULL OR regexp_full_match(data_inclusao, '[ \t\n\x0B\f\r]*')) AND (CASE WHEN regexp_full_match(data_inclusao, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?(Z|[+-](0\d|1[0-8]):[0-5]\d)?')
-         THEN try_cast(CASE WHEN regexp_matches(data_inclusao, '(Z|[+-]\d{2}:\d{2})$') THEN data_inclusao
+         THEN try_cast(CASE WHEN regexp_matches(data_inclusao, '^\d{4}-\d{2}-\d{2}[Z+-]')
+                              THEN substr(data_inclusao, 1, 10) || ' 00:00:00' || replace(substr(data_inclusao, 11), 'Z', '+00:00')
+                            WHEN regexp_matches(data_inclusao, '(Z|[+-]\d{2}:\d{2})$') THEN data_inclusao
                             WHEN length(data_inclusao) = 10 THEN data_inclusao || ' 00:00:00+00:00'
                             ELSE data_inclusao || '+00:00' END AS TIMESTAMPTZ) END) IS NULL) AS num_invalid
 FROM clientes
@@ -35,7 +37,9 @@ UNION ALL
 SELECT 'transacoes' AS table_name, 'data_transacao' AS column_name, count(*) AS num_rows,
   count(*) FILTER (WHERE (data_transacao IS NULL OR regexp_full_match(data_transacao, '[ \t\n\x0B\f\r]*'))) AS num_missing,
   count(*) FILTER (WHERE NOT (data_transacao IS NULL OR regexp_full_match(data_transacao, '[ \t\n\x0B\f\r]*')) AND (CASE WHEN regexp_full_match(data_transacao, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?(Z|[+-](0\d|1[0-8]):[0-5]\d)?')
-         THEN try_cast(CASE WHEN regexp_matches(data_transacao, '(Z|[+-]\d{2}:\d{2})$') THEN data_transacao
+         THEN try_cast(CASE WHEN regexp_matches(data_transacao, '^\d{4}-\d{2}-\d{2}[Z+-]')
+                              THEN substr(data_transacao, 1, 10) || ' 00:00:00' || replace(substr(data_transacao, 11), 'Z', '+00:00')
+                            WHEN regexp_matches(data_transacao, '(Z|[+-]\d{2}:\d{2})$') THEN data_transacao
                             WHEN length(data_transacao) = 10 THEN data_transacao || ' 00:00:00+00:00'
                             ELSE data_transacao || '+00:00' END AS TIMESTAMPTZ) END) IS NULL) AS num_invalid
 FROM transacoes

@@ -5,7 +5,9 @@ UNION ALL
 SELECT 'transacoes' AS table_name, cod_transacao AS record_id, 'unknown_account' AS reason FROM transacoes x WHERE num_conta IS NOT NULL AND num_conta NOT IN (SELECT num_conta FROM contas WHERE num_conta IS NOT NULL)
 UNION ALL
 SELECT 'transacoes' AS table_name, cod_transacao AS record_id, 'bad_time' AS reason FROM transacoes x WHERE (CASE WHEN regexp_full_match(data_transacao, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?)?(Z|[+-](0\d|1[0-8]):[0-5]\d)?')
-         THEN try_cast(CASE WHEN regexp_matches(data_transacao, '(Z|[+-]\d{2}:\d{2})$') THEN data_transacao
+         THEN try_cast(CASE WHEN regexp_matches(data_transacao, '^\d{4}-\d{2}-\d{2}[Z+-]')
+                              THEN substr(data_transacao, 1, 10) || ' 00:00:00' || replace(substr(data_transacao, 11), 'Z', '+00:00')
+                            WHEN regexp_matches(data_transacao, '(Z|[+-]\d{2}:\d{2})$') THEN data_transacao
                             WHEN length(data_transacao) = 10 THEN data_transacao || ' 00:00:00+00:00'
                             ELSE data_transacao || '+00:00' END AS TIMESTAMPTZ) END) IS NULL
 UNION ALL
