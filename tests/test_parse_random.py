@@ -81,3 +81,26 @@ def test_parsers_match_python_model(spark):
         if (r["u"], r["w"], r["d"]) != (py_instant_micros(t), py_wall(t), py_dmy(t)):
             wrong.append((t, r["u"], py_instant_micros(t), r["w"], py_wall(t), r["d"], py_dmy(t)))
     assert not wrong, wrong[:5]
+
+
+def test_age_and_tenure_match_python_model(spark):
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    from caixa.functions import age_years, tenure_months
+    as_of = dt.datetime(2025, 1, 1, 12, 0, 0)
+    rng = random.Random(5)
+    since = [as_of - dt.timedelta(seconds=rng.randint(-10 ** 7, 10 ** 9)) for _ in range(2000)]
+    since += [as_of - dt.timedelta(days=d) for d in (15, 45, 75, 105, 0, 1, 29, 30, 31)]
+    births = [dt.date(rng.randint(1900, 2030), rng.randint(1, 12), rng.randint(1, 28)) for _ in range(2000)]
+    rows = [(i, s.strftime("%Y-%m-%d %H:%M:%S"), f"{b.day}/{b.month}/{b.year}") for i, (s, b) in
+            enumerate(zip(since, births + births[:len(since) - len(births)]))]
+    df = spark.createDataFrame(rows, "i int, s string, b string")
+    got = df.select("i", tenure_months(parse_wall_clock("s"), as_of).alias("t"),
+                    age_years(parse_day_first_date("b"), as_of).alias("a")).collect()
+    for r in got:
+        _, s, b = rows[r["i"]]
+        days = (as_of - dt.datetime.strptime(s, "%Y-%m-%d %H:%M:%S")) // dt.timedelta(days=1)
+        tenure = int((Decimal(days) / Decimal(30)).quantize(Decimal(1), rounding=ROUND_HALF_EVEN))
+        d, m, y = (int(x) for x in b.split("/"))
+        age = (as_of.date() - dt.date(y, m, d)).days // 365
+        assert (r["t"], r["a"]) == (tenure, age), (s, b, r)
