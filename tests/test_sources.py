@@ -164,3 +164,24 @@ def test_nothing_loadable_gives_an_empty_report(spark, scratch):
                                      ["vazio.csv", "ausente.csv"], [])
     assert report.count() == 0
     assert status == {"vazio": "unreadable", "ausente": "missing"}
+
+
+def test_failed_write_leaves_the_published_table_alone(spark, scratch):
+    import pytest
+    target = os.path.join(scratch, "t")
+    publish(spark, spark.range(4), target)
+
+    def broken(df, path):
+        df.limit(1).write.parquet(path)
+        raise RuntimeError("stopped while writing")  # a write that dies part way
+
+    with pytest.raises(RuntimeError):
+        publish(spark, spark.range(10), target, broken)
+    assert sorted(r[0] for r in spark.read.parquet(target).collect()) == [0, 1, 2, 3]
+
+
+def test_command_line_runs_a_job(spark, sf0001, scratch):
+    from caixa.__main__ import main
+    out = os.path.join(scratch, "kpis")
+    main(["run", "branch_kpis", "--data", sf0001, "--out", out])
+    assert spark.read.parquet(out).count() == 120
