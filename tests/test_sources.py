@@ -185,3 +185,15 @@ def test_command_line_runs_a_job(spark, sf0001, scratch):
     out = os.path.join(scratch, "kpis")
     main(["run", "branch_kpis", "--data", sf0001, "--out", out])
     assert spark.read.parquet(out).count() == 120
+
+
+def test_workbook_shared_strings_and_sparse_cells(spark, scratch):
+    from tests.xlsx_writer import write_shared_strings_workbook
+    path = os.path.join(scratch, "s.xlsx")
+    # Made-up rows; None cells are left out of the sheet entirely.
+    write_shared_strings_workbook(path, [["id", "nome", "cidade", "valor"],
+                                         [1, "Ação", None, 10.5],
+                                         [2, None, "Ração", None],
+                                         [3, "Ação", "Niterói", 7]])
+    got = {r["id"]: (r["nome"], r["cidade"], r["valor"]) for r in read_workbooks(spark, path).collect()}
+    assert got == {"1": ("Ação", None, "10.5"), "2": (None, "Ração", None), "3": ("Ação", "Niterói", "7")}

@@ -100,3 +100,44 @@ def write_styled_dates_workbook(path: str, header: list[str], rows: list[list])
             data = sheet.encode("utf-8") if item.filename == "xl/worksheets/sheet1.xml" else src.read(item.filename)
             dst.writestr(item, data)
     os.replace(tmp, path)
+
+
+def write_shared_strings_workbook(path: str, rows: list[list]) -> None:
+    """A one-sheet workbook whose text cells use the shared-strings table, with
+    explicit cell references so ``None`` cells are left out (sparse rows).
+    The first string is stored as two rich-text runs."""
+    ns = "http://schemas.openxmlformats.org"
+    strings: list[str] = []
+    body = []
+    for r, values in enumerate(rows, start=1):
+        cells = []
+        for i, v in enumerate(values):
+            ref = f"{_letters(i)}{r}"
+            if v is None:
+                continue
+            if isinstance(v, str):
+                if v not in strings:
+                    strings.append(v)
+                cells.append(f'<c r="{ref}" t="s"><v>{strings.index(v)}</v></c>')
+            else:
+                cells.append(_cell(ref, v))
+        body.append(f'<row r="{r}">{"".join(cells)}</row>')
+    sis = []
+    for j, s in enumerate(strings):
+        if j == 0 and len(s) > 1:
+            sis.append(f'<si><r><t xml:space="preserve">{escape(s[:1])}</t></r>'
+                       f'<r><t xml:space="preserve">{escape(s[1:])}</t></r></si>')
+        else:
+            sis.append(f'<si><t xml:space="preserve">{escape(s)}</t></si>')
+    shared = (f'<?xml version="1.0" encoding="UTF-8"?><sst xmlns="{ns}/spreadsheetml/2006/main" '
+              f'count="{len(strings)}" uniqueCount="{len(strings)}">{"".join(sis)}</sst>')
+    sheet = (f'<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="{ns}/spreadsheetml/2006/main">'
+             f'<sheetData>{"".join(body)}</sheetData></worksheet>')
+    write_workbook(path, [("dados", [], [])])
+    tmp = path + ".tmp"
+    with zipfile.ZipFile(path) as src, zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as dst:
+        for item in src.infolist():
+            data = sheet.encode("utf-8") if item.filename == "xl/worksheets/sheet1.xml" else src.read(item.filename)
+            dst.writestr(item, data)
+        dst.writestr("xl/sharedStrings.xml", shared)
+    os.replace(tmp, path)
