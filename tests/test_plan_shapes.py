@@ -48,3 +48,10 @@ def test_identity_groups_never_pair_members(spark, sf001):
     t = read_tables(spark, sf001, ("clientes",))
     plan = executed_plan(quality.customer_identity_groups(t["clientes"]))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_top_accounts_is_a_per_partition_top_k(spark, sf001):
+    t = read_tables(spark, sf001, ("transacoes",))
+    plan = executed_plan(transactions.top_accounts_by_volume(t["transacoes"], 100))
+    assert "TakeOrderedAndProject" in plan
+    assert "rangepartitioning" not in plan.lower()
