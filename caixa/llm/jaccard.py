@@ -69,7 +69,7 @@ class Overlap:
 
     def agreeing(self, n: int) -> int:
         """Shingles on which the starts of two linked sets agree, by the smaller set."""
-        return 1 + n // 25
+        return 1 + n // 10
 
     def start(self, n: int) -> int:
         return n - self.least(n) + self.agreeing(n)
@@ -229,14 +229,14 @@ def _clusters(sets: DataFrame, need: Overlap) -> DataFrame:
         for b in batches:
             for doc, data in zip(b["id"].to_pylist(), b["set"].to_pylist()):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(data) // 8, doc)), pa.array(np.frombuffer(data, np.int64)),
-                     pa.array(np.full(len(data) // 8, len(data) // 8))], ["id", "token", "n"])
+                    [pa.array(np.full(len(data) // 8, doc)), pa.array(np.frombuffer(data, np.int64))], ["id", "token"])
 
-    lists = sets.select("id", "set").mapInArrow(listed, "id long, token long, n long")
+    lists = sets.select("id", "set").mapInArrow(listed, "id long, token long")
     common = lists.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     # Shingles of one document only come first in its order and connect nothing.
-    shared = (lists.join(common, "token").groupBy("id", "n")
-              .agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("shared")))
+    shared = (lists.join(common, "token").groupBy("id")
+              .agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("shared"))
+              .join(sets.select("id", (F.octet_length("set") / 8).alias("n")), "id"))
     rare = (F.col("n") - F.ceil(F.col("n") * need.percent / 100) + 1) - (F.col("n") - F.size("shared"))
     edges = (shared.withColumn("rare", rare.cast("int")).where("rare > 0")
              .select("id", F.explode(F.expr("slice(shared, 1, rare)")).alias("x"))
@@ -272,11 +272,12 @@ def near_documents(docs: DataFrame, percent: int = 80, k: int = 5, doc_id: str =
     copies = (found.select("id", "key").join(sets.select("key", F.col("id").alias("b")), "key")
               .select(F.col("id").alias("a"), "b").where("a != b"))
 
-    placed = sets.select("id", "set").join(_clusters(sets, need), "id")
-    sizes = placed.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts"),
-                                          F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    placed = (placed.join(sizes, "cluster")
-              .withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")).checkpoint())
+    clusters = _clusters(sets, need).checkpoint()
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts"),
+                                            F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    placed = (clusters.join(sizes, "cluster")
+              .withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+              .join(sets.select("id", "set"), "id").checkpoint())
     home = placed.select("cluster", F.col("own").alias("part"), F.lit(False).alias("guest"), "id", "set")
     guests = placed.where("own > 0").select("cluster", F.lit(0).alias("part"), F.lit(True).alias("guest"), "id", "set")
     links = _search(home.unionByName(guests), need).unionByName(copies).checkpoint()
