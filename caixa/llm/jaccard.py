@@ -40,6 +40,8 @@ from caixa.session import checkpoint_dir, path_join
 
 #: Documents that a task indexes at a time.
 BLOCK = 4000
+#: Ids of candidates that are sent to every executor; more are joined by a shuffle.
+MOST_BROADCAST = 2_000_000
 
 
 def shingle_sets(w: Words, k: int) -> list[np.ndarray]:
@@ -76,11 +78,11 @@ class Overlap:
 
 
 def _candidates(rows: DataFrame, k: int, need: Overlap) -> DataFrame:
-    """``row`` of each document whose smallest hashes agree often enough with those of others."""
+    """``id`` of each document whose smallest hashes agree often enough with those of others."""
     def started(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             sets = shingle_sets(split_words(part["text"]), k)
-            key = part["row"].to_numpy()
+            key = part["id"].to_numpy()
             starts = [s[:need.start(len(s))] for s in sets]
             owner = np.repeat(np.arange(len(sets)), [len(s) for s in starts])
             token, at, count = np.unique(np.concatenate(starts), return_inverse=True, return_counts=True)
@@ -94,36 +96,39 @@ def _candidates(rows: DataFrame, k: int, need: Overlap) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([token.view(np.int64), key[full]])),
                  pa.array(np.concatenate([doc, key[full]]), mask=np.concatenate([~lone, np.zeros(full.sum(), bool)])),
-                 pa.array(np.concatenate([np.zeros(len(token), np.int64), (shared - goal)[full]])),
-                 pa.array(np.concatenate([np.ones(len(token), bool), np.zeros(full.sum(), bool)]))],
-                ["token", "row", "score", "listed"])
+                 pa.array(np.concatenate([np.zeros(len(token), np.int32), shared[full].astype(np.int32)])),
+                 pa.array(np.concatenate([np.zeros(len(token), np.int32), goal[full].astype(np.int32)]))],
+                ["token", "id", "shared", "goal"])
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, waiting = None, None  # the last token, and its row while that is the only one
+        last, waiting = None, None  # the last token, and its document while that is the only one
         for b in batches:
-            listed = b["listed"].to_numpy(zero_copy_only=False)
-            row = b["row"].fill_null(0).to_numpy()
-            known = b["row"].is_valid().to_numpy(zero_copy_only=False)
-            rows, scores = [row[~listed]], [b["score"].to_numpy()[~listed]]
-            token, row, known = b["token"].to_numpy()[listed], row[listed], known[listed]
+            goal, shared = b["goal"].to_numpy(), b["shared"].to_numpy()
+            doc = b["id"].fill_null(0).to_numpy()
+            listed, known = goal == 0, b["id"].is_valid().to_numpy(zero_copy_only=False)
+            docs, hits = [doc[~listed]], [shared[~listed]]
+            goals = pa.array(goal[~listed])
+            token, doc, known = b["token"].to_numpy()[listed], doc[listed], known[listed]
             if len(token):
                 same = np.zeros(len(token) + 1, bool)
                 same[1:-1] = token[1:] == token[:-1]
                 same[0] = last is not None and token[0] == last
+                again = doc[(same[:-1] | same[1:]) & known]
                 if same[0] and waiting is not None:
-                    rows.append(np.array([waiting]))
-                    scores.append(np.ones(1, np.int64))
-                hit = (same[:-1] | same[1:]) & known
-                rows.append(row[hit])
-                scores.append(np.ones(int(hit.sum()), np.int64))
-                last, waiting = token[-1], int(row[-1]) if known[-1] and not same[-2] else None
-            total, at = np.unique(np.concatenate(rows), return_inverse=True)
-            score = np.bincount(at, np.concatenate(scores), len(total)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(total), pa.array(score)], ["row", "score"])
+                    again = np.append(again, waiting)
+                again, n = np.unique(again, return_counts=True)
+                docs.append(again)
+                hits.append(n)
+                last, waiting = token[-1], int(doc[-1]) if known[-1] and not same[-2] else None
+            docs = np.concatenate(docs)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs), pa.array(np.concatenate(hits).astype(np.int64)),
+                 pa.concat_arrays([goals, pa.nulls(len(docs) - len(goals), pa.int32())])], ["id", "shared", "goal"])
 
-    return (rows.select("row", "text").mapInArrow(started, "token long, row long, score long, listed boolean")
-            .repartition("token").sortWithinPartitions("token").mapInArrow(matched, "row long, score long")
-            .groupBy("row").agg(F.sum("score").alias("score")).where("score >= 0").select("row"))
+    return (rows.select("id", "text").mapInArrow(started, "token long, id long, shared int, goal int")
+            .repartition("token").sortWithinPartitions("token").mapInArrow(matched, "id long, shared long, goal int")
+            .groupBy("id").agg(F.sum("shared").alias("shared"), F.min("goal").alias("goal"))
+            .where("shared >= goal").select("id"))
 
 
 class Index:
@@ -256,7 +261,7 @@ def near_documents(docs: DataFrame, percent: int = 80, k: int = 5, doc_id: str =
     need = Overlap(percent)
     checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    keyed = rows.where("id is not null").withColumn("row", F.xxhash64("id", "text"))
+    known = rows.where("id is not null")
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -265,8 +270,10 @@ def near_documents(docs: DataFrame, percent: int = 80, k: int = 5, doc_id: str =
                 [part["id"], pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
                  pa.array(sets, pa.binary())], ["id", "key", "set"])
 
-    candidates = _candidates(keyed, k, need).checkpoint()
-    found = (keyed.join(candidates, "row", "left_semi").select("id", "text")
+    candidates = _candidates(known, k, need).checkpoint()
+    if candidates.count() <= MOST_BROADCAST:
+        candidates = F.broadcast(candidates)  # spares a shuffle of all texts
+    found = (known.join(candidates, "id", "left_semi")
              .mapInArrow(kept, "id long, key binary, set binary").checkpoint())
     sets = found.groupBy("key").agg(F.min("id").alias("id"), F.first("set").alias("set")).checkpoint()
     copies = (found.select("id", "key").join(sets.select("key", F.col("id").alias("b")), "key")
