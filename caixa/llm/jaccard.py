@@ -264,18 +264,20 @@ def near_documents(docs: DataFrame, percent: int = 80, k: int = 5, doc_id: str =
     known = rows.where("id is not null")
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = set()  # copies need not carry the set again
         for part in slices(batches, "text"):
             sets = [s.tobytes() for s in shingle_sets(split_words(part["text"]), k)]
-            yield pa.RecordBatch.from_arrays(
-                [part["id"], pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
-                 pa.array(sets, pa.binary())], ["id", "key", "set"])
+            keys = [hashlib.blake2b(s, digest_size=16).digest() for s in sets]
+            sets = [None if key in sent or sent.add(key) else s for key, s in zip(keys, sets)]
+            yield pa.RecordBatch.from_arrays([part["id"], pa.array(keys, pa.binary()), pa.array(sets, pa.binary())],
+                                             ["id", "key", "set"])
 
     candidates = _candidates(known, k, need).checkpoint()
     if candidates.count() <= MOST_BROADCAST:
         candidates = F.broadcast(candidates)  # spares a shuffle of all texts
     found = (known.join(candidates, "id", "left_semi")
              .mapInArrow(kept, "id long, key binary, set binary").checkpoint())
-    sets = found.groupBy("key").agg(F.min("id").alias("id"), F.first("set").alias("set")).checkpoint()
+    sets = found.groupBy("key").agg(F.min("id").alias("id"), F.first("set", ignorenulls=True).alias("set")).checkpoint()
     copies = (found.select("id", "key").join(sets.select("key", F.col("id").alias("b")), "key")
               .select(F.col("id").alias("a"), "b").where("a != b"))
 
