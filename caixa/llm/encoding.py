@@ -67,12 +67,14 @@ class PieceMemory(dict):
 class TextEncoder:
     """``encode(texts)`` gives each text's ids as the library does without added special tokens."""
 
-    def __init__(self, source: str):
+    def __init__(self, source: str, plain: bool = False):
+        """``plain`` takes the names of special tokens in a text as ordinary text."""
         self.library = Tokenizer.from_str(source)
+        self.library.encode_special_tokens = plain
         self.library.no_truncation()
         self.library.no_padding()
         spec = json.loads(source)
-        self.special = [x["content"] for x in spec["added_tokens"]]
+        self.special = [] if plain else [x["content"] for x in spec["added_tokens"]]
         self.rule = self._rule(spec)
         self.words = PieceMemory(lambda new: self._library([x.decode() for x in new]))
         self.spaced = PieceMemory(lambda new: self._library([" " + x for x in new]))
@@ -120,10 +122,11 @@ class TextEncoder:
             else:
                 head, *rest = text.split(" ")
                 split[i] = (head, rest)
-        heads = self._library([head for head, _ in split.values()])
+        heads = self._library([head for head, _ in split.values() if head])
         forget = self.spaced.learn(chain.from_iterable(rest for _, rest in split.values()))
-        for (i, (_, rest)), head in zip(split.items(), heads):
-            ids[i] = head + b"".join([self.spaced[w] for w in rest])
+        heads = iter(heads)
+        for i, (head, rest) in split.items():
+            ids[i] = (next(heads) if head else b"") + b"".join([self.spaced[w] for w in rest])
         for x in forget:
             self.spaced.pop(x, None)
         for i, found in zip(whole, self._library(list(whole.values()))):

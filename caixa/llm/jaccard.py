@@ -324,6 +324,18 @@ def _strays(large: DataFrame, links: DataFrame, block: int) -> DataFrame:
     return home.unionByName(guests)
 
 
+def one_of_each(docs: DataFrame, percent: int = 80, k: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without near copies: of each component the document with the smallest id stays.
+
+    Rows without an id stay, and so do all rows of an id that stays.
+    """
+    found = near_documents(docs, percent, k, doc_id, text)
+    gone = found.where("doc_id != component_id").select(F.col("doc_id").alias(doc_id)).distinct().checkpoint()
+    if gone.count() <= MOST_BROADCAST:
+        gone = F.broadcast(gone)
+    return docs.join(gone, doc_id, "left_anti")
+
+
 def near_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80 percent of their five-word shingles."""
     return near_documents(spark.read.parquet(path_join(data_dir, "documents.parquet")))

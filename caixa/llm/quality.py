@@ -152,55 +152,73 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
     return found
 
 
+def _judge(part: pa.RecordBatch, references: dict) -> pa.RecordBatch:
+    """Counts, distances and verdict of each row of ``text`` and ``lang``."""
+    w = split_words(part["text"])
+    hashes = w.hashes(lower=True)
+    classes, n_words = class_histograms(w), np.diff(w.first)
+    repeats = repeated_words(w, w.hashes())
+    in_class, in_words = np.full(len(n_words), np.inf), np.full(len(n_words), np.inf)
+    langs = np.array([x if x in references else "" for x in part["lang"].to_pylist()], object)
+    owner = w.owner()
+    for name, (ref_classes, common, ref_words) in references.items():
+        own = (langs == name) | (langs == "")
+        if own.any():
+            place = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
+            place = np.where(common[place] == hashes, place, len(common))
+            size = len(common) + 1
+            bins = np.bincount(owner * size + place, minlength=size * len(n_words)).reshape(-1, size)
+            a, b = distance(classes, ref_classes), distance(bins, ref_words)
+            nearer = own & (a + b < in_class + in_words)
+            in_class[nearer], in_words[nearer] = a[nearer], b[nearer]
+    judged = (n_words >= LEAST_WORDS) & np.isfinite(in_class)
+    failed = (n_words < 10) | (100 * repeats > 20 * n_words)
+    odd = judged & (in_class + in_words > 2 * MOST_DISTANCE)
+    chars = _sums(~IS_SPACE[w.data] & (CLASS[w.data] != LATER_BYTE), w.offsets)
+    lines = [repeated_lines(t) for t in part["text"].to_pylist()]
+    return pa.RecordBatch.from_arrays(
+        [*(pa.array(np.asarray(x, np.int64)) for x in
+           (n_words, chars, classes[:, CLASSES.index("symbol")], lines, repeats)),
+         pa.array(failed), pa.array(~failed & ~odd), pa.array(in_class, mask=~judged), pa.array(in_words, mask=~judged)],
+        ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+         "class_distance", "word_distance"])
+
+
 def quality_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """One row for each row of ``docs``: symptom counts, distances and the verdict.
 
     ``base_failed`` marks fewer than 10 words, or more than a fifth of the words
     in repeated five-word windows.  Other documents are kept unless the
-    mean distance from their language's reference exceeds ``MOST_DISTANCE``.  With a null or rare
-    language the nearest reference counts; below ``LEAST_WORDS`` words the
-    distances are null and only the counts decide.  A null text has no words.
-    Repeated rows each get their own result; ids are passed through, null or not.
+    mean distance from their language's reference exceeds ``MOST_DISTANCE``.
+    With a null or rare language the nearest reference counts; below
+    ``LEAST_WORDS`` words the distances are null and only the counts decide.  A
+    null text has no words.  Repeated rows each get their own result; ids are
+    passed through, null or not.
     """
     references = language_references(docs, text, lang)
 
-    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def reported(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
-            w = split_words(part["text"])
-            hashes = w.hashes(lower=True)
-            classes, n_words = class_histograms(w), np.diff(w.first)
-            repeats = repeated_words(w, w.hashes())
-            in_class, in_words = np.full(len(n_words), np.inf), np.full(len(n_words), np.inf)
-            langs = np.array([x if x in references else "" for x in part["lang"].to_pylist()], object)
-            owner = w.owner()
-            for name, (ref_classes, common, ref_words) in references.items():
-                own = (langs == name) | (langs == "")
-                if own.any():
-                    place = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-                    place = np.where(common[place] == hashes, place, len(common))
-                    size = len(common) + 1
-                    bins = np.bincount(owner * size + place, minlength=size * len(n_words)).reshape(-1, size)
-                    a, b = distance(classes, ref_classes), distance(bins, ref_words)
-                    nearer = own & (a + b < in_class + in_words)
-                    in_class[nearer], in_words[nearer] = a[nearer], b[nearer]
-            judged = (n_words >= LEAST_WORDS) & np.isfinite(in_class)
-            failed = (n_words < 10) | (100 * repeats > 20 * n_words)
-            odd = judged & (in_class + in_words > 2 * MOST_DISTANCE)
-            chars = _sums(~IS_SPACE[w.data] & (CLASS[w.data] != LATER_BYTE), w.offsets)
-            lines = [repeated_lines(t) for t in part["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], *(pa.array(np.asarray(x, np.int64)) for x in
-                                   (n_words, chars, classes[:, CLASSES.index("symbol")], lines, repeats)),
-                 pa.array(failed), pa.array(~failed & ~odd),
-                 pa.array(in_class, mask=~judged), pa.array(in_words, mask=~judged)],
-                ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                 "base_failed", "kept", "class_distance", "word_distance"])
+            found = _judge(part, references)
+            yield pa.RecordBatch.from_arrays([part["doc_id"], *found.columns], ["doc_id", *found.schema.names])
 
     kind = docs.schema[doc_id].dataType.simpleString()
     return (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-            .mapInArrow(judged, f"doc_id {kind}, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-                                "n_repeat_words long, base_failed boolean, kept boolean, "
-                                "class_distance double, word_distance double"))
+            .mapInArrow(reported, f"doc_id {kind}, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+                                  "n_repeat_words long, base_failed boolean, kept boolean, "
+                                  "class_distance double, word_distance double"))
+
+
+def good_documents(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """The rows of ``docs`` that ``quality_report`` keeps, with all their columns."""
+    references = language_references(docs, text, lang)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text):
+            both = pa.RecordBatch.from_arrays([part[text], part[lang]], ["text", "lang"])
+            yield part.filter(_judge(both, references)["kept"])
+
+    return docs.mapInArrow(kept, docs.schema)
 
 
 def document_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:

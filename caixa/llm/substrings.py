@@ -162,7 +162,7 @@ class _Shard:
 
 
 def repeated_passages(docs: DataFrame, window: int = 35, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, text, passages)`` for each row of ``docs``.
+    """``(doc_id, text, others, passages)`` for each row of ``docs``; ``others`` holds its other columns.
 
     ``passages`` lists the word ranges ``first:last`` covered by windows that also
     start elsewhere, in the same document or another; null if there are none.
@@ -171,8 +171,11 @@ def repeated_passages(docs: DataFrame, window: int = 35, doc_id: str = "doc_id",
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
-    rows = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    others = [F.col(c) for c in docs.columns if c not in (doc_id, text)]
+    rows = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
+                        F.struct(*(others or [F.lit(0).alias("none")])).alias("others"))
             .withColumn("row", F.xxhash64("doc_id", "text")))
+    result = ["doc_id", "text", "others", "passages"]
     anchors = _repeated_anchors(rows, window).checkpoint()
     touched = anchors.select("row")
     small = anchors.count() <= MOST_BROADCAST
@@ -224,12 +227,12 @@ def repeated_passages(docs: DataFrame, window: int = 35, doc_id: str = "doc_id",
                     (F.col("start") + F.col("first")).alias("first"),
                     (F.col("start") + F.col("last") + window).alias("last")))).alias("passages")).checkpoint())
     if passages.count() > MOST_BROADCAST:
-        return rows.join(passages, "row", "left").select("doc_id", "text", "passages")
+        return rows.join(passages, "row", "left").select(*result)
     # Texts without a passage stay where they are.
     hit = F.broadcast(passages.select("row"))
-    return (rows.join(hit, "row", "left_anti").select("doc_id", "text", F.lit(None).cast(passages.schema["passages"].dataType)
-                                                      .alias("passages"))
-            .unionByName(rows.join(hit, "row", "left_semi").join(passages, "row").select("doc_id", "text", "passages")))
+    none = F.lit(None).cast(passages.schema["passages"].dataType)
+    return (rows.join(hit, "row", "left_anti").withColumn("passages", none).select(*result)
+            .unionByName(rows.join(hit, "row", "left_semi").join(passages, "row").select(*result)))
 
 
 def kept_words(n: int, passages: list[dict] | None) -> np.ndarray:
@@ -261,7 +264,33 @@ def removal_digests(found: DataFrame) -> DataFrame:
                 ["doc_id", "n_words", "n_removed", "kept_sha256"])
 
     kind = found.schema["doc_id"].dataType.simpleString()
-    return found.mapInArrow(digested, f"doc_id {kind}, n_words long, n_removed long, kept_sha256 string")
+    return found.select("doc_id", "text", "passages").mapInArrow(digested, f"doc_id {kind}, n_words long, n_removed long, kept_sha256 string")
+
+
+def without_passages(docs: DataFrame, window: int = 35, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with the repeated passages cut from ``text``, each with the white space after it.
+
+    Texts without such passages stay as they are, and texts made of nothing else become empty.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            w = split_words(part["text"])
+            data, texts = w.data.tobytes(), part["text"].to_pylist()
+            for i, passages in enumerate(part["passages"].to_pylist()):
+                if passages:
+                    a, b = int(w.first[i]), int(w.first[i + 1])
+                    keep = kept_words(b - a, passages)
+                    edge = np.append(w.starts[a:b], w.offsets[i + 1])
+                    lead = data[w.offsets[i]:edge[0]] if keep[0] else b""
+                    turns = np.flatnonzero(np.diff(np.concatenate([[False], keep, [False]]))).reshape(-1, 2)
+                    texts[i] = (lead + b"".join([data[edge[x]:edge[y]] for x, y in turns])).decode()
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(texts, pa.string()), part["others"]],
+                                             ["doc_id", "text", "others"])
+
+    found = repeated_passages(docs, window, doc_id, text).select("doc_id", "text", "others", "passages")
+    found = found.mapInArrow(cut, found.drop("passages").schema)
+    return found.select(*[F.col("doc_id").alias(c) if c == doc_id else F.col("text").alias(c) if c == text
+                          else F.col("others")[c].alias(c) for c in docs.columns])
 
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
