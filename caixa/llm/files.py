@@ -34,3 +34,9 @@ def new_file(folder: str, name: str) -> Iterator:
 def open_file(folder: str, name: str):
     where, path = _at(folder)
     return where.open_input_file(f"{path}/{name}")
+
+
+def remove_own(folder: str) -> None:
+    """Remove a folder that the caller has made in this run and needs no more."""
+    where, path = _at(folder)
+    where.delete_dir(path)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caixa.llm.encoding import TextEncoder, for_worker, tokenizer_file
-from caixa.llm.files import new_file, open_file
+from caixa.llm.files import new_file, open_file, remove_own
 from caixa.llm.words import slices
 from caixa.session import fresh_work_dir, path_join
 
@@ -218,6 +218,7 @@ def write_tokens(docs: DataFrame, source: str, folder: str, end_id: int | None =
              .sortWithinPartitions(F.col("doc_id").asc_nulls_first()).withColumn("part", F.spark_partition_id())
              .mapInArrow(written, "file string, documents long, tokens long, bytes long"))
     files.write.parquet(path_join(folder, "manifest"))
+    remove_own(staged)
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     return (spark.read.parquet(path_join(folder, "manifest"))
             .withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0))))

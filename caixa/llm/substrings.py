@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caixa.llm.files import remove_own
 from caixa.llm.fm_index import FmIndex
 from caixa.llm.words import Words, run_hashes, runs_inside, slices, split_words
 from caixa.session import checkpoint_dir, fresh_work_dir, path_join
@@ -226,6 +227,7 @@ def repeated_passages(docs: DataFrame, window: int = 35, doc_id: str = "doc_id",
                 .groupBy("row").agg(F.sort_array(F.collect_set(F.struct(
                     (F.col("start") + F.col("first")).alias("first"),
                     (F.col("start") + F.col("last") + window).alias("last")))).alias("passages")).checkpoint())
+    remove_own(folder)
     if passages.count() > MOST_BROADCAST:
         return rows.join(passages, "row", "left").select(*result)
     # Texts without a passage stay where they are.
@@ -295,4 +297,5 @@ def without_passages(docs: DataFrame, window: int = 35, doc_id: str = "doc_id",
 
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without its repeated 35-word windows."""
-    return removal_digests(repeated_passages(spark.read.parquet(path_join(data_dir, "documents.parquet"))))
+    docs = spark.read.parquet(path_join(data_dir, "documents.parquet")).select("doc_id", "text")
+    return removal_digests(repeated_passages(docs))
