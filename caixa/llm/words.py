@@ -1,7 +1,7 @@
 """Whole columns of texts as flat word arrays.
 
 A word is a run of bytes other than the ASCII white space ``\\x20`` and
-``\\x09``-``\\x0D``.  Texts are taken a few megabytes at a time, so memory does
+``\\x09``-``\\x0D``.  Texts are taken about a megabyte at a time, so memory does
 not depend on the number of rows in an Arrow batch; one text is never cut.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
