@@ -104,9 +104,14 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(secs / SECONDS_PER_DAY).cast("int"))
 
 
+def month_of(date: Column) -> Column:
+    """The month ``yyyy-MM`` of a date; years beyond 9999 have five digits."""
+    return F.substring_index(F.translate(date.cast("string"), "+", ""), "-", 2)
+
+
 def utc_month(instant: Column | str) -> Column:
     """The UTC month ``yyyy-MM`` of an instant, null for null."""
-    return F.substring(utc_date(instant).cast("string"), 1, 7)
+    return month_of(utc_date(instant))
 
 
 def month_label(instant: Column | str) -> Column:

@@ -165,7 +165,7 @@ def transaction_features(transacoes: DataFrame, contas: DataFrame) -> DataFrame:
     Plan: per-account statistics are aggregated (partial aggregation absorbs
     the clearing account), joined with the balance into one per-account
     table, and attached with a single left join on ``num_conta``; monthly
-    totals are a tiny aggregate that AQE broadcasts.  No window puts a whole
+    totals are broadcast, as the calendar bounds their number.  No window puts a whole
     account or month into one task.
     """
     parsed = parsed_transactions(transacoes)
@@ -173,7 +173,7 @@ def transaction_features(transacoes: DataFrame, contas: DataFrame) -> DataFrame:
                    .join(contas.select("num_conta", "saldo_disponivel"), "num_conta", "left"))
     months = monthly_totals(parsed)
     joined = (parsed.join(per_account, "num_conta", "left")
-              .join(months, "mes_ano", "left"))
+              .join(F.broadcast(months), "mes_ano", "left"))
     return joined.select(
         "cod_transacao", "num_conta", "data_transacao", "valor_transacao", "mes_ano",
         "valor_medio_conta",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caixa.plans import curation
-from caixa.session import path_join, work_dir
+from caixa.session import fresh_work_dir, path_join
 from caixa.sources.csvfiles import read_export, write_csv
 from caixa.sources.publish import publish, publish_all
 from caixa.sources.tables import SCHEMAS, read_tables
@@ -67,7 +67,7 @@ def full_etl(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, as
 def full_etl_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                  as_of=None) -> DataFrame:
     """Read the raw tables from ``data_dir`` and run :func:`full_etl`."""
-    out = out_dir or work_dir(spark, "curated")
+    out = out_dir or fresh_work_dir(spark, "curated")
     return full_etl(spark, read_tables(spark, data_dir), out, as_of)
 
 
@@ -82,14 +82,14 @@ def load_curated_csv(spark: SparkSession, curated: dict[str, DataFrame], out_dir
 def load_curated_csv_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          as_of=None) -> DataFrame:
     """Curate the raw tables of ``data_dir`` and export them as CSV."""
-    out = out_dir or work_dir(spark, "exports")
+    out = out_dir or fresh_work_dir(spark, "exports")
     return load_curated_csv(spark, curated_tables(read_tables(spark, data_dir), as_of), out)
 
 
 def employee_branch_passthrough_job(spark: SparkSession, data_dir: str,
                                     out_dir: str | None = None) -> DataFrame:
     """Publish the link table as ``colaborador_agencia_tratado`` and return it."""
-    out = out_dir or work_dir(spark, "curated")
+    out = out_dir or fresh_work_dir(spark, "curated")
     link = curation.employee_branch_passthrough_frame(spark, data_dir)
     target = publish(spark, link, path_join(out, "colaborador_agencia" + CURATED_SUFFIX))
     return spark.read.parquet(target)

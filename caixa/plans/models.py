@@ -78,9 +78,12 @@ def transaction_anomaly_scores(transacoes: DataFrame, contas: DataFrame,
     amounts, the z-score of the amount, the amount-to-balance ratio and a flag
     when the absolute z-score reaches ``threshold``.
 
-    Per-account statistics are aggregated (partial aggregation absorbs hot
-    accounts) and joined back; accounts with fewer than two amounts or no
-    spread score 0.
+    The score compares an amount with the account's *other* amounts, so that it
+    cannot hide in its own mean and even a small account can stand out.  Both
+    follow from the account's count, mean and deviation, which are aggregated
+    (partial aggregation absorbs hot accounts) and joined back.  Unknown amounts
+    score null, and so do those with fewer than two others or others without
+    spread; none of these is flagged.
     """
     stats = (transacoes.where(F.col("num_conta").isNotNull()).groupBy("num_conta")
              .agg(F.avg("valor_transacao").alias("media_conta"),
@@ -88,13 +91,17 @@ def transaction_anomaly_scores(transacoes: DataFrame, contas: DataFrame,
                   F.count("valor_transacao").alias("n_valores"))
              .join(contas.select("num_conta", "saldo_disponivel"), "num_conta", "left"))
     t = transacoes.join(stats, "num_conta", "left")
-    z = F.when((F.col("desvio_conta") > 0) & F.col("valor_transacao").isNotNull(),
-               (F.col("valor_transacao") - F.col("media_conta")) / F.col("desvio_conta")).otherwise(F.lit(0.0))
+    n, away = F.col("n_valores"), F.col("valor_transacao") - F.col("media_conta")
+    others = F.nullif(n - 1, F.lit(0))
+    all_squares = F.col("desvio_conta") * F.col("desvio_conta") * others
+    squares = all_squares - away * away * n / others
+    # What rounding leaves of equal amounts is no spread.
+    z = F.when((n > 2) & (squares > 1e-12 * all_squares), away * n / others / F.sqrt(squares / F.nullif(n - 2, F.lit(0))))
     return t.select(
         "cod_transacao", "num_conta", "valor_transacao", "media_conta", "desvio_conta",
         z.alias("z_score"),
         amount_to_balance("valor_transacao", "saldo_disponivel").alias("valor_vs_saldo"),
-        (F.abs(z) >= threshold).alias("anomala"),
+        F.coalesce(F.abs(z) >= threshold, F.lit(False)).alias("anomala"),
     )
 
 

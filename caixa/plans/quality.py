@@ -18,7 +18,7 @@ from caixa.functions import (
 )
 from caixa.operators.dedup import drop_repeated
 from caixa.operators.graph import connected_components
-from caixa.session import path_join, work_dir
+from caixa.session import fresh_work_dir, path_join
 from caixa.sources.publish import publish_all
 from caixa.sources.tables import BANK_TABLES, KEYS, read_table, read_tables
 
@@ -235,7 +235,7 @@ def customer_identity_groups(clientes: DataFrame) -> DataFrame:
 def validate_raw_tables_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     t = read_tables(spark, data_dir, ("transacoes", "propostas_credito", "contas", "clientes",
                                       "colaboradores", "agencias"))
-    return validate_raw_tables(spark, t, out_dir or work_dir(spark, "validated"))
+    return validate_raw_tables(spark, t, out_dir or fresh_work_dir(spark, "validated"))
 
 
 def referential_integrity_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from caixa.functions import amount_to_balance, is_clipped, sum_or_zero, utc_date
 from caixa.functions.money import RISK_LEVEL
+from caixa.functions.timeparse import month_of
 from caixa.operators.joins import left_join_suffixed
 from caixa.plans.curation import account_stats, parsed_transactions
 from caixa.sources.tables import read_table, read_tables
@@ -26,7 +27,7 @@ def monthly_transaction_totals(transacoes: DataFrame) -> DataFrame:
 def next_month(label: str = "mes_ano"):
     """The ``yyyy-MM`` label of the calendar month after ``label``."""
     first = F.to_date(F.concat(F.col(label), F.lit("-01")))
-    return F.substring(F.add_months(first, 1).cast("string"), 1, 7)
+    return month_of(F.add_months(first, 1))
 
 
 def monthly_total_change(transacoes: DataFrame) -> DataFrame:

@@ -30,6 +30,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def _sibling(path: str, folder: str, name: str) -> str:
     parent, _, leaf = path.rstrip("/").rpartition("/")
     return f"{parent}/{folder}/{leaf}-{name}"

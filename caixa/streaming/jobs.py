@@ -10,7 +10,6 @@ its input; the same query can run continuously with another trigger.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from caixa.functions.money import RISK_LEVEL
 from caixa.operators.metrics import approval_stats
 from caixa.session import fresh_work_dir, path_join
 from caixa.sources.tables import SCHEMAS, read_table
-from caixa.sources.publish import publish
+from caixa.sources.publish import is_folder, publish
 from caixa.streaming.sinks import changelog_writer, current_state
 
 DEFAULT_LATENESS = "2 days"
@@ -164,54 +163,54 @@ def run_daily_volume(spark: SparkSession, source: str, out_dir: str, lateness: s
 
 # Jobs over a data folder: stream the table's file(s) through a fresh checkpoint.
 
-def _table_source(data_dir: str, table: str) -> tuple[str, str | None]:
+def _table_source(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str | None]:
     """Where a table's deliveries land: its own folder of files, or the one
     ``<table>.parquet`` file inside ``data_dir`` (selected by a glob filter)."""
-    folder = os.path.join(data_dir, f"{table}.parquet")
-    if os.path.isdir(folder):
+    folder = path_join(data_dir, f"{table}.parquet")
+    if is_folder(spark, folder):
         return folder, None
     return data_dir, f"{table}.parquet"
 
 
 def stream_monthly_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clipped monthly totals kept current over the transaction stream."""
-    src, glob = _table_source(data_dir, "transacoes")
+    src, glob = _table_source(spark, data_dir, "transacoes")
     return run_monthly_totals(spark, src, fresh_work_dir(spark, "streams", "monthly_totals"), glob)
 
 
 def stream_account_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-account running count, net volume and latest instant over the stream."""
-    src, glob = _table_source(data_dir, "transacoes")
+    src, glob = _table_source(spark, data_dir, "transacoes")
     return run_account_activity(spark, src, fresh_work_dir(spark, "streams", "account_activity"), glob)
 
 
 def stream_branch_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running net volume per branch, joining each arriving row to static accounts."""
-    src, glob = _table_source(data_dir, "transacoes")
+    src, glob = _table_source(spark, data_dir, "transacoes")
     return run_branch_volume(spark, src, read_table(spark, data_dir, "contas"),
                              fresh_work_dir(spark, "streams", "branch_volume"), glob)
 
 
 def stream_employee_approval_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running approval counts and rate per employee over the proposal stream."""
-    src, glob = _table_source(data_dir, "propostas_credito")
+    src, glob = _table_source(spark, data_dir, "propostas_credito")
     return run_employee_approval(spark, src, fresh_work_dir(spark, "streams", "employee_approval"), glob)
 
 
 def stream_liquidity_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for arriving transactions whose absolute amount reaches the balance."""
-    src, glob = _table_source(data_dir, "transacoes")
+    src, glob = _table_source(spark, data_dir, "transacoes")
     return run_liquidity_alerts(spark, src, read_table(spark, data_dir, "contas"),
                                 fresh_work_dir(spark, "streams", "liquidity_alerts"), glob)
 
 
 def stream_dedup_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction id passed on once, however late a repeat arrives."""
-    src, glob = _table_source(data_dir, "transacoes")
+    src, glob = _table_source(spark, data_dir, "transacoes")
     return run_dedup(spark, src, fresh_work_dir(spark, "streams", "dedup"), glob)
 
 
 def stream_daily_volume_watermarked_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily volume per UTC day, final after a lateness allowance; later rows dropped."""
-    src, glob = _table_source(data_dir, "transacoes")
+    src, glob = _table_source(spark, data_dir, "transacoes")
     return run_daily_volume(spark, src, fresh_work_dir(spark, "streams", "daily_volume"), glob=glob)

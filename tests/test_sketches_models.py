@@ -77,13 +77,13 @@ def test_anomaly_scores_match_brute_force(spark):
         [(100, 2, "2024-01-01", 5.0), (101, None, "2024-01-01", 7.0), (102, 1, "2024-01-02", None)]
     t = spark.createDataFrame(rows, SCHEMAS["transacoes"])
     c = spark.createDataFrame([(1, 1, 1, "PF", 100.0, None)], SCHEMAS["contas"])
-    got = models.transaction_anomaly_scores(t, c, threshold=2.0).toPandas().set_index("cod_transacao")
+    got = models.transaction_anomaly_scores(t, c).toPandas().set_index("cod_transacao")
     v = pd.Series([10, 12, 11, 9, 10, 500], dtype=float)
-    z = (v - v.mean()) / v.std(ddof=1)
     for i in range(6):
-        assert math.isclose(got.loc[i, "z_score"], z[i], rel_tol=1e-9)
-    assert bool(got.loc[5, "anomala"]) and not bool(got.loc[0, "anomala"])
-    assert got.loc[100, "z_score"] == 0.0 and got.loc[101, "z_score"] == 0.0 and got.loc[102, "z_score"] == 0.0
+        others = v.drop(i)
+        assert math.isclose(got.loc[i, "z_score"], (v[i] - others.mean()) / others.std(ddof=1), rel_tol=1e-6)
+    assert got.loc[range(6), "anomala"].tolist() == [False] * 5 + [True]
+    assert got.loc[[100, 101, 102], "z_score"].isna().all() and not got.loc[[100, 101, 102], "anomala"].any()
 
 
 def test_clusters_cover_every_active_account(spark, sf001):
