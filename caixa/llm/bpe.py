@@ -14,7 +14,6 @@ are recognised before all that.
 from __future__ import annotations
 
 import hashlib
-import heapq
 import json
 import unicodedata
 from collections.abc import Iterator
@@ -25,47 +24,19 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from caixa.llm.encoding import PieceMemory, for_worker, tokenizer_file
+from caixa.llm.encoding import ModelMemory, PieceMemory, for_worker, in_letters, tokenizer_file
 from caixa.llm.words import slices
 from caixa.session import path_join
 
 
-def byte_letters() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies."""
-    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    spare = iter(range(256, 512))
-    return [chr(b if b in plain else next(spare)) for b in range(256)]
-
-
-def merged(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
-    """Merge neighbours by lowest rank, leftmost first, until no pair has a rank."""
-    after = list(range(1, len(symbols) + 1))
-    before = list(range(-1, len(symbols) - 1))
-    queue = [(ranks[pair], i, pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
-    heapq.heapify(queue)
-    while queue:
-        _, i, (left, right) = heapq.heappop(queue)
-        j = after[i]
-        if j >= len(symbols) or symbols[i] != left or symbols[j] != right:
-            continue  # one of the two has been merged meanwhile
-        symbols[i], symbols[j] = left + right, ""
-        after[i] = j = after[j]
-        if j < len(symbols):
-            before[j] = i
-        for a, b in ((before[i], i), (i, j)):
-            if a >= 0 and b < len(symbols) and (pair := (symbols[a], symbols[b])) in ranks:
-                heapq.heappush(queue, (ranks[pair], a, pair))
-    return [x for x in symbols if x]
-
-
 class ForcedBoundaryBpe:
     def __init__(self, source: str):
         spec = json.loads(source)
         model = spec["model"]
         self.ids: dict[str, int] = model["vocab"]
         self.end: str = model["end_of_word_suffix"] or ""
-        self.ranks = {tuple(x.split(" ") if isinstance(x, str) else x): i for i, x in enumerate(model["merges"])}
         special = {x["content"]: x["id"] for x in spec["added_tokens"]}
         self.special = {k: v.to_bytes(4, "little") for k, v in special.items()}
         self.special_at = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
@@ -73,28 +44,22 @@ class ForcedBoundaryBpe:
         self.compose = {"type": "NFC"} in steps
         self.lower = {"type": "Lowercase"} in steps
         self.words_at = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.letters = byte_letters()
         self.names = [""] * (1 + max([*self.ids.values(), *special.values()]))
         for name, i in chain(self.ids.items(), special.items()):
             self.names[i] = name
         self.inside = {pair for name in self.ids for pair in self._pairs(name)}
-        self.fragments = PieceMemory(lambda new: [self._fragment(x) for x in new])
+        # The library's model takes the end of what it is given for the end of a word, unless there is no mark for it.
+        self.last = ModelMemory(Tokenizer.from_str(source).model, str)
+        model["end_of_word_suffix"] = None
+        self.inner = ModelMemory(Tokenizer.from_str(json.dumps(spec)).model, str)
         self.words = PieceMemory(lambda new: [self._word(x.decode()) for x in new])
 
     def _pairs(self, name: str) -> set[str]:
         body = name.removesuffix(self.end) if self.end else name
         return {body[i:i + 2] for i in range(len(body) - 1)}
 
-    def _fragment(self, fragment: str) -> bytes:
-        """``fragment`` ends in a space if it ends its word (no letter is a space)."""
-        symbols = list(fragment)
-        if symbols[-1] == " ":
-            symbols.pop()
-            symbols[-1] += self.end
-        return b"".join([self.ids[x].to_bytes(4, "little") for x in merged(symbols, self.ranks)])
-
     def _fragments(self, word: str) -> list[str]:
-        letters = "".join([self.letters[b] for b in word.encode()])
+        letters = in_letters(word)
         cuts = [i + 1 for i in range(len(letters) - 1) if letters[i:i + 2] not in self.inside]
         return [letters[a:b] for a, b in zip([0, *cuts], [*cuts, None])]
 
@@ -109,12 +74,8 @@ class ForcedBoundaryBpe:
                 part = part.lower() if part.isascii() else "".join([c.lower() for c in part])
             for word in self.words_at.findall(part):
                 *head, last = self._fragments(word)
-                fragments = [*head, last + " "]
-                for x in fragments:
-                    if x not in self.fragments:
-                        self.fragments.learn(fragments)
-                        break
-                found += [self.fragments[x] for x in fragments]
+                found += [self.inner[x] for x in head]
+                found.append(self.last[last])
             if special:
                 found.append(self.special[special[0]])
                 at = special.end()

@@ -1,8 +1,10 @@
-"""Token ids of whole texts from a tokenizer file, with a memory of seen pieces.
+"""Token ids of whole texts from a tokenizer file, with a memory of what was seen.
 
-Words repeat, so a worker encodes each new piece once with the tokenizers
-library and joins remembered ids for the rest.  Pieces are cut only where the
-tokenizer itself always starts a new pre-token:
+Words repeat, so a worker asks the tokenizers library once for each and joins
+remembered ids for the rest.  Ordinary text is split into pre-tokens here, which
+go straight to the library's model; that spares them the making of offsets.
+Text with other characters is cut into pieces only where the tokenizer itself
+always starts a new pre-token, and the library encodes new pieces:
 
 * a tokenizer that drops white space: at every run of it;
 * a byte-level one that keeps it: before a single space that precedes a
@@ -20,6 +22,7 @@ import os
 import re
 from itertools import chain
 
+import regex
 from tokenizers import Tokenizer
 
 #: Remembered pieces of a worker, and the longest piece that is remembered.
@@ -28,6 +31,10 @@ LONGEST_PIECE = 48
 
 _ODD_SPACE = re.compile(r" (?:\s|$)")
 _BEFORE_WORD = re.compile(r"(?= \S)")
+#: Latin letters, common punctuation and simple white space: composed already, and lower-cased letter by letter.
+_ORDINARY = re.compile("[\t\n\r -~\u00a1-\u024f\u2010-\u2027\u20ac]*")
+#: How byte-level tokenizers split a text.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _loaded: dict = {}
 
 
@@ -45,6 +52,37 @@ def for_worker(kind: type, source: str):
     return _loaded[key]
 
 
+def byte_letters() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies."""
+    plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    spare = iter(range(256, 512))
+    return [chr(b if b in plain else next(spare)) for b in range(256)]
+
+
+_LETTERS = dict(enumerate(byte_letters()))
+
+
+def in_letters(text: str) -> str:
+    """``text`` as byte-level vocabularies spell it."""
+    return text.encode().decode("latin-1").translate(_LETTERS)
+
+
+class ModelMemory(dict):
+    """Pre-token to ids, found by a model of the tokenizers library when first asked for."""
+
+    def __init__(self, model, spell=in_letters):
+        super().__init__()
+        self.model, self.spell = model, spell
+
+    def __missing__(self, token: str) -> bytes:
+        ids = b"".join([x.id.to_bytes(4, "little") for x in self.model.tokenize(self.spell(token))])
+        if len(token) <= LONGEST_PIECE:
+            if len(self) >= MOST_PIECES:
+                self.clear()
+            self[token] = ids
+        return ids
+
+
 class PieceMemory(dict):
     """Piece to ids (little-endian, unsigned 32-bit), bounded in number and length."""
 
@@ -76,6 +114,19 @@ class TextEncoder:
         spec = json.loads(source)
         self.special = [] if plain else [x["content"] for x in spec["added_tokens"]]
         self.rule = self._rule(spec)
+        self.lower, pattern = False, BYTE_LEVEL_PATTERN
+        self.direct = self.rule == "spaced"
+        if self.rule == "words":
+            normal = spec["normalizer"] or {"normalizers": []}
+            kinds = {x["type"] for x in normal.get("normalizers", [normal])
+                     if x != {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}}
+            steps = spec["pre_tokenizer"].get("pretokenizers", [])
+            self.direct = kinds <= {"NFC", "Lowercase"} and [x["type"] for x in steps] == ["Split", "ByteLevel"] \
+                and not steps[1]["add_prefix_space"] and not steps[1]["use_regex"]
+            self.lower = "Lowercase" in kinds
+            pattern = steps[0]["pattern"]["Regex"] if self.direct else pattern
+        self.pre_tokens = regex.compile(pattern).findall
+        self.tokens = ModelMemory(self.library.model)
         self.words = PieceMemory(lambda new: self._library([x.decode() for x in new]))
         self.spaced = PieceMemory(lambda new: self._library([" " + x for x in new]))
 
@@ -98,22 +149,35 @@ class TextEncoder:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [b"".join([i.to_bytes(4, "little") for i in x.ids]) for x in found]
 
+    def _ordinary(self, text: str) -> bool:
+        return self.direct and _ORDINARY.fullmatch(text) is not None and not any([x in text for x in self.special])
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers (null: none)."""
+        ids: list[bytes] = [b""] * len(texts)
+        others = []
+        for i, text in enumerate(texts):
+            if text and self._ordinary(text):
+                ids[i] = b"".join(map(self.tokens.__getitem__, self.pre_tokens(text.lower() if self.lower else text)))
+            elif text:
+                others.append(i)
+        for i, found in zip(others, self._by_pieces([texts[i] for i in others])):
+            ids[i] = found
+        return ids
+
+    def _by_pieces(self, texts: list[str]) -> list[bytes]:
         if self.rule == "words":
-            split = [(x or "").encode().split() for x in texts]
+            split = [x.encode().split() for x in texts]
             forget = self.words.learn(chain.from_iterable(split))
             ids = [b"".join([self.words[w] for w in words]) for words in split]
             for x in forget:
                 self.words.pop(x, None)
             return ids
         if self.rule == "whole":
-            return self._library([x or "" for x in texts])
+            return self._library(texts)
         ids: list[bytes] = [b""] * len(texts)
         split, whole = {}, {}
         for i, text in enumerate(texts):
-            if not text:
-                continue
             if any(x in text for x in self.special):
                 whole[i] = text
             elif _ODD_SPACE.search(text):
