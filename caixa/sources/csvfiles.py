@@ -14,13 +14,17 @@ all others are split across tasks like any text file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caixa.functions.codes import CSV_NULL_TOKENS
 
 LATIN1 = "ISO-8859-1"
+#: Takes the first field beyond those of the header.
+SURPLUS = "_campo_excedente"
 
 
 def inspect_files(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str, bool]]:
@@ -31,7 +35,17 @@ def inspect_files(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str,
                              F.is_valid_utf8("value").alias("ok"),
                              (quotes % 2 == 1).alias("open_quote"))
                 .groupBy("path").agg(F.bool_and("ok").alias("utf8"), F.bool_or("open_quote").alias("spans")))
-    return {r["path"]: ("UTF-8" if r["utf8"] else LATIN1, bool(r["spans"])) for r in per_file.collect()}
+    # File paths come URL-encoded, but readers take them as they are.
+    return {unquote(r["path"]): ("UTF-8" if r["utf8"] else LATIN1, bool(r["spans"])) for r in per_file.collect()}
+
+
+def _headers(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """The first line of each file."""
+    lines = (spark.read.text(paths)
+             .select("value", F.col("_metadata.file_path").alias("path"),
+                     F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place")))
+    return {unquote(r["path"]): r["header"]
+            for r in lines.groupBy("path").agg(F.min_by("value", "place").alias("header")).collect()}
 
 
 def detect_encodings(spark: SparkSession, paths: list[str]) -> dict[str, str]:
@@ -40,14 +54,20 @@ def detect_encodings(spark: SparkSession, paths: list[str]) -> dict[str, str]:
 
 
 def read_csv_text(spark: SparkSession, paths: list[str], encoding: str,
-                  multi_line: bool = True) -> DataFrame:
-    """CSV files (header row, ``"`` quoting with doubled quotes) as text columns."""
-    return (spark.read.option("header", True).option("encoding", encoding)
-            .option("quote", '"').option("escape", '"').option("multiLine", multi_line)
-            .option("inferSchema", False).option("mode", "PERMISSIVE")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("nullValue", None).option("emptyValue", "")
-            .csv(paths))
+                  multi_line: bool = True, surplus: bool = False) -> DataFrame:
+    """CSV files (header row, ``"`` quoting with doubled quotes) as text columns.
+
+    With ``surplus``, a last column takes the first field beyond the header's.
+    """
+    reader = (spark.read.option("header", True).option("encoding", encoding)
+              .option("quote", '"').option("escape", '"').option("multiLine", multi_line)
+              .option("inferSchema", False).option("mode", "PERMISSIVE")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("nullValue", None).option("emptyValue", ""))
+    found = reader.csv(paths)
+    if not surplus:
+        return found
+    return reader.schema(T.StructType([*found.schema.fields, T.StructField(SURPLUS, T.StringType())])).csv(paths)
 
 
 def null_tokens_to_null(df: DataFrame, tokens=CSV_NULL_TOKENS) -> DataFrame:
@@ -59,6 +79,24 @@ def null_tokens_to_null(df: DataFrame, tokens=CSV_NULL_TOKENS) -> DataFrame:
         for c in df.columns])
 
 
+def _declared(c: str, t: T.DataType | None) -> Column:
+    if t is None or isinstance(t, T.StringType):
+        return F.col(c)
+    if isinstance(t, (T.LongType, T.IntegerType)):
+        number = F.col(c).try_cast("double")
+        return F.coalesce(F.col(c).try_cast(t), F.when(number == F.floor(number), number.try_cast(t)))
+    return F.col(c).try_cast(t)
+
+
+def count_losses(df: DataFrame, schema: T.StructType | None, losses: Observation) -> DataFrame:
+    """``df``, which also counts for ``losses`` its rows with surplus fields and the values that ``schema`` can't take."""
+    kinds = {f.name: f.dataType for f in schema.fields} if schema else {}
+    unread = [F.count_if(F.col(c).isNotNull() & _declared(c, kinds[c]).isNull()) for c in df.columns if c in kinds]
+    surplus = F.count_if(F.col(SURPLUS).isNotNull()) if SURPLUS in df.columns else F.lit(0).cast("long")
+    return df.observe(losses, F.count(F.lit(1)).alias("rows"), surplus.alias("rejected_rows"),
+                      sum(unread, F.lit(0)).alias("unreadable_values"))
+
+
 def cast_to_schema(df: DataFrame, schema: T.StructType | None) -> DataFrame:
     """Cast text columns to a declared schema with ``try_cast``; keep extra columns.
 
@@ -67,42 +105,39 @@ def cast_to_schema(df: DataFrame, schema: T.StructType | None) -> DataFrame:
     if schema is None:
         return df
     declared = {f.name: f.dataType for f in schema.fields}
-    out = []
-    for c in df.columns:
-        t = declared.get(c)
-        if t is None or isinstance(t, T.StringType):
-            out.append(F.col(c))
-        elif isinstance(t, (T.LongType, T.IntegerType)):
-            as_int = F.col(c).try_cast(t)
-            via_double = F.when(F.col(c).try_cast("double") == F.floor(F.col(c).try_cast("double")),
-                                F.col(c).try_cast("double").try_cast(t))
-            out.append(F.coalesce(as_int, via_double).alias(c))
-        else:
-            out.append(F.col(c).try_cast(t).alias(c))
-    return df.select(*out)
+    return df.select(*[_declared(c, declared.get(c)).alias(c) for c in df.columns])
 
 
 def read_landing_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                     files: dict[str, tuple[str, bool]] | None = None) -> DataFrame:
+                     files: dict[str, tuple[str, bool]] | None = None,
+                     losses: Observation | None = None) -> DataFrame:
     """Read one CSV table (a file or a folder of part files) from a landing area.
 
     Each file is decoded with its detected encoding and parsed in multi-line
     mode only if it has fields spanning lines; the missing-value tokens
     become null; columns are cast to ``schema`` when given.  ``files`` is the
     result of :func:`inspect_files` for the table's files.
+
+    Columns go by name, so part files may order them differently.  Rows with
+    more fields than the header are rejected, since their values may have
+    shifted; ``losses`` counts them, and the values that ``schema`` can't take.
     """
     info = files if files is not None else inspect_files(spark, [path])
-    groups: dict[tuple[str, bool], list[str]] = {}
-    for p, key in info.items():
-        groups.setdefault(key, []).append(p)
-    if not groups:
+    if not info:
         raise FileNotFoundError(path)
-    parts = [read_csv_text(spark, paths, enc, multi_line=spans)
-             for (enc, spans), paths in sorted(groups.items())]
+    headers = _headers(spark, list(info)) if len(info) > 1 else {}
+    groups: dict[tuple[str, bool, str], list[str]] = {}
+    for p, (enc, spans) in info.items():
+        groups.setdefault((enc, spans, headers.get(p, "")), []).append(p)
+    parts = [read_csv_text(spark, paths, enc, multi_line=spans, surplus=True)
+             for (enc, spans, _), paths in sorted(groups.items())]
     df = parts[0]
     for extra in parts[1:]:
         df = df.unionByName(extra, allowMissingColumns=True)
-    return cast_to_schema(null_tokens_to_null(df), schema)
+    df = null_tokens_to_null(df)
+    if losses is not None:
+        df = count_losses(df, schema, losses)
+    return cast_to_schema(df.where(F.col(SURPLUS).isNull()).drop(SURPLUS), schema)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -17,6 +17,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 
 import pyarrow as pa
@@ -83,10 +84,12 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
-def _serial_to_text(v: str) -> str:
+def _serial_to_text(v: str, day_first: bool = False) -> str:
     x = float(v)
     ts = _EXCEL_EPOCH + _dt.timedelta(days=x)
     ts = ts.replace(microsecond=0) if ts.microsecond < 500000 else (ts + _dt.timedelta(seconds=1)).replace(microsecond=0)
+    if day_first:
+        return f"{ts.day:02}/{ts.month:02}/{ts.year:04}"
     return ts.strftime("%Y-%m-%d") if x == int(x) else ts.strftime("%Y-%m-%d %H:%M:%S")
 
 
@@ -98,8 +101,12 @@ def _number_text(v: str) -> str:
     return str(int(f)) if f.is_integer() and abs(f) < 2 ** 63 else v
 
 
-def iter_sheet_rows(data: bytes):
-    """Yield each row of the first sheet as a list of text cells (None = blank)."""
+def iter_sheet_rows(data: bytes, day_first: tuple[str, ...] = ()):
+    """Yield each row of the first sheet as a list of text cells (None = blank).
+
+    Date cells become ISO text, or ``dd/MM/yyyy`` in columns headed by a name in ``day_first``.
+    """
+    day_first_at = None
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         strings = _shared_strings(z)
         dates = _date_styles(z)
@@ -124,22 +131,28 @@ def iter_sheet_rows(data: bytes):
                 elif t in ("str", "e"):
                     val = v.text
                 elif int(c.get("s", "0")) in dates:
-                    val = _serial_to_text(v.text)
+                    val = _serial_to_text(v.text, pos in (day_first_at or ()))
                 else:
                     val = _number_text(v.text)
                 cells[pos] = val
+            if day_first_at is None:
+                day_first_at = {i for i, name in cells.items() if name in day_first}
             yield [cells.get(i) for i in range(max(cells) + 1)] if cells else []
             row.clear()
 
 
-def _decoder(columns: list[str]):
+#: What a damaged workbook raises, be it on opening or part way.
+DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, KeyError, IndexError, ET.ParseError, ValueError, AttributeError)
+
+
+def _decoder(columns: list[str], day_first: tuple[str, ...]):
     names = ["_arquivo", *columns]
 
     def decode(batches):
         for batch in batches:
             for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
                 try:
-                    rows = iter_sheet_rows(content)
+                    rows = iter_sheet_rows(content, day_first)
                     header = next(rows, [])
                     where = {h: i for i, h in enumerate(header) if h is not None}
                     buf: list[list] = []
@@ -152,8 +165,8 @@ def _decoder(columns: list[str]):
                             buf = []
                     if buf:
                         yield pa.RecordBatch.from_arrays([pa.array(list(x), pa.string()) for x in zip(*buf)], names)
-                except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, AttributeError):
-                    continue
+                except DAMAGED as e:
+                    raise ValueError(f"{path} is damaged: {e}") from e
     return decode
 
 
@@ -161,9 +174,12 @@ def _header_decoder(batches):
     for batch in batches:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
             try:
-                header = next(iter_sheet_rows(content), [])
+                rows = iter_sheet_rows(content)
+                header = next(rows, [])
+                for _ in rows:
+                    pass
                 ok = True
-            except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, AttributeError):
+            except DAMAGED:
                 header, ok = [], False
             yield pa.RecordBatch.from_arrays(
                 [pa.array([path]), pa.array([ok]), pa.array([[h for h in header if h is not None]])],
@@ -171,17 +187,20 @@ def _header_decoder(batches):
 
 
 def workbook_status(spark: SparkSession, path: str) -> DataFrame:
-    """Per workbook file: whether it decodes and its header row."""
+    """Per workbook file: whether all of its first sheet decodes, and its header row."""
     files = spark.read.format("binaryFile").load(path)
     return files.select("path", "content").mapInArrow(
         _header_decoder, "path string, ok boolean, header array<string>")
 
 
-def read_workbooks(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_workbooks(spark: SparkSession, path: str, columns: list[str] | None = None,
+                   day_first: tuple[str, ...] = ()) -> DataFrame:
     """The first sheet of every workbook at ``path`` as text columns.
 
     ``columns`` selects and orders columns by header name; when omitted the
-    header of the first decodable workbook is used (one small job).
+    header of the first decodable workbook is used (one small job).  Date cells
+    of the columns ``day_first`` become ``dd/MM/yyyy``, others ISO text.  A
+    damaged workbook fails the read.
     """
     if columns is None:
         heads = workbook_status(spark, path).where("ok").orderBy("path").limit(1).collect()
@@ -190,5 +209,5 @@ def read_workbooks(spark: SparkSession, path: str, columns: list[str] | None = N
         columns = list(heads[0]["header"])
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ["_arquivo", *columns]])
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_decoder(columns), schema).drop("_arquivo")
+    return files.mapInArrow(_decoder(columns, day_first), schema).drop("_arquivo")
 

@@ -1,12 +1,16 @@
 """Landing-file readers, workbook decoding and atomic publishing."""
 
 import os
+import zipfile
+from datetime import date
 
 from pyspark.sql import functions as F
 
+from caixa.plans.curation import customer_profile
 from caixa.sources.csvfiles import detect_encodings, read_landing_csv
 from caixa.sources.landing import extract_sources
 from caixa.sources.publish import publish
+from caixa.sources.staging import load_stage
 from caixa.sources.tables import SCHEMAS
 from caixa.sources.workbook import read_workbooks, workbook_status
 from tests.xlsx_writer import write_styled_dates_workbook, write_workbook
@@ -52,6 +56,46 @@ def test_missing_and_corrupt_sources_are_reported_and_skipped(spark, scratch):
     assert status["agencias"] == "loaded:ISO-8859-1"
 
 
+def test_landing_losses_are_reported(spark, scratch):
+    landing = os.path.join(scratch, "landing area")
+    os.makedirs(os.path.join(landing, "agencias.csv"))
+    # Made-up rows: one with a field too many, a code that is no number, and a part with another column order.
+    _write(os.path.join(landing, "agencias.csv", "a.csv"),
+           HEADER + "1,Um,Rua A,Recife,PE,05/07/2013,Digital\n2,Dois,Rua B,10,Natal,RN,05/07/2013,Digital\n"
+                    "x3,Tres,Rua C,Natal,RN,05/07/2013,Digital\n", "utf-8")
+    _write(os.path.join(landing, "agencias.csv", "b.csv"),
+           "nome,cod_agencia,endereco,cidade,uf,data_abertura,tipo_agencia\nQuatro,4,Rua D,Natal,RN,,Digital\n", "utf-8")
+    staged = os.path.join(scratch, "staged")
+    _, status = extract_sources(spark, landing, staged, ["agencias.csv"], [])
+    assert status == {"agencias": "loaded:UTF-8;rejected_rows=1;unreadable_values=1"}
+    rows = load_stage(spark, staged, ["agencias"])["agencias"].collect()
+    assert {(r["cod_agencia"], r["nome"]) for r in rows} == {(1, "Um"), (None, "Tres"), (4, "Quatro")}
+
+
+def test_workbook_damaged_part_way_is_unreadable(spark, scratch):
+    path = os.path.join(scratch, "clientes.xlsx")
+    write_workbook(path, [("clientes", ["cod_cliente"], [(i,) for i in range(12000)])])
+    with zipfile.ZipFile(path) as z:
+        parts = {n: z.read(n) for n in z.namelist()}
+    with zipfile.ZipFile(path, "w") as z:  # deliberately cut off, made up for the test
+        for name, data in parts.items():
+            z.writestr(name, data[:len(data) * 3 // 4] if "worksheets/" in name else data)
+    _, status = extract_sources(spark, scratch, os.path.join(scratch, "staged"), [], ["clientes.xlsx"])
+    assert status == {"clientes": "unreadable"}
+
+
+def test_birth_dates_in_date_cells(spark, scratch):
+    write_styled_dates_workbook(os.path.join(scratch, "clientes.xlsx"), ["cod_cliente", "data_nascimento"],
+                                [[1, 29221.0], [2, "1980-01-01"], [3, "1/1/1980"]])
+    staged = os.path.join(scratch, "staged")
+    extract_sources(spark, scratch, staged, [], ["clientes.xlsx"])
+    customers = load_stage(spark, staged, ["clientes"])["clientes"]
+    got = {r["cod_cliente"]: r["data_nascimento"] for r in customers.collect()}
+    assert got == {1: "01/01/1980", 2: "1980-01-01", 3: "1/1/1980"}
+    profile = {r["cod_cliente"]: r["data_nascimento"] for r in customer_profile(customers).collect()}
+    assert profile == {1: date(1980, 1, 1), 2: None, 3: date(1980, 1, 1)}
+
+
 def test_workbook_first_sheet_blanks_and_types(spark, scratch):
     path = os.path.join(scratch, "clientes.xlsx")
     header = ["cod_cliente", "primeiro_nome", "ultimo_nome", "tipo_cliente", "cpf", "email", "endereco",
