@@ -325,15 +325,43 @@ def _strays(large: DataFrame, links: DataFrame, block: int) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame, percent: int = 80, k: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without near copies: of each component the document with the smallest id stays.
+    """``docs`` without near copies: of each group exactly one row stays, that with the smallest id.
 
-    Rows without an id stay, and so do all rows of an id that stays.
+    Texts alone decide which rows are copies, so rows without an id and
+    repeated rows count as well, and different texts under one id both stay.
+    Texts without words have no copies but rows that repeat their id too.
     """
-    found = near_documents(docs, percent, k, doc_id, text)
-    gone = found.where("doc_id != component_id").select(F.col("doc_id").alias(doc_id)).distinct().checkpoint()
-    if gone.count() <= MOST_BROADCAST:
-        gone = F.broadcast(gone)
-    return docs.join(gone, doc_id, "left_anti")
+    checkpoint_dir(docs.sparkSession)
+    known, body = docs[doc_id], docs[text]
+    # 64 bits that owe nothing to the row's number, to tell if two rows got the same one.
+    proof = F.hash(known, body).cast("long") * F.lit(1 << 32) + F.crc32(body.cast("binary"))
+    seed = 0
+    while True:
+        number = F.xxhash64(F.lit(seed), F.coalesce(known.cast("string"), F.lit("")), body)
+        rows = (docs.select(number.alias("row"), known.alias("known"), F.coalesce(proof, F.lit(0)).alias("proof"))
+                .groupBy("row").agg(F.min("known").alias("known"), F.count(F.lit(1)).alias("n"),
+                                    F.min("proof").alias("low"), F.max("proof").alias("high")).checkpoint())
+        if not rows.where("low != high").limit(1).count():
+            break
+        seed += 1
+
+    found = near_documents(docs.select(number.alias("row"), body.alias("text")), percent, k, "row", "text")
+    grouped = found.select(F.col("doc_id").alias("row"), "component_id").distinct().join(rows, "row").checkpoint()
+    first = (grouped.groupBy("component_id").agg(F.min(F.struct(F.col("known").isNull(), "known", "row")).alias("first"))
+             .select(F.col("first.row").alias("row")))
+
+    def listed(numbers: DataFrame) -> DataFrame:
+        numbers = numbers.select("row").checkpoint()
+        return F.broadcast(numbers) if numbers.count() <= MOST_BROADCAST else numbers
+
+    gone = listed(grouped.join(first, "row", "left_anti"))
+    single = docs.join(gone, number == gone["row"], "left_anti")
+    again = rows.where("n > 1")
+    if not again.limit(1).count():
+        return single
+    again = listed(again)
+    return (single.join(again, number == again["row"], "left_anti")
+            .unionByName(single.join(again, number == again["row"], "left_semi").dropDuplicates([doc_id, text])))
 
 
 def near_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:

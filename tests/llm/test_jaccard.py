@@ -5,7 +5,8 @@ import random
 
 import pytest
 
-from caixa.llm.jaccard import near_documents
+from caixa.llm.jaccard import near_documents, one_of_each
+from caixa.llm.substrings import without_passages
 
 
 def shingles(text):
@@ -70,3 +71,18 @@ def test_given_documents(spark):
 
 def test_no_rows(spark):
     assert near_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_row_of_each_group_keeps_its_text(spark):
+    """Repeated rows and copies without an id leave one whole text, also once shared passages are cut."""
+    # Made-up texts of 60 words that share none.
+    a, b, c, d, e = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcde")
+    rows = [(1, a, "x"), (1, a, "x"), (None, b, "x"), (None, b, "y"), (None, b + " more", "x"),
+            (7, c, "x"), (None, c, "x"), (5, c + " more", "x"), (5, c + " more", "y"), (9, d, "x"), (9, e, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string")
+    single = one_of_each(docs).checkpoint()
+    got = [(r["doc_id"], r["text"]) for r in single.collect()]
+    assert len(got) == 5 and {(1, a), (5, c + " more"), (9, d), (9, e)} < set(got)
+    assert {t for i, t in got if i is None} < {b, b + " more"}
+    assert single.columns == docs.columns
+    assert sorted(r["text"] for r in without_passages(single).collect()) == sorted(t for _, t in got)
