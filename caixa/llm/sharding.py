@@ -6,10 +6,11 @@ where the dot product of the group's needs with the shard's remaining room is
 highest.  Equal texts belong to one group.
 
 The number of groups to place is bounded: texts fall into ``CELLS`` groups by
-their hash, and groups that weigh far more than others -- thousands of copies
-of one text -- are dealt into smaller ones by document.  So the placement is a
-small table whatever the size of the corpus, and rows move only to be numbered
-inside their group.
+their hash, but those that outweigh a mean group, with all their copies, are
+groups of their own.  Only a text whose copies would take more than
+``MOST_ROOM`` of a shard is spread over several.  So the placement is a small
+table whatever the size of the corpus, and rows move only to be numbered inside
+their group, large groups in parts.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from caixa.session import checkpoint_dir, path_join
 
 #: Groups that texts fall into by their hash.
 CELLS = 8192
-#: A group that outweighs the mean this many times is split.
-HEAVY = 4
+#: Copies of one text stay together up to this part of a shard's room.
+MOST_ROOM = 0.1
 
 
 def place(needs: np.ndarray, shards: int) -> np.ndarray:
@@ -51,25 +52,30 @@ def shard_documents(docs: DataFrame, shards: int = 8, doc_id: str = "doc_id", te
     rows = (docs.select(F.col(doc_id).alias("doc_id"), (F.octet_length(body) + 1).cast("long").alias("size"),
                         F.crc32(body.cast("binary")).alias("text_crc32"),
                         F.regexp_count(body, F.lit(r"[^ \t-\r]+")).cast("long").alias("tokens"),
-                        F.pmod(F.xxhash64(body), F.lit(CELLS)).cast("int").alias("cell"),
-                        F.pmod(F.xxhash64(F.col(doc_id), F.lit(1)), F.lit(CELLS)).cast("int").alias("deal"))
+                        F.xxhash64(body).alias("mark"),
+                        F.pmod(F.xxhash64(F.col(doc_id), F.lit(1)), F.lit(3 * CELLS)).cast("int").alias("deal"))
             .checkpoint())
+    kinds = ["size", "tokens", "rows"]
     loads = [F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("rows")]
-    whole = rows.groupBy("cell").agg(*loads).orderBy("cell").toPandas()
-    if whole.empty:
+    total = rows.agg(*loads).first()
+    if not total["rows"]:
         return rows.select("doc_id", "size", "text_crc32", "tokens", F.lit(0).alias("shard"),
                            F.lit(0).cast("long").alias("slot"))
-    weight = (whole[["size", "tokens", "rows"]] / whole[["size", "tokens", "rows"]].sum().clip(lower=1)).max(axis=1)
-    # A heavy group of k times the mean weight is dealt into k parts, so parts stay below 3 * CELLS in all.
-    parts = np.where(weight > HEAVY / CELLS, np.ceil(weight * CELLS), 1).astype(int)
-    split = {int(c): int(p) for c, p in zip(whole["cell"], parts) if p > 1}
-    part = F.lit(0)
-    if split:
-        table = F.create_map(*[F.lit(x) for item in split.items() for x in item])
-        part = F.coalesce(F.col("deal") % table[F.col("cell")], F.lit(0))
-    groups = rows.withColumn("part", part)
+    weight = F.greatest(*[F.col(k) / F.lit(float(max(1, total[k]))) for k in kinds])
+    # At most CELLS texts can each outweigh a mean group in one kind of load.
+    heavy = (rows.groupBy("mark").agg(*loads).select("mark", weight.alias("weight"))
+             .where(F.col("weight") * CELLS > 1).orderBy("mark").toPandas())
+    heavy["own"] = CELLS + np.arange(len(heavy))
+    heavy["parts"] = np.ceil(heavy["weight"] * CELLS)
+    own = docs.sparkSession.createDataFrame(heavy[["mark", "own", "parts"]].astype("int64"),
+                                            "mark long, own int, parts int")
+    groups = (rows.join(F.broadcast(own), "mark", "left")
+              .withColumn("cell", F.coalesce("own", F.pmod("mark", F.lit(CELLS)).cast("int")))
+              .withColumn("part", F.coalesce(F.col("deal") % F.col("parts"), F.lit(0))))
     loaded = groups.groupBy("cell", "part").agg(*loads).orderBy("cell", "part").toPandas()
-    loaded["shard"] = place(loaded[["size", "tokens", "rows"]].to_numpy(float), shards)
+    spread = loaded["cell"].isin(heavy["own"][heavy["weight"] > MOST_ROOM / shards])
+    unit = loaded.groupby(["cell", loaded["part"].where(spread, 0)]).ngroup().to_numpy()
+    loaded["shard"] = place(loaded.groupby(unit)[kinds].sum().to_numpy(float), shards)[unit]
     loaded["first"] = loaded.groupby("shard")["rows"].cumsum() - loaded["rows"]
     placed = docs.sparkSession.createDataFrame(
         loaded[["cell", "part", "shard", "first"]].astype("int64"), "cell int, part int, shard int, first long")

@@ -30,3 +30,17 @@ def test_documents(spark):
         assert sorted(shard["slot"]) == list(range(len(shard)))
     few = spark.createDataFrame(rows[:3], "doc_id long, text string, shard string")
     assert shard_documents(few).count() == 3 and shard_documents(few.limit(0)).count() == 0
+
+
+def test_copies_stay_together(spark):
+    """Texts with a few copies each lie on one shard, in small tables too and beside a text that fills many."""
+    # Made-up texts: 700 with three copies, and one with 900.
+    rows = [(i, f"text {i % 700} " + "word " * (i % 700 % 7)) for i in range(2100)]
+    rows += [(3000 + i, "the same text") for i in range(900)]
+    got = shard_documents(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    shards = got[got["doc_id"] < 3000].groupby(got["doc_id"] % 700)["shard"].nunique()
+    assert len(shards) == 700 and (shards == 1).all()
+    assert got[got["doc_id"] >= 3000]["shard"].nunique() > 1
+    for column in ("size", "tokens"):
+        loads = got.groupby("shard")[column].sum()
+        assert len(loads) == 8 and loads.max() < 1.02 * loads.mean()
