@@ -31,6 +31,8 @@ BLOCK = 4096
 MOST_PIVOTS = 1024
 #: Vectors compared with a block at a time.
 STREAMED = 1024
+#: Pivots are this far apart at least: rounding would decide on the border of closer ones.
+LEAST_GAP = 1e-3
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -123,6 +125,15 @@ def _joined(rows: Iterator[tuple], least: float) -> Iterator[tuple[list, list, l
     yield ids[linked].tolist(), links[linked].tolist(), ids[root[linked]].tolist()
 
 
+def _apart(pivots: np.ndarray) -> np.ndarray:
+    """``pivots`` without those that lie within ``LEAST_GAP`` of one before them."""
+    kept = []
+    for i, p in enumerate(pivots):
+        if not kept or np.linalg.norm(pivots[kept] - p, axis=1).min() >= LEAST_GAP:
+            kept.append(i)
+    return pivots[kept]
+
+
 def near_vectors(vectors: DataFrame, least: float = 0.9, vec_id: str = "vec_id",
                  embedding: str = "embedding", block: int = BLOCK) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for each row of ``vectors``.
@@ -140,6 +151,8 @@ def near_vectors(vectors: DataFrame, least: float = 0.9, vec_id: str = "vec_id",
     cells = min(MOST_PIVOTS, -(-distinct.count() // block))
     pivots = np.array([np.frombuffer(r["unit"], np.float64) for r in
                        distinct.orderBy("key").limit(max(1, cells)).collect()])
+    pivots = _apart(pivots)
+    cells = len(pivots)
     reach = np.sqrt(max(0.0, 2 - 2 * least)) + 1e-9
 
     def distances(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -40,5 +40,15 @@ def test_all_pairs(spark, block):
         assert r["kept"] == (r["vec_id"] == component)
 
 
+def test_rescaled_copies(spark):
+    """Copies of one vector that differ in their last bits all link, though many of them are pivots."""
+    rng = np.random.default_rng(5)
+    one = rng.normal(size=12)
+    x = np.concatenate([one * rng.uniform(0.1, 9, (500, 1)), rng.normal(size=(300, 12))])
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), block=20).collect()
+    assert {r["vec_id"]: (r["n_links"], r["component_id"]) for r in got} == brute(rows, 0.9)
+
+
 def test_no_rows(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
