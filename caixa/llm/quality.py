@@ -7,8 +7,10 @@ the language's most common words -- are compared with those of all documents in
 that language by the Jensen-Shannon distance (0: equal, 1: disjoint).
 
 Both references come from one pass over the corpus, in which every task sends
-one count per language and word.  What is broadcast is bounded: ``COMMON``
-words for each language that holds at least one document in a thousand.
+one count per language and word.  What is broadcast is small: ``COMMON`` words
+for each language of at least ``LEAST_DOCUMENTS`` documents.  Other languages
+say nothing about what is usual in a rarer one, so its documents are judged by
+the counts alone.
 """
 
 from __future__ import annotations
@@ -31,8 +33,9 @@ COMMON_SHARE = 1000
 LEAST_WORDS = 30
 #: Largest accepted mean of the two distances.
 MOST_DISTANCE = 0.28
-#: A language needs this share of all documents to have a reference.
-LEAST_SHARE = 0.001
+#: A language needs this many documents to have a reference, however large the corpus.
+#: From 20 documents, references at times rejected a tenth of the good ones; from 100, none.
+LEAST_DOCUMENTS = 100
 
 SYMBOLS = b"#*$%&|<>"
 CLASSES = ("small letter or digit", "capital", "space", "mark", "symbol", "other", "beyond ascii")
@@ -124,31 +127,26 @@ def language_references(docs: DataFrame, text: str = "text", lang: str = "lang")
     counts = (docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
               .mapInArrow(counted, "lang string, kind tinyint, key long, n long")
               .groupBy("lang", "kind", "key").agg(F.sum("n").alias("n")).checkpoint())
-    totals = {(r["lang"], r["kind"]): r["n"] for r in
-              counts.where("kind != 1").groupBy("lang", "kind").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("kind"), F.desc("n"), "lang").limit(int(2 / LEAST_SHARE)).collect()}
-    documents = counts.where("kind = 2").agg(F.sum("n")).first()[0] or 0
-    found = {}
-    common = [name for (name, kind), n in totals.items()
-              if kind == 2 and n >= LEAST_SHARE * documents and totals.get((name, 0))]
-    if not common:
-        return found
+    count = F.col("n")
+    totals = (counts.groupBy("lang").agg(F.sum(F.when(F.col("kind") == 0, count)).alias("words"),
+                                         F.sum(F.when(F.col("kind") == 2, count)).alias("documents"))
+              .where((F.col("documents") >= LEAST_DOCUMENTS) & (F.col("words") > 0)))
     # At most COMMON_SHARE words can each make up one COMMON_SHARE-th of a language.
-    least = F.create_map(*[F.lit(x) for name in common for x in (name, totals[name, 0] / COMMON_SHARE)])
-    rows = (counts.where(F.col("lang").isin(common))
-            .where((F.col("kind") == 1) | ((F.col("kind") == 0) & (F.col("n") >= least[F.col("lang")]))).collect())
-    for name in common:
+    common = (F.col("kind") == 0) & (count * COMMON_SHARE >= F.col("words"))
+    rows = (counts.join(F.broadcast(totals), "lang").where((F.col("kind") == 1) | common)
+            .groupBy("lang").agg(F.first("words").alias("total"),
+                                 F.collect_list(F.when(F.col("kind") == 1, F.struct("key", "n"))).alias("classes"),
+                                 F.sort_array(F.collect_list(F.when(common, F.struct("n", "key"))), False).alias("words"))
+            .withColumn("words", F.slice("words", 1, COMMON)))
+    found = {}
+    for r in rows.collect():
         classes = np.zeros(len(CLASSES), np.int64)
-        words = []
-        for r in rows:
-            if r["lang"] == name and r["kind"] == 1:
-                classes[r["key"]] = r["n"]
-            elif r["lang"] == name:
-                words.append((r["n"], r["key"]))
-        words = sorted(sorted(words, reverse=True)[:COMMON], key=lambda x: x[1] % (1 << 64)) or [(0, 0)]
+        for x in r["classes"]:
+            classes[x["key"]] = x["n"]
+        words = sorted(((x["n"], x["key"]) for x in r["words"]), key=lambda x: x[1] % (1 << 64)) or [(0, 0)]
         n = np.array([x[0] for x in words], np.int64)
         keys = np.array([x[1] for x in words], np.int64).view(np.uint64)
-        found[name] = (classes, keys, np.append(n, totals[name, 0] - n.sum()))
+        found[r["lang"]] = (classes, keys, np.append(n, r["total"] - n.sum()))
     return found
 
 
@@ -159,18 +157,22 @@ def _judge(part: pa.RecordBatch, references: dict) -> pa.RecordBatch:
     classes, n_words = class_histograms(w), np.diff(w.first)
     repeats = repeated_words(w, w.hashes())
     in_class, in_words = np.full(len(n_words), np.inf), np.full(len(n_words), np.inf)
-    langs = np.array([x if x in references else "" for x in part["lang"].to_pylist()], object)
-    owner = w.owner()
-    for name, (ref_classes, common, ref_words) in references.items():
-        own = (langs == name) | (langs == "")
-        if own.any():
-            place = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
-            place = np.where(common[place] == hashes, place, len(common))
-            size = len(common) + 1
-            bins = np.bincount(owner * size + place, minlength=size * len(n_words)).reshape(-1, size)
-            a, b = distance(classes, ref_classes), distance(bins, ref_words)
-            nearer = own & (a + b < in_class + in_words)
-            in_class[nearer], in_words[nearer] = a[nearer], b[nearer]
+    rows_of = {}
+    for i, name in enumerate(part["lang"].to_pylist()):
+        rows_of.setdefault(name, []).append(i)
+    unknown = rows_of.pop(None, [])
+    for name in references if unknown else [x for x in rows_of if x in references]:
+        ref_classes, common, ref_words = references[name]
+        own = np.array(rows_of.get(name, []) + unknown)
+        words = np.concatenate([hashes[w.first[i]:w.first[i + 1]] for i in own])
+        place = np.minimum(np.searchsorted(common, words), len(common) - 1)
+        place = np.where(common[place] == words, place, len(common))
+        size = len(common) + 1
+        bins = np.bincount(np.repeat(np.arange(len(own)), n_words[own]) * size + place,
+                           minlength=size * len(own)).reshape(-1, size)
+        a, b = distance(classes[own], ref_classes), distance(bins, ref_words)
+        nearer = a + b < in_class[own] + in_words[own]
+        in_class[own[nearer]], in_words[own[nearer]] = a[nearer], b[nearer]
     judged = (n_words >= LEAST_WORDS) & np.isfinite(in_class)
     failed = (n_words < 10) | (100 * repeats > 20 * n_words)
     odd = judged & (in_class + in_words > 2 * MOST_DISTANCE)
@@ -190,9 +192,9 @@ def quality_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     ``base_failed`` marks fewer than 10 words, or more than a fifth of the words
     in repeated five-word windows.  Other documents are kept unless the
     mean distance from their language's reference exceeds ``MOST_DISTANCE``.
-    With a null or rare language the nearest reference counts; below
-    ``LEAST_WORDS`` words the distances are null and only the counts decide.  A
-    null text has no words.  Repeated rows each get their own result; ids are
+    With a null language the nearest reference counts.  In a language of fewer
+    than ``LEAST_DOCUMENTS`` documents, and below ``LEAST_WORDS`` words, the
+    distances are null and only the counts decide.  A null text has no words.  Repeated rows each get their own result; ids are
     passed through, null or not.
     """
     references = language_references(docs, text, lang)

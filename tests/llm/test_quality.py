@@ -1,8 +1,11 @@
 """Quality rules against a plain Python version, and on labelled documents."""
 
 import os
+import random
 from collections import Counter
 
+import pytest
+
 from caixa.llm.quality import document_quality_job, quality_report
 
 SCHEMA = "doc_id long, text string, lang string, kept string"
@@ -36,6 +39,20 @@ def test_counts_match_the_plain_version(spark):
         assert not (r["base_failed"] and r["kept"])
 
 
+@pytest.mark.parametrize("rare", [1, 2100])
+def test_rare_languages_stay(spark, rare):
+    """Clean texts in languages of one document stay, and hide no noise in a common language."""
+    # Made-up texts: words of a common language, words in Cyrillic letters, and symbol noise.
+    rng = random.Random(3)
+    common = [f"{a}{b}" for a in ("the", "of", "and", "house", "river") for b in ("", "s", "ing", "ed", "er", "ly", "al")]
+    rows = [(i, " ".join(rng.choices(common, k=60)) + ".", "en", "good") for i in range(1500)]
+    rows += [(2000 + i, " ".join("".join(rng.choices("абвгдежзиклмнопрст", k=6)) for _ in range(60)), f"l{i}", "good")
+             for i in range(rare)]
+    rows.append((9999, " ".join(f"|{rng.randrange(10 ** 6)}#%" for _ in range(60)), "en", "noise"))
+    got = quality_report(spark.createDataFrame(rows, SCHEMA)).where("not kept").collect()
+    assert [r["doc_id"] for r in got] == [9999]
+
+
 def test_no_rows(spark):
     assert quality_report(spark.createDataFrame([], SCHEMA)).count() == 0
 
