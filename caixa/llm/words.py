@@ -92,10 +92,11 @@ def flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array) -> Words:
+def split_words(texts: pa.Array, between: np.ndarray = IS_SPACE) -> Words:
+    """``between`` tells for each byte value whether it separates words."""
     data, offsets = flat(texts)
     inside = np.zeros(len(data) + 1, bool)
-    np.logical_not(IS_SPACE[data], out=inside[:-1])
+    np.logical_not(between[data], out=inside[:-1])
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.zeros(len(data) + 1, bool)
