@@ -1,5 +1,6 @@
 """Shards are balanced, complete and numbered without gaps."""
 
+import os
 import zlib
 
 import numpy as np
@@ -44,3 +45,18 @@ def test_copies_stay_together(spark):
     for column in ("size", "tokens"):
         loads = got.groupby("shard")[column].sum()
         assert len(loads) == 8 and loads.max() < 1.02 * loads.mean()
+
+
+def test_two_large_copies_share_a_shard(spark):
+    """Two copies that take a quarter of a shard stay together, since other texts make up for them."""
+    rows = [(i, f"word {i}") for i in range(4000)] + [(i, "long " * 120) for i in (5000, 5001)]  # made up for the test
+    got = shard_documents(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    assert got[got["doc_id"] >= 5000]["shard"].nunique() == 1
+    assert got.groupby("shard")["size"].sum().max() < 1.05 * got["size"].sum() / 8
+
+
+def test_given_copies_stay_together(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    got = shard_documents(spark.read.parquet(os.path.join(folder, "documents.parquet"))).toPandas()
+    assert (got.groupby(["size", "text_crc32"])["shard"].nunique() == 1).all()
+    assert got.groupby("shard")["size"].sum().max() < 1.05 * got["size"].sum() / 8
