@@ -39,7 +39,7 @@ def inspect_files(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str,
     return {unquote(r["path"]): ("UTF-8" if r["utf8"] else LATIN1, bool(r["spans"])) for r in per_file.collect()}
 
 
-def _headers(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+def file_headers(spark: SparkSession, paths: list[str]) -> dict[str, str]:
     """The first line of each file."""
     lines = (spark.read.text(paths)
              .select("value", F.col("_metadata.file_path").alias("path"),
@@ -79,7 +79,8 @@ def null_tokens_to_null(df: DataFrame, tokens=CSV_NULL_TOKENS) -> DataFrame:
         for c in df.columns])
 
 
-def _declared(c: str, t: T.DataType | None) -> Column:
+def declared_value(c: str, t: T.DataType | None) -> Column:
+    """A text column as type ``t``, null where a value doesn't fit; integers may be written ``12.0``."""
     if t is None or isinstance(t, T.StringType):
         return F.col(c)
     if isinstance(t, (T.LongType, T.IntegerType)):
@@ -91,7 +92,7 @@ def _declared(c: str, t: T.DataType | None) -> Column:
 def count_losses(df: DataFrame, schema: T.StructType | None, losses: Observation) -> DataFrame:
     """``df``, which also counts for ``losses`` its rows with surplus fields and the values that ``schema`` can't take."""
     kinds = {f.name: f.dataType for f in schema.fields} if schema else {}
-    unread = [F.count_if(F.col(c).isNotNull() & _declared(c, kinds[c]).isNull()) for c in df.columns if c in kinds]
+    unread = [F.count_if(F.col(c).isNotNull() & declared_value(c, kinds[c]).isNull()) for c in df.columns if c in kinds]
     surplus = F.count_if(F.col(SURPLUS).isNotNull()) if SURPLUS in df.columns else F.lit(0).cast("long")
     return df.observe(losses, F.count(F.lit(1)).alias("rows"), surplus.alias("rejected_rows"),
                       sum(unread, F.lit(0)).alias("unreadable_values"))
@@ -105,7 +106,7 @@ def cast_to_schema(df: DataFrame, schema: T.StructType | None) -> DataFrame:
     if schema is None:
         return df
     declared = {f.name: f.dataType for f in schema.fields}
-    return df.select(*[_declared(c, declared.get(c)).alias(c) for c in df.columns])
+    return df.select(*[declared_value(c, declared.get(c)).alias(c) for c in df.columns])
 
 
 def read_landing_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -125,7 +126,7 @@ def read_landing_csv(spark: SparkSession, path: str, schema: T.StructType | None
     info = files if files is not None else inspect_files(spark, [path])
     if not info:
         raise FileNotFoundError(path)
-    headers = _headers(spark, list(info)) if len(info) > 1 else {}
+    headers = file_headers(spark, list(info)) if len(info) > 1 else {}
     groups: dict[tuple[str, bool, str], list[str]] = {}
     for p, (enc, spans) in info.items():
         groups.setdefault((enc, spans, headers.get(p, "")), []).append(p)
