@@ -17,7 +17,7 @@ from caixa.plans import curation
 from caixa.session import fresh_work_dir, path_join
 from caixa.sources.csvfiles import read_export, write_csv
 from caixa.sources.publish import publish, publish_all
-from caixa.sources.tables import SCHEMAS, read_tables
+from caixa.sources.tables import BANK_TABLES, read_tables
 
 CURATED_SUFFIX = "_tratado"
 SHAPE_SCHEMA = "table_name string, num_rows bigint, num_columns bigint"
@@ -110,10 +110,10 @@ def run_batch(spark: SparkSession, landing_dir: str, out_dir: str, csv_files: li
 
     staged_dir = path_join(out_dir, "staged")
     _, status = extract_sources(spark, landing_dir, staged_dir, csv_files, workbooks)
-    missing = [n for n in SCHEMAS if not status.get(n, "").startswith("loaded")]
+    missing = [n for n in BANK_TABLES if not status.get(n, "").startswith("loaded")]
     if missing:
         raise FileNotFoundError(f"raw tables not loaded: {', '.join(missing)} ({status})")
-    tables = load_stage(spark, staged_dir, list(SCHEMAS))
+    tables = load_stage(spark, staged_dir, list(BANK_TABLES))
     full_etl(spark, tables, path_join(out_dir, "curated"), as_of)
     curated = {n: spark.read.parquet(path_join(out_dir, "curated", n + CURATED_SUFFIX)) for n in tables}
     return load_curated_csv(spark, curated, path_join(out_dir, "exports"))

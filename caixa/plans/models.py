@@ -20,7 +20,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caixa.functions import amount_to_balance
@@ -72,6 +72,48 @@ def proposal_approval_model(propostas: DataFrame, seed: int = 42) -> DataFrame:
     return scored.select("cod_proposta", vector_to_array("probability")[1].alias("prob_aprovacao"))
 
 
+def grouped_auc(scored: DataFrame, group: str, score: str, label: str, slices: int = 1000) -> DataFrame:
+    """``(group, auc)``: the area under each group's ROC curve, ties counting half; null unless both labels occur.
+
+    Rows are first counted by score.  An approved row beats the rejected ones with
+    a lower score: those of lower slices of the score's range, and those before it
+    in its own slice, so that a large group is never ordered in one task.
+    """
+    ones, all_rows = F.sum(label), F.count(label)
+    counts = (scored.groupBy(group, score).agg(ones.alias("p"), (all_rows - ones).alias("n"))
+              .withColumn("slice", F.floor(F.col(score) * slices)))
+    before = Window.partitionBy(group, "slice").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    lower = Window.partitionBy(group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)  # one row a slice
+    offsets = (counts.groupBy(group, "slice").agg(F.sum("n").alias("in_slice"))
+               .select(group, "slice", F.coalesce(F.sum("in_slice").over(lower), F.lit(0.0)).alias("offset")))
+    beaten = F.col("p") * (F.col("offset") + F.coalesce(F.col("inside"), F.lit(0.0)) + F.col("n") / 2)
+    return (counts.withColumn("inside", F.sum("n").over(before)).join(offsets, [group, "slice"])
+            .groupBy(group).agg(F.try_divide(F.sum(beaten), F.sum("p") * F.sum("n")).alias("auc")))
+
+
+def proposal_approval_model_by_branch(agencias: DataFrame, vinculos: DataFrame, propostas: DataFrame) -> DataFrame:
+    """``(cod_agencia, num_avaliadas, taxa_aprovacao, taxa_prevista, auc)`` for every branch.
+
+    One model, that of :func:`proposal_approval_model`, is judged per branch on the
+    labelled proposals it was not trained on.  A proposal belongs to the branch of
+    the employee who handled it.  Branches whose rates or ``auc`` stand out decide
+    otherwise than the common policy.
+    """
+    held = (propostas.where(in_holdout()).select("cod_proposta", "cod_colaborador", decision_label().alias("label"))
+            .where("label is not null").distinct())
+    links = vinculos.select("cod_colaborador", "cod_agencia").distinct()
+    checkpoint_dir(propostas.sparkSession)
+    scored = (held.join(links, "cod_colaborador").join(proposal_approval_model(propostas), "cod_proposta")
+              .select("cod_agencia", "label", "prob_aprovacao").checkpoint())
+    rates = scored.groupBy("cod_agencia").agg(
+        F.count(F.lit(1)).alias("num_avaliadas"), (100 * F.avg("label")).alias("taxa_aprovacao"),
+        (100 * F.avg("prob_aprovacao")).alias("taxa_prevista"))
+    return (agencias.select("cod_agencia").join(rates, "cod_agencia", "left")
+            .join(grouped_auc(scored, "cod_agencia", "prob_aprovacao", "label"), "cod_agencia", "left")
+            .select("cod_agencia", F.coalesce("num_avaliadas", F.lit(0)).cast("long").alias("num_avaliadas"),
+                    "taxa_aprovacao", "taxa_prevista", "auc"))
+
+
 def transaction_anomaly_scores(transacoes: DataFrame, contas: DataFrame,
                                threshold: float = 3.0) -> DataFrame:
     """Per transaction: its account's mean and standard deviation of raw
@@ -145,6 +187,11 @@ def account_behaviour_clusters(transacoes: DataFrame, contas: DataFrame, k: int
 
 # Job wrappers ---------------------------------------------------------------
 
+def proposal_approval_model_by_branch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir, ("agencias", "colaborador_agencia", "propostas_credito"))
+    return proposal_approval_model_by_branch(*t.values())
+
+
 def proposal_approval_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return proposal_approval_model(read_table(spark, data_dir, "propostas_credito"))
 

@@ -28,9 +28,10 @@ def approx_distinct(col: str, lg_k: int = HLL_LG_K):
 
 
 def approx_active_accounts_by_month(transacoes: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Estimated distinct accounts with transactions per UTC month (no ``NaT``)."""
-    p = parsed_transactions(transacoes).where((F.col("mes_ano") != "NaT") & F.col("num_conta").isNotNull())
-    return p.groupBy("mes_ano").agg(approx_distinct("num_conta", lg_k).alias("num_contas_ativas"))
+    """Estimated distinct accounts with transactions per UTC month (no ``NaT``); 0 if no row names its account."""
+    p = parsed_transactions(transacoes).where(F.col("mes_ano") != "NaT")
+    estimate = F.coalesce(approx_distinct("num_conta", lg_k), F.lit(0).cast("long"))
+    return p.groupBy("mes_ano").agg(estimate.alias("num_contas_ativas"))
 
 
 def approx_amount_quantiles_by_branch(transacoes: DataFrame, contas: DataFrame,

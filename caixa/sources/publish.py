@@ -84,3 +84,22 @@ def publish_all(spark: SparkSession, frames: dict[str, DataFrame], out_dir: str,
         futures = {name: pool.submit(publish, spark, df, f"{base}/{name}", write)
                    for name, df in frames.items()}
         return {name: f.result() for name, f in futures.items()}
+
+
+def leftover_copies(spark: SparkSession, path: str) -> list[str]:
+    """Folders beside a table that stopped runs have left: half-written copies and earlier ones."""
+    found = []
+    for folder in ("_staging", "_retired"):
+        fs, own, jvm = _fs(spark, _sibling(path, folder, ""))
+        if fs.exists(own.getParent()):
+            found += [s.getPath().toString() for s in fs.listStatus(own.getParent())
+                      if s.getPath().getName().startswith(own.getName())]
+    return sorted(found)
+
+
+def restore(spark: SparkSession, path: str) -> None:
+    """Put the earlier copy back if a run was stopped after moving it aside and before publishing the new one."""
+    fs, final, jvm = _fs(spark, path)
+    aside = [c for c in leftover_copies(spark, path) if "/_retired/" in c]
+    if not fs.exists(final) and len(aside) == 1 and not fs.rename(jvm.org.apache.hadoop.fs.Path(aside[0]), final):
+        raise OSError(f"could not restore {path} from {aside[0]}")

@@ -1,4 +1,4 @@
-"""Declared schemas of the seven raw bank tables and a reader for them.
+"""Declared schemas of the raw bank tables and a reader for them.
 
 Reading with a declared schema keeps ids as 64-bit integers, money as
 doubles and dates as text, whatever the files would infer to.  Columns a job
@@ -30,6 +30,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "contas": _schema(
         ("num_conta", _L), ("cod_agencia", _L), ("cod_cliente", _L), ("tipo_conta", _S),
         ("saldo_disponivel", _D), ("data_abertura", _S)),
+    "contas_encerradas": _schema(("num_conta", _L), ("data_encerramento", _S)),
     "transacoes": _schema(
         ("cod_transacao", _L), ("num_conta", _L), ("data_transacao", _S),
         ("valor_transacao", _D)),

@@ -11,7 +11,7 @@ its input; the same query can run continuously with another trigger.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caixa.functions import amount_to_balance, clip_amount, month_label, parse_instant, sum_or_zero, utc_date
@@ -23,6 +23,7 @@ from caixa.sources.publish import is_folder, publish
 from caixa.streaming.sinks import changelog_writer, current_state
 
 DEFAULT_LATENESS = "2 days"
+DEFAULT_AHEAD = "1 day"
 
 
 def read_stream(spark: SparkSession, table: str, source: str, glob: str | None = None,
@@ -104,11 +105,25 @@ def dedup_stream(transactions: DataFrame) -> DataFrame:
     return transactions.dropDuplicates(["cod_transacao"])
 
 
-def daily_volume_stream(transactions: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def _dated_ahead(instant: Column, ahead: str) -> Column:
+    """Whether an instant lies further ahead of its arrival than clocks can differ."""
+    return instant > F.current_timestamp() + F.expr(f"interval {ahead}")
+
+
+def misdated_stream(transactions: DataFrame, ahead: str = DEFAULT_AHEAD) -> DataFrame:
+    """Transactions dated more than ``ahead`` after their arrival, as delivered."""
+    return transactions.where(_dated_ahead(parse_instant("data_transacao"), ahead))
+
+
+def daily_volume_stream(transactions: DataFrame, lateness: str = DEFAULT_LATENESS, ahead: str = DEFAULT_AHEAD) -> DataFrame:
     """Per UTC day: rows and net raw volume, final once the watermark passes
-    the day's end plus ``lateness``; rows arriving later are dropped."""
+    the day's end plus ``lateness``; rows arriving later are dropped.
+
+    Rows of :func:`misdated_stream` are left out before the watermark, which one
+    wrong date would otherwise move past all others."""
+    ts = F.col("ts")
     t = (transactions.select(parse_instant("data_transacao").alias("ts"), "valor_transacao")
-         .where(F.col("ts").isNotNull()).withWatermark("ts", lateness))
+         .where(ts.isNotNull() & ~_dated_ahead(ts, ahead)).withWatermark("ts", lateness))
     return (t.groupBy(F.window("ts", "1 day")).agg(
         F.count(F.lit(1)).alias("num_transacoes"), sum_or_zero("valor_transacao").alias("volume_transacoes"))
         .select(utc_date(F.col("window.start")).alias("dia"), "num_transacoes", "volume_transacoes"))
@@ -156,8 +171,10 @@ def run_dedup(spark: SparkSession, source: str, out_dir: str, glob: str | None =
 
 def run_daily_volume(spark: SparkSession, source: str, out_dir: str, lateness: str = DEFAULT_LATENESS,
                      glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Finished days below ``<out_dir>/data``; misdated transactions below ``<out_dir>/misdated/data``."""
     s = read_stream(spark, "transacoes", source, glob, max_files_per_trigger)
     _run_append(daily_volume_stream(s, lateness), out_dir)
+    _run_append(misdated_stream(s), path_join(out_dir, "misdated"))
     return spark.read.parquet(path_join(out_dir, "data"))
 
 

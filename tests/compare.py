@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 BANK = ("agencias", "clientes", "colaborador_agencia", "colaboradores", "contas",
-        "propostas_credito", "transacoes")
+        "contas_encerradas", "propostas_credito", "transacoes")
 
 
 def duck(sql: str, data_dir: str) -> pd.DataFrame:

@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql.types import DateType
 
-from caixa.plans import branches, curation, etl, people, proposals, quality, transactions
+from caixa.plans import balances, branches, credit, curation, etl, people, proposals, quality, transactions
 from caixa.streaming import jobs as streams
 from caixa.plans.reference_sql import all_reference_sql
 from tests.compare import duck, rows_of, same_rows
@@ -58,6 +58,10 @@ JOBS = {
     "deduplicate_customers": quality.deduplicate_customers_job,
     "full_etl": etl.full_etl_job,
     "load_curated_csv": etl.load_curated_csv_job,
+    "transaction_velocity": balances.transaction_velocity_job,
+    "account_month_end_balances": balances.account_month_end_balances_job,
+    "customer_dormancy_by_state": balances.customer_dormancy_by_state_job,
+    "credit_instalment_forecast": credit.credit_instalment_forecast_job,
     "stream_monthly_totals": streams.stream_monthly_totals_job,
     "stream_account_activity": streams.stream_account_activity_job,
     "stream_branch_volume": streams.stream_branch_volume_job,

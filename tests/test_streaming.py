@@ -150,6 +150,8 @@ def test_daily_volume_finalises_days_and_drops_late_rows(spark, scratch):
             rows.append((ident, 1, ts.strftime("%Y-%m-%d %H:%M:%S"), float(ident)))
             expected[(start + dt.timedelta(days=day)).date()] = expected.get(
                 (start + dt.timedelta(days=day)).date(), 0.0) + float(ident)
+        if day == 0:
+            rows.append((998, 1, "9999-01-01 00:00:00", 5.0))  # a wrong date must not finish any other day
         if day == 4:
             rows.append((999, 1, "2024-03-01 12:00:00", 1000.0))
         pdf = pd.DataFrame(rows, columns=["cod_transacao", "num_conta", "data_transacao", "valor_transacao"])
@@ -160,3 +162,5 @@ def test_daily_volume_finalises_days_and_drops_late_rows(spark, scratch):
     assert set(got) <= set(expected) and len(got) >= 3
     for day, (n, v) in got.items():
         assert n == 4 and v == expected[day]
+    aside = spark.read.parquet(os.path.join(scratch, "out", "misdated", "data")).collect()
+    assert [r["cod_transacao"] for r in aside] == [998]
