@@ -20,13 +20,15 @@ from __future__ import annotations
 import json
 import os
 import re
-from itertools import chain
+from itertools import chain, islice
 
 import regex
 from tokenizers import Tokenizer
 
 #: Remembered pieces of a worker, and the longest piece that is remembered.
 MOST_PIECES = 300_000
+#: Remembered words with their punctuation; fewer would be looked up anew too often.
+MOST_WORDS = 1_000_000
 LONGEST_PIECE = 48
 
 _ODD_SPACE = re.compile(r" (?:\s|$)")
@@ -64,7 +66,14 @@ _LETTERS = dict(enumerate(byte_letters()))
 
 def in_letters(text: str) -> str:
     """``text`` as byte-level vocabularies spell it."""
-    return text.encode().decode("latin-1").translate(_LETTERS)
+    return text if text.isascii() and text.isalnum() else text.encode().decode("latin-1").translate(_LETTERS)
+
+
+def make_room(memory: dict, most: int) -> None:
+    """Forget the older half of a memory that is full."""
+    if len(memory) >= most:
+        for piece in list(islice(memory, most // 2)):
+            del memory[piece]
 
 
 class ModelMemory(dict):
@@ -77,12 +86,26 @@ class ModelMemory(dict):
     def __missing__(self, token: str) -> bytes:
         ids = b"".join([x.id.to_bytes(4, "little") for x in self.model.tokenize(self.spell(token))])
         if len(token) <= LONGEST_PIECE:
-            if len(self) >= MOST_PIECES:
-                self.clear()
+            make_room(self, MOST_PIECES)
             self[token] = ids
         return ids
 
 
+class BlankMemory(dict):
+    """What stands between blanks to ids, for tokenizers that drop blanks: most words then cost one look-up."""
+
+    def __init__(self, pre_tokens, tokens: ModelMemory):
+        super().__init__()
+        self.pre_tokens, self.tokens = pre_tokens, tokens
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = b"".join(map(self.tokens.__getitem__, self.pre_tokens(piece)))
+        if len(piece) <= LONGEST_PIECE:
+            make_room(self, MOST_WORDS)
+            self[piece] = ids
+        return ids
+
+
 class PieceMemory(dict):
     """Piece to ids (little-endian, unsigned 32-bit), bounded in number and length."""
 
@@ -127,6 +150,7 @@ class TextEncoder:
             pattern = steps[0]["pattern"]["Regex"] if self.direct else pattern
         self.pre_tokens = regex.compile(pattern).findall
         self.tokens = ModelMemory(self.library.model)
+        self.between_blanks = BlankMemory(self.pre_tokens, self.tokens)
         self.words = PieceMemory(lambda new: self._library([x.decode() for x in new]))
         self.spaced = PieceMemory(lambda new: self._library([" " + x for x in new]))
 
@@ -158,7 +182,10 @@ class TextEncoder:
         others = []
         for i, text in enumerate(texts):
             if text and self._ordinary(text):
-                ids[i] = b"".join(map(self.tokens.__getitem__, self.pre_tokens(text.lower() if self.lower else text)))
+                text = text.lower() if self.lower else text
+                find, pieces = (self.between_blanks, text.split()) if self.rule == "words" else \
+                    (self.tokens, self.pre_tokens(text))
+                ids[i] = b"".join(map(find.__getitem__, pieces))
             elif text:
                 others.append(i)
         for i, found in zip(others, self._by_pieces([texts[i] for i in others])):

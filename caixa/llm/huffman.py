@@ -1,8 +1,9 @@
 """Token ids in files, as canonical length-limited Huffman codes.
 
 Frequent ids get short codes.  Lengths come from the counts of the whole corpus
-by package-merge and never exceed ``MOST_BITS``, so one table of that many bits
-decodes any code.  Codes are canonical: a file holds only their lengths.
+by package-merge and never exceed ``MOST_BITS``, or the least that so many ids
+need, so one table of that many bits decodes any code.  Codes are canonical: a
+file holds only their lengths.
 
 A file holds consecutive documents.  Each starts at a whole byte, and every
 ``BLOCK`` ids the index notes the bit where they start, so blocks decode
@@ -30,8 +31,11 @@ from caixa.session import fresh_work_dir, path_join
 
 MOST_BITS = 16
 BLOCK = 256
-#: Ids that a reader decodes at a time.
+#: Ids that a reader decodes, and that a writer codes, at a time.
 DECODED = 1 << 20
+#: Ids of a task that writes, and bytes of a file, about.
+TASK_IDS = 1 << 26
+FILE_BYTES = 1 << 27
 NO_ID = -1 << 63
 
 
@@ -42,8 +46,7 @@ def code_lengths(counts: np.ndarray, most: int = MOST_BITS) -> np.ndarray:
     if len(used) <= 1:
         lengths[used] = 1
         return lengths
-    if len(used) > 1 << most:
-        raise ValueError(f"{len(used)} ids don't fit into codes of {most} bits")
+    most = max(most, (len(used) - 1).bit_length())
     used = used[np.argsort(counts[used], kind="stable")]
     coins = counts[used].astype(np.int64)
     level, leaves = coins, []
@@ -63,24 +66,25 @@ def code_lengths(counts: np.ndarray, most: int = MOST_BITS) -> np.ndarray:
     return lengths
 
 
-def canonical_codes(lengths: np.ndarray) -> np.ndarray:
-    """Codes in order of length, then id."""
+def canonical_codes(lengths: np.ndarray, most: int) -> np.ndarray:
+    """Codes of at most ``most`` bits, in order of length, then id."""
     order = np.lexsort((np.arange(len(lengths)), lengths))
     order = order[lengths[order] > 0]
-    steps = np.left_shift(1, MOST_BITS - lengths[order].astype(np.int64))
+    steps = np.left_shift(1, most - lengths[order].astype(np.int64))
     codes = np.zeros(len(lengths), np.uint32)
-    codes[order] = (np.cumsum(steps) - steps) >> (MOST_BITS - lengths[order].astype(np.int64))
+    codes[order] = (np.cumsum(steps) - steps) >> (most - lengths[order].astype(np.int64))
     return codes
 
 
 class Coder:
     def __init__(self, lengths: bytes):
         self.lengths = np.frombuffer(lengths, np.uint8).astype(np.int64)
-        self.codes = canonical_codes(self.lengths)
+        self.bits = int(self.lengths.max(initial=1))
+        self.codes = canonical_codes(self.lengths, self.bits)
         order = np.lexsort((np.arange(len(self.lengths)), self.lengths))
         order = order[self.lengths[order] > 0]
-        self.table = np.zeros(1 << MOST_BITS, np.uint32)
-        known = np.repeat(order, 1 << (MOST_BITS - self.lengths[order])).astype(np.uint32)
+        self.table = np.zeros(1 << self.bits, np.uint32)
+        known = np.repeat(order, 1 << (self.bits - self.lengths[order])).astype(np.uint32)
         self.table[: len(known)] = known
         self.taken = self.lengths.astype(np.uint8)[self.table]
 
@@ -99,21 +103,36 @@ class Coder:
     def decode(self, data: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The ids of blocks that start at bits ``starts`` and hold ``counts`` ids, one block after another."""
         padded = np.concatenate([data, np.zeros(4, np.uint8)]).astype(np.uint32)
-        window = (padded[:-3] << 16) | (padded[1:-2] << 8) | padded[2:-1]
+        window = (padded[:-3] << 24) | (padded[1:-2] << 16) | (padded[2:-1] << 8) | padded[3:]
         order = np.argsort(-counts, kind="stable")
         at, alive = starts[order].astype(np.int64), len(order)
         place = (np.cumsum(counts) - counts)[order]
         out = np.zeros(int(counts.sum()), np.uint32)
-        left = counts[order]
+        left, mask = counts[order], (1 << self.bits) - 1
         for step in range(int(counts.max(initial=0))):
             alive = int(np.searchsorted(-left, -step, "left"))
             now = at[:alive]
-            key = (window[now >> 3] >> (8 - (now & 7)).astype(np.uint32)) & 0xFFFF
+            key = (window[now >> 3] >> (32 - self.bits - (now & 7)).astype(np.uint32)) & mask
             out[place[:alive] + step] = self.table[key]
             now += self.taken[key]
         return out
 
 
+def _cut(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    """The bytes of ``values[first[i]:first[i + 1]]``."""
+    offsets = (first * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(first) - 1,
+                                 [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Two-byte values of all rows, and the first of each row."""
+    column = column.fill_null(b"")
+    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1]
+    data = column.buffers()[2]
+    return np.frombuffer(data.slice(offsets[0], offsets[-1] - offsets[0]) if data else b"", "<u2"), (offsets - offsets[0]) // 2
+
+
 def write_tokens(docs: DataFrame, source: str, folder: str, end_id: int | None = None, doc_id: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """Write each text's ids to files in ``folder``, in ascending order of ``doc_id``; returns the manifest.
@@ -130,15 +149,17 @@ def write_tokens(docs: DataFrame, source: str, folder: str, end_id: int | None =
         encoder = for_worker(TextEncoder, source)
         counts = np.zeros(0, np.int64)
         for part in slices(batches, "text"):
-            ids = [x + end for x in encoder.encode(part["text"].to_pylist())]
-            seen = np.bincount(np.frombuffer(b"".join(ids), "<u4"))
+            each = encoder.encode(part["text"].to_pylist())
+            ids = np.frombuffer(end.join(each) + end, "<u4")
+            first = np.cumsum([0, *map(len, each)]) // 4 + np.arange(len(each) + 1) * (len(end) // 4)
+            seen = np.bincount(ids)
             counts = np.pad(counts, (0, max(0, len(seen) - len(counts))))
             counts[: len(seen)] += seen
             # Two planes of two bytes pack better than whole ids.
-            planes = [np.frombuffer(x, "<u2").reshape(-1, 2).T for x in ids]
+            planes = ids.view("<u2").reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], pa.array([p[0].tobytes() for p in planes], pa.binary()),
-                 pa.array([p[1].tobytes() if p[1].any() else None for p in planes], pa.binary()),
+                [part["doc_id"], _cut(planes[:, 0], first),
+                 _cut(planes[:, 1], first) if len(seen) > 1 << 16 else pa.nulls(part.num_rows, pa.binary()),
                  pa.nulls(part.num_rows, pa.binary())], ["doc_id", "low", "high", "counts"])
         yield pa.RecordBatch.from_arrays(
             [pa.array([None], pa.int64()), pa.array([None], pa.binary()), pa.array([None], pa.binary()),
@@ -165,57 +186,56 @@ def write_tokens(docs: DataFrame, source: str, folder: str, end_id: int | None =
     counts = np.zeros(int(found["id"].max()) + 1 if len(found) else 1, np.int64)
     counts[found["id"].to_numpy(int)] = found["n"].to_numpy(int)
     lengths = code_lengths(counts).tobytes()
+    # Ranges come from the ids alone, so each document is coded once.
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(counts.sum()) // TASK_IDS)
+    cuts = [i / parts for i in range(1, parts)]
+    bounds = np.unique(np.array(tokens.where("doc_id is not null").agg(
+        F.percentile_approx("doc_id", cuts or [1.0], 100 * parts)).first()[0] or [], np.int64))
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = for_worker(Coder, lengths)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                ids, size = [], []
-                for low, high in zip(part["low"].to_pylist(), part["high"].to_pylist()):
-                    one = np.frombuffer(low, "<u2").astype(np.int64)
-                    ids.append(one + (np.frombuffer(high, "<u2").astype(np.int64) << 16) if high else one)
-                    size.append(len(one))
-                first = np.concatenate([[0], np.cumsum(size)])
-                data, start, place = coder.encode(np.concatenate(ids), first)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(np.array(size, np.int64)),
-                     pa.array([data[a:b].tobytes() for a, b in zip(start, start[1:])], pa.binary()),
-                     pa.array([(place[a:b:BLOCK] - 8 * s).astype("<i8").tobytes()
-                               for a, b, s in zip(first, first[1:], start)], pa.binary())],
-                    ["doc_id", "n", "data", "blocks"])
+        for part in (b.slice(at, 1000) for b in batches for at in range(0, b.num_rows, 1000)):
+            ids, first = _joined(part["low"])
+            if part["high"].null_count < part.num_rows:
+                high, _ = _joined(part["high"])
+                ids = ids + (high.astype(np.uint32) << 16)
+            data, start, place = coder.encode(ids, first)
+            doc = part["doc_id"].fill_null(NO_ID).to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"], pa.array(np.searchsorted(bounds, doc, "right"), pa.int32()),
+                 pa.array(np.diff(first), pa.int64()), _cut(data, start),
+                 pa.array([(place[a:b:BLOCK] - 8 * s).astype("<i8").tobytes()
+                           for a, b, s in zip(first, first[1:], start)], pa.binary())],
+                ["doc_id", "part", "n", "data", "blocks"])
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, blocks, at, n_blocks, name = [], [], 0, 0, None
-        batches = (x for x in batches if x.num_rows)
-        head = next(batches, None)
-        if head is None:
-            return
-        name = f"tokens-{head['part'][0].as_py():06d}.bin"
-        with new_file(folder, name) as out:
-            out.write(lengths)
-            while head is not None:
-                for doc, n, data, own in zip(*(head[c].to_pylist() for c in ("doc_id", "n", "data", "blocks"))):
+        rows = (r for b in batches for r in zip(*(b[c].to_pylist() for c in ("part", "doc_id", "n", "data", "blocks"))))
+        row, number = next(rows, None), 0
+        while row is not None:
+            name, number = f"tokens-{row[0]:06d}-{number:06d}.bin", number + 1
+            index, blocks, at, n_blocks = [], [], 0, 0
+            with new_file(folder, name) as out:
+                out.write(lengths)
+                while row is not None and at < FILE_BYTES:
+                    _, doc, n, data, own = row
                     out.write(data)
                     own = np.frombuffer(own, "<i8") + 8 * at
                     index.append((NO_ID if doc is None else doc, n, at, n_blocks))
                     blocks.append(own)
                     at += len(data)
                     n_blocks += len(own)
-                head = next(batches, None)
-            index = np.array(index, "<i8")
-            out.write(index.tobytes())
-            out.write(np.concatenate(blocks).tobytes())
-            out.write(np.array([len(lengths), at, len(index), n_blocks], "<i8").tobytes())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([name]), pa.array([len(index)]), pa.array([int(index[:, 1].sum())]), pa.array([at])],
-            ["file", "documents", "tokens", "bytes"])
+                    row = next(rows, None)
+                index = np.array(index, "<i8")
+                out.write(index.tobytes())
+                out.write(np.concatenate(blocks).tobytes())
+                out.write(np.array([len(lengths), at, len(index), n_blocks], "<i8").tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name]), pa.array([len(index)]), pa.array([int(index[:, 1].sum())]), pa.array([at])],
+                ["file", "documents", "tokens", "bytes"])
 
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     files = (tokens.where("counts is null").select("doc_id", "low", "high")
-             .mapInArrow(coded, "doc_id long, n long, data binary, blocks binary")
-             .repartitionByRange(parts, F.col("doc_id").asc_nulls_first())
-             .sortWithinPartitions(F.col("doc_id").asc_nulls_first()).withColumn("part", F.spark_partition_id())
+             .mapInArrow(coded, "doc_id long, part int, n long, data binary, blocks binary")
+             .repartitionById(len(bounds) + 1, "part").sortWithinPartitions(F.col("doc_id").asc_nulls_first())
              .mapInArrow(written, "file string, documents long, tokens long, bytes long"))
     files.write.parquet(path_join(folder, "manifest"))
     remove_own(staged)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from caixa.llm import huffman
 from caixa.llm.encoding import tokenizer_file
 from caixa.llm.huffman import Coder, code_lengths, read_tokens, write_tokens
 
@@ -59,3 +60,23 @@ def test_files(spark, scratch):
 def test_no_rows(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert read_tokens(write_tokens(docs, tokenizer_file("word_bpe_49k.json"), scratch), scratch).count() == 0
+
+
+def test_many_ids():
+    """More ids than 16 bits can tell apart take longer codes."""
+    counts = np.random.default_rng(2).integers(1, 1000, 70_000)
+    lengths = code_lengths(counts)
+    assert lengths.min() > 0 and lengths.max() <= 17 and (0.5 ** lengths.astype(int)).sum() <= 1
+    coder, first = Coder(lengths.tobytes()), np.array([0, 5, 70_000])
+    data, _, place = coder.encode(np.arange(70_000), first)
+    assert (coder.decode(data, place[first[:-1]], np.diff(first)) == np.arange(70_000)).all()
+
+
+def test_files_roll(spark, scratch, monkeypatch):
+    """Small files hold the same documents in the same order."""
+    monkeypatch.setattr(huffman, "FILE_BYTES", 60)
+    rows = [(i, f"text {i} " * 20) for i in range(100)] + [(7, "again")]  # made up for the test
+    manifest = write_tokens(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer_file("word_bpe_49k.json"), scratch)
+    assert manifest.count() > 20
+    got = [r["doc_id"] for r in read_tokens(manifest, scratch).orderBy("start", "n_tokens").collect()]
+    assert got == sorted(i for i, _ in rows)
