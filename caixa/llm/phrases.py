@@ -2,8 +2,9 @@
 
 A phrase can only be frequent if every phrase inside it is, so candidates grow
 word by word: a pass over the texts takes phrases of ``k`` words whose first and
-last ``k - 1`` words have proved frequent, and adds up their numbers by key.  What
-tasks hold for this test is a bit table of fixed size; a wrong bit only costs work.
+last ``k - 1`` words may be frequent, and adds up their numbers by a 64-bit key.
+What tasks hold for this test is a bit table of fixed size.  Coinciding keys and
+bits only ever add candidates.
 
 The candidates of all lengths then make double-array tries.  Every text position
 starts in the root, and numpy moves all positions on by one word at a time; the
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,10 @@ MOST_PHRASES = 1_000_000
 #: The bit table has so many words of 64 bits, as a power of two.
 TABLE_POWER = 20
 TEXT_BYTES = 1 << 21
+#: States whose numbers go from task to task as one value.
+STATES = 1 << 10
+#: Keys that a task gathers before it hands them on.
+HELD = 1 << 22
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 _IS_BREAK = np.zeros(256, bool)
@@ -55,27 +61,6 @@ def _read(part: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, keys, breaks[words.starts] + owner
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """``(lang, word, key, n)`` of every word, and each language's sum in a row without a word."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", TEXT_BYTES):
-            words, keys, _ = _read(part)
-            keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-            data = words.data.tobytes()
-            langs = part["lang"].take(pa.array(words.owner()[first]))
-            found = [data[a:b].lower() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-            yield pa.RecordBatch.from_arrays(
-                [langs, pa.array(found, pa.binary()).cast(pa.string()), pa.array(keys.view(np.int64)), pa.array(n)],
-                ["lang", "word", "key", "n"])
-            sums = pa.table({"lang": part["lang"], "n": np.diff(words.first)}).group_by("lang").aggregate([("n", "sum")])
-            yield pa.RecordBatch.from_arrays(
-                [sums["lang"].combine_chunks(), pa.nulls(len(sums), pa.string()), pa.nulls(len(sums), pa.int64()),
-                 sums["n_sum"].combine_chunks()], ["lang", "word", "key", "n"])
-
-    return (texts.mapInArrow(counted, "lang string, word string, key long, n long")
-            .groupBy("lang", "word", "key").agg(F.sum("n").alias("n")))
-
-
 def _bit_table(phrases: DataFrame) -> np.ndarray:
     """A table with a bit set for each ``key``."""
     rows = (phrases.select(F.shiftrightunsigned("key", 64 - TABLE_POWER).alias("at"),
@@ -90,25 +75,74 @@ def _in_table(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
     return table[keys >> np.uint64(64 - TABLE_POWER)] >> (keys & np.uint64(63)) & np.uint64(1) != 0
 
 
-def _candidates(texts: DataFrame, k: int, shorter: np.ndarray, least: int) -> DataFrame:
-    """``(key, w0, ... n)`` of phrases of ``k`` words that occur ``least`` times or more."""
+def _known(words: np.ndarray, piece: np.ndarray, k: int, table: np.ndarray | None) -> np.ndarray:
+    """Where phrases of ``k`` words start whose first and last ``k - 1`` words are in ``table``."""
+    if k == 1 or len(words) < k:
+        return np.arange(len(words) if k == 1 else 0)
+    inside = _in_table(run_hashes(words, k - 1), table)
+    return np.flatnonzero(inside[:-1] & inside[1:] & (piece[:len(piece) - k + 1] == piece[k - 1:]))
+
+
+def _frequent(texts: DataFrame, k: int, shorter: np.ndarray | None, least: int) -> DataFrame:
+    """``key`` of each phrase of ``k`` words that occurs ``least`` times or more."""
     table = texts.sparkSession.sparkContext.broadcast(shorter)
-    columns = ["key", *(f"w{i}" for i in range(k))]
+
+    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [np.zeros(0, np.uint64)], 0
         for part in slices(batches, "text", TEXT_BYTES):
             _, words, piece = _read(part)
-            known = _in_table(run_hashes(words, k - 1), table.value)
-            at = np.flatnonzero(known[:-1] & known[1:] & (piece[:len(piece) - k + 1] == piece[k - 1:])) \
-                if len(words) >= k else np.zeros(0, int)
-            keys, first, n = np.unique(run_hashes(words, k)[at], return_index=True, return_counts=True)
-            at = at[first]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x.view(np.int64)) for x in (keys, *(words[at + i] for i in range(k)), n)], [*columns, "n"])
+            held.append(run_hashes(words, k)[_known(words, piece, k, table.value)])
+            size += len(held[-1])
+            if size > HELD:
+                yield summed(held)
+                held, size = held[:1], 0
+        yield summed(held)
+
+    return (texts.mapInArrow(seen, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= least).select("key").checkpoint())
 
-    return (texts.mapInArrow(seen, ", ".join(f"{c} long" for c in [*columns, "n"]))
-            .groupBy(*columns).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-            .select("key", F.array(*columns[1:]).alias("words")).checkpoint())
+
+def _spelled(texts: DataFrame, longest: int, frequent: np.ndarray) -> DataFrame:
+    """``(key, size, w0, ..., lang, word, n)`` of all phrases in the table ``frequent``.
+
+    Only phrases of one word have ``lang`` and ``word``.  Rows without a key hold the number of words of ``lang``.
+    """
+    table = texts.sparkSession.sparkContext.broadcast(frequent)
+    numbers = ["key", "size", *(f"w{i}" for i in range(longest))]
+    columns = [*numbers, "lang", "word", "n"]
+
+    def rows(count: int, **given) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [given.get(c, pa.nulls(count, pa.string() if c in ("lang", "word") else pa.int64())) for c in columns], columns)
+
+    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        told = np.zeros(0, np.uint64)
+        for part in slices(batches, "text", TEXT_BYTES):
+            texts, words, piece = _read(part)
+            sums = pa.table({"lang": part["lang"], "n": np.diff(texts.first)}).group_by("lang").aggregate([("n", "sum")])
+            yield rows(len(sums), lang=sums["lang"].combine_chunks(), n=sums["n_sum"].combine_chunks())
+            data, fresh = texts.data.tobytes(), []
+            for k in range(1, longest + 1):
+                at, keys = _known(words, piece, k, table.value), run_hashes(words, k)
+                at = at[_in_table(keys[at], table.value)]
+                keys, first = np.unique(keys[at], return_index=True)
+                new = ~np.isin(keys, told, assume_unique=True)
+                keys, at = keys[new], at[first[new]]
+                fresh.append(keys)
+                given = {f"w{i}": pa.array(words[at + i].view(np.int64)) for i in range(k)}
+                if k == 1:
+                    letters = [data[a:b].lower() for a, b in zip(texts.starts[at].tolist(), texts.ends[at].tolist())]
+                    given |= {"lang": part["lang"].take(pa.array(texts.owner()[at])),
+                              "word": pa.array(letters, pa.binary()).cast(pa.string())}
+                yield rows(len(at), key=pa.array(keys.view(np.int64)), size=pa.array(np.full(len(at), k)), **given)
+            told = np.concatenate([told if len(told) < HELD else told[:0], *fresh])
+
+    types = ", ".join(f"{c} {'string' if c in ('lang', 'word') else 'long'}" for c in columns)
+    return texts.mapInArrow(seen, types).groupBy(*columns[:-1]).agg(F.sum("n").alias("n"))
 
 
 class Trie:
@@ -206,10 +240,19 @@ def _count(texts: DataFrame, candidates: DataFrame, longest: int) -> DataFrame:
                 _, words, piece = _read(part)
                 if len(words):
                     total += trie.value.count(words, piece, longest)
-            found = np.flatnonzero(trie.value.ends & (total > 0))
-            yield pa.RecordBatch.from_arrays([pa.array(trie.value.ids[found]), pa.array(total[found])], ["key", "n"])
-
-        counts.append(texts.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("a")).checkpoint())
+            starts = range(0, len(total), STATES)
+            yield pa.RecordBatch.from_arrays([pa.array(starts, pa.int64()), pa.array(
+                [total[s:s + STATES].tobytes() for s in starts], pa.binary())], ["start", "total"])
+
+        def summed(batches: Iterator[pa.RecordBatch], trie=trie) -> Iterator[pa.RecordBatch]:
+            rows = (r for b in batches for r in zip(b["start"].to_pylist(), b["total"].to_pylist()))
+            for start, own in groupby(rows, key=lambda r: r[0]):
+                total = sum(np.frombuffer(x, np.int64) for _, x in own)
+                found = np.flatnonzero(trie.value.ends[start:start + STATES])
+                yield pa.RecordBatch.from_arrays([pa.array(trie.value.ids[start + found]), pa.array(total[found])], ["key", "a"])
+
+        counts.append(texts.mapInArrow(counted, "start long, total binary").repartition("start").sortWithinPartitions("start")
+                      .mapInArrow(summed, "key long, a long").checkpoint())
         trie.unpersist()
     found = counts[0]
     for more in counts[1:]:
@@ -217,6 +260,31 @@ def _count(texts: DataFrame, candidates: DataFrame, longest: int) -> DataFrame:
     return found
 
 
+def _scored(counts: DataFrame, names: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``(lang, phrase, a, l, r, n, score)`` of phrases that also occur outside longer ones.
+
+    ``counts`` has ``(words, a)`` of all frequent words and phrases.
+    """
+    ends = F.array(F.expr("slice(words, 1, size(words) - 1)"), F.expr("slice(words, 2, size(words) - 1)"))
+    inner = (counts.where(F.size("words") > 2).select(F.explode(ends).alias("words"), F.col("a").alias("longer"))
+             .groupBy("words").agg(F.max("longer").alias("longer")))
+    kept = (counts.where(F.size("words") > 1).join(inner, "words", "left").where("longer is null or longer < a")
+            .select("words", "a"))
+    cuts = (kept.select("words", "a", F.explode(F.expr("sequence(1, size(words) - 1)")).alias("k"))
+            .withColumn("left", F.expr("slice(words, 1, k)")).withColumn("right", F.expr("slice(words, k + 1, size(words))"))
+            .join(counts.select(F.col("words").alias("left"), F.col("a").alias("l")), "left")
+            .join(counts.select(F.col("words").alias("right"), F.col("a").alias("r")), "right"))
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("i", "word"))), lambda x: x.word)
+    spelled = (kept.select("words", F.posexplode("words").alias("i", "key")).join(names, "key")
+               .groupBy("words").agg(F.min("lang").alias("lang"), F.array_join(in_order, " ").alias("phrase")))
+    # Products may pass 64 bits, but not 38 digits.
+    share = F.expr("cast(1000 * cast(a as decimal(38,0)) * n_words as decimal(38,0)) div (cast(l as decimal(38,0)) * r)")
+    return (cuts.join(spelled, "words").join(sizes, "lang").withColumn("score", share)
+            .groupBy("lang", "phrase", "a", F.col("n_words").alias("n"))
+            .agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
+            .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
+
+
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, text: str = "text",
                  lang: str = "lang") -> DataFrame:
     """Each language's ``top`` phrases: ``(lang, rank, phrase, a, l, r, n, score)``.
@@ -232,52 +300,29 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     spark = docs.sparkSession
     checkpoint_dir(spark)
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    words = _word_counts(texts).where(F.col("word").isNull() | (F.col("n") >= least)).checkpoint()
-    sizes = words.where("word is null").select("lang", F.col("n").alias("n_words"))
-    names = words.where("word is not null")
-    # The key of a phrase of one word, as run_hashes has it.
-    keys = names.mapInArrow(_single_keys, "key long")
-    candidates = spark.createDataFrame([], "key long, words array<long>")
-    for k in range(2, longest + 1):
-        found = _candidates(texts, k, _bit_table(keys), least)
-        candidates, keys = candidates.union(found), found.select("key")
-        if found.isEmpty():
+    table, keys = None, None
+    for k in range(1, longest + 1):
+        found = _frequent(texts, k, table, least)
+        keys = found if keys is None else keys.union(found)
+        bits = _bit_table(found)
+        table = bits if table is None else table | bits
+        if not bits.any():
             break
+    spelled = _spelled(texts, longest, table).checkpoint()
+    sizes = spelled.where("key is null").select("lang", F.col("n").alias("n_words"))
+    candidates = (spelled.join(keys, "key", "left_semi")
+                  .withColumn("words", F.slice(F.array(*(f"w{i}" for i in range(longest))), 1, F.col("size").cast("int")))
+                  .select("key", "words", "lang", "word").checkpoint())
+    names = candidates.where("word is not null").select(F.col("words")[0].alias("key"), "lang", "word")
     if candidates.isEmpty():
         return spark.createDataFrame([], "lang string, rank long, phrase string, a long, l long, r long, n long, score long")
-    counts = (candidates.join(_count(texts, candidates, longest), "key").select("words", "a").where(F.col("a") >= least)
-              .checkpoint())
-    inner = (counts.where(F.size("words") > 2)
-             .select(F.explode(F.array(F.expr("slice(words, 1, size(words) - 1)"), F.expr("slice(words, 2, size(words) - 1)")))
-                     .alias("words"), F.col("a").alias("longer")).groupBy("words").agg(F.max("longer").alias("longer")))
-    kept = counts.join(inner, "words", "left").where("longer is null or longer < a").select("words", "a")
-    parts = counts.union(names.select(F.array("key"), "n"))
-    cuts = (kept.select("words", "a", F.explode(F.expr("sequence(1, size(words) - 1)")).alias("k"))
-            .withColumn("left", F.expr("slice(words, 1, k)")).withColumn("right", F.expr("slice(words, k + 1, size(words))"))
-            .join(parts.select(F.col("words").alias("left"), F.col("a").alias("l")), "left")
-            .join(parts.select(F.col("words").alias("right"), F.col("a").alias("r")), "right"))
-    spelled = (kept.select("words", F.posexplode("words").alias("i", "key"))
-               .join(names.select("key", "lang", "word"), "key")
-               .groupBy("words").agg(F.min("lang").alias("lang"),
-                                     F.array_join(F.expr("transform(array_sort(collect_list(struct(i, word))), x -> x.word)"),
-                                                  " ").alias("phrase")))
-    exact = "cast(1000 * cast({0} as decimal(38,0)) * {1} as decimal(38,0))"
-    scored = (cuts.join(spelled, "words").join(sizes, "lang")
-              .withColumn("score", F.expr(f"{exact.format('a', 'n_words')} div (cast(l as decimal(38,0)) * r)"))
-              .groupBy("lang", "phrase", "a", F.col("n_words").alias("n"))
-              .agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
-              .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))
+    counts = (candidates.join(_count(texts, candidates.select("key", "words"), longest), "key").select("words", "a")
+              .where(F.col("a") >= least).checkpoint())
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return (_scored(counts, names, sizes).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
             .select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
 
 
-def _single_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        keys = b["key"].to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-        yield pa.RecordBatch.from_arrays([pa.array(run_hashes(keys, 1).view(np.int64))], ["key"])
-
-
 def collocations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 strongest phrases of each language."""
     return collocations(spark.read.parquet(path_join(data_dir, "documents.parquet")))

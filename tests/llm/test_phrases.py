@@ -76,3 +76,12 @@ def test_trie_counts():
     want = Counter(tuple(text[i:i + k].tolist()) for k in range(1, 6) for i in range(len(text) - k + 1)
                    if piece[i] == piece[i + k - 1])
     assert got == {p: want[p] for p in table}
+
+
+def test_large_numbers(spark):
+    """Scores stay exact where products pass 64 bits."""
+    a, left, right, n = 10 ** 12 + 7, 10 ** 13 + 9, 10 ** 12 + 11, 10 ** 15 + 3
+    counts = spark.createDataFrame([([1, 2], a), ([1], left), ([2], right)], "words array<long>, a long")
+    names = spark.createDataFrame([(1, "en", "of"), (2, "en", "the")], "key long, lang string, word string")
+    row = phrases._scored(counts, names, spark.createDataFrame([("en", n)], "lang string, n_words long")).first()
+    assert tuple(row) == ("en", "of the", a, left, right, n, 1000 * a * n // (left * right))
