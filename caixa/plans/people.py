@@ -10,7 +10,10 @@ from caixa.operators.dedup import drop_repeated
 from caixa.operators.metrics import approved, percent
 from caixa.plans.branches import distinct_links
 from caixa.plans.curation import customer_profile
-from caixa.sources.tables import read_table, read_tables
+from caixa.sources.csvfiles import cast_to_schema, null_tokens_to_null
+from caixa.sources.landing import DAY_FIRST_COLUMNS
+from caixa.sources.tables import SCHEMAS, read_table, read_tables
+from caixa.sources.workbook import read_workbooks
 
 
 def employee_directory(colaboradores: DataFrame, colaborador_agencia: DataFrame,
@@ -64,6 +67,19 @@ def customer_overview(clientes: DataFrame, contas: DataFrame, propostas: DataFra
                       percent(na_, np_).alias("taxa_aprovacao"))
 
 
+def customer_profile_from_workbooks(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+    """Customer profiles from all workbooks at ``path``, which together are one customer table.
+
+    Headers may differ: columns go by name, and one that a workbook lacks (such as
+    the birth dates) is null for its rows.  Dates may be date cells or text.
+    Empty text and missing-value tokens are null.  A workbook without
+    ``cod_cliente`` fails the job, since it holds something else.
+    """
+    schema = SCHEMAS["clientes"]
+    rows = read_workbooks(spark, path, schema.names, DAY_FIRST_COLUMNS, ("cod_cliente",))
+    return customer_profile(cast_to_schema(null_tokens_to_null(rows), schema), as_of)
+
+
 # Job wrappers ---------------------------------------------------------------
 
 def employee_directory_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

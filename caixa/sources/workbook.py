@@ -4,9 +4,8 @@ Spark has no workbook source, so workbooks are loaded with the
 ``binaryFile`` source and decoded inside the tasks by ``mapInArrow``: one
 task per workbook, streaming the sheet XML and emitting Arrow batches of
 text cells.  Row 1 is the header.  Shared strings, inline strings, booleans,
-sparse cells and date-formatted serial numbers are handled; serial dates
-become ISO text (``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``) so the usual
-parsers apply.  A file that cannot be decoded yields no rows and is reported
+sparse cells and date cells are handled; dates become ISO text (``yyyy-MM-dd``
+or ``yyyy-MM-dd HH:mm:ss``) so the usual parsers apply.  A file that cannot be decoded yields no rows and is reported
 by :func:`workbook_status`.
 """
 
@@ -29,7 +28,8 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 # Built-in number formats that display dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
-_EXCEL_EPOCH = _dt.datetime(1899, 12, 30)
+#: Day 0 of serial dates, by whether the workbook counts from 1904.
+_EPOCHS = {False: _dt.datetime(1899, 12, 30), True: _dt.datetime(1904, 1, 1)}
 _BATCH_ROWS = 4096
 
 
@@ -84,13 +84,26 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
-def _serial_to_text(v: str, day_first: bool = False) -> str:
-    x = float(v)
-    ts = _EXCEL_EPOCH + _dt.timedelta(days=x)
-    ts = ts.replace(microsecond=0) if ts.microsecond < 500000 else (ts + _dt.timedelta(seconds=1)).replace(microsecond=0)
+def _counts_from_1904(z: zipfile.ZipFile) -> bool:
+    settings = ET.fromstring(z.read("xl/workbook.xml")).find(f"{_NS}workbookPr")
+    return settings is not None and settings.get("date1904") in ("1", "true")
+
+
+def _date_text(ts: _dt.datetime, day_first: bool) -> str:
     if day_first:
         return f"{ts.day:02}/{ts.month:02}/{ts.year:04}"
-    return ts.strftime("%Y-%m-%d") if x == int(x) else ts.strftime("%Y-%m-%d %H:%M:%S")
+    return ts.date().isoformat() if ts.time() == _dt.time() else ts.isoformat(" ")
+
+
+def _serial_to_text(v: str, day_first: bool = False, from_1904: bool = False) -> str:
+    """A serial date, exact to the millisecond; a number beyond the calendar stays a number."""
+    days = float(v)
+    if 1 <= days < 60 and not from_1904:
+        days += 1  # serial 60 is a 29 February 1900 that never was
+    try:
+        return _date_text(_EPOCHS[from_1904] + _dt.timedelta(milliseconds=round(days * 86_400_000)), day_first)
+    except OverflowError:
+        return _number_text(v)
 
 
 def _number_text(v: str) -> str:
@@ -109,7 +122,7 @@ def iter_sheet_rows(data: bytes, day_first: tuple[str, ...] = ()):
     day_first_at = None
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         strings = _shared_strings(z)
-        dates = _date_styles(z)
+        dates, from_1904 = _date_styles(z), _counts_from_1904(z)
         for _, row in ET.iterparse(z.open(_first_sheet_path(z))):
             if row.tag != f"{_NS}row":
                 continue
@@ -130,8 +143,10 @@ def iter_sheet_rows(data: bytes, day_first: tuple[str, ...] = ()):
                     val = "TRUE" if v.text == "1" else "FALSE"
                 elif t in ("str", "e"):
                     val = v.text
+                elif t == "d":
+                    val = _date_text(_dt.datetime.fromisoformat(v.text).replace(tzinfo=None), pos in (day_first_at or ()))
                 elif int(c.get("s", "0")) in dates:
-                    val = _serial_to_text(v.text, pos in (day_first_at or ()))
+                    val = _serial_to_text(v.text, pos in (day_first_at or ()), from_1904)
                 else:
                     val = _number_text(v.text)
                 cells[pos] = val
@@ -145,7 +160,7 @@ def iter_sheet_rows(data: bytes, day_first: tuple[str, ...] = ()):
 DAMAGED = (zipfile.BadZipFile, zlib.error, EOFError, KeyError, IndexError, ET.ParseError, ValueError, AttributeError)
 
 
-def _decoder(columns: list[str], day_first: tuple[str, ...]):
+def _decoder(columns: list[str], day_first: tuple[str, ...], required: tuple[str, ...]):
     names = ["_arquivo", *columns]
 
     def decode(batches):
@@ -155,6 +170,8 @@ def _decoder(columns: list[str], day_first: tuple[str, ...]):
                     rows = iter_sheet_rows(content, day_first)
                     header = next(rows, [])
                     where = {h: i for i, h in enumerate(header) if h is not None}
+                    if lacking := [c for c in required if c not in where]:
+                        raise ValueError(f"no column {', '.join(lacking)}")
                     buf: list[list] = []
                     for r in rows:
                         if not any(v is not None for v in r):
@@ -166,7 +183,7 @@ def _decoder(columns: list[str], day_first: tuple[str, ...]):
                     if buf:
                         yield pa.RecordBatch.from_arrays([pa.array(list(x), pa.string()) for x in zip(*buf)], names)
                 except DAMAGED as e:
-                    raise ValueError(f"{path} is damaged: {e}") from e
+                    raise ValueError(f"{path} can't be read: {e}") from e
     return decode
 
 
@@ -194,13 +211,14 @@ def workbook_status(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_workbooks(spark: SparkSession, path: str, columns: list[str] | None = None,
-                   day_first: tuple[str, ...] = ()) -> DataFrame:
+                   day_first: tuple[str, ...] = (), required: tuple[str, ...] = ()) -> DataFrame:
     """The first sheet of every workbook at ``path`` as text columns.
 
-    ``columns`` selects and orders columns by header name; when omitted the
-    header of the first decodable workbook is used (one small job).  Date cells
+    ``columns`` selects and orders columns by header name, whatever their order
+    in each workbook; a column that a workbook lacks is null there.  When omitted,
+    the header of the first decodable workbook is used (one small job).  Date cells
     of the columns ``day_first`` become ``dd/MM/yyyy``, others ISO text.  A
-    damaged workbook fails the read.
+    damaged workbook, or one without a ``required`` column, fails the read.
     """
     if columns is None:
         heads = workbook_status(spark, path).where("ok").orderBy("path").limit(1).collect()
@@ -209,5 +227,5 @@ def read_workbooks(spark: SparkSession, path: str, columns: list[str] | None = N
         columns = list(heads[0]["header"])
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ["_arquivo", *columns]])
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(_decoder(columns, day_first), schema).drop("_arquivo")
+    return files.mapInArrow(_decoder(columns, day_first, required), schema).drop("_arquivo")
 
