@@ -6,6 +6,7 @@ import pytest
 
 from caixa.plans.etl import full_etl_job
 from caixa.plans.transactions import monthly_total_change, monthly_transaction_totals
+from caixa.sources.files import new_file, open_file
 from caixa.sources.tables import SCHEMAS
 from caixa.streaming import jobs
 
@@ -35,3 +36,13 @@ def test_an_earlier_run_stays_readable(spark, sf0001):
     first = full_etl_job(spark, sf0001)
     full_etl_job(spark, sf0001).collect()
     assert first.count() == 7
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_task_files_appear_whole_in_folders_with_blanks(scratch, scheme):
+    folder = f"{scheme}{scratch}/landing night/100%"
+    with new_file(folder, "a.bin") as out:
+        out.write(b"whole")
+        assert not os.path.exists(f"{scratch}/landing night/100%/a.bin")
+    with open_file(folder, "a.bin") as f:
+        assert f.read() == b"whole"
