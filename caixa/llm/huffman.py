@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caixa.llm.encoding import TextEncoder, for_worker, tokenizer_file
-from caixa.llm.files import new_file, open_file, remove_own
+from caixa.sources.files import new_file, open_file, remove_own
 from caixa.llm.words import slices
 from caixa.session import fresh_work_dir, path_join
 

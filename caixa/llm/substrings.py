@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caixa.llm.files import remove_own
+from caixa.sources.files import remove_own
 from caixa.llm.fm_index import FmIndex
 from caixa.llm.words import Words, run_hashes, runs_inside, slices, split_words
 from caixa.session import checkpoint_dir, fresh_work_dir, path_join

@@ -3,7 +3,7 @@
 import base64
 import hashlib
 
-from caixa.llm.files import open_file
+from caixa.sources.files import open_file
 from caixa.llm.warc import read_archives, write_archives
 
 
