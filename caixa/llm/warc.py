@@ -21,7 +21,7 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caixa.sources.files import new_file, open_file
@@ -30,8 +30,10 @@ from caixa.session import fresh_work_dir, path_join
 #: Compressed bytes after which a new file starts, and payload of a task.
 FILE_BYTES = 256 << 20
 TASK_BYTES = 16 << 20
-#: Equal steps between the smallest and largest id in which payloads are summed.
-STEPS = 4096
+#: The driver sees sums over about so many id steps at a time, as a power of two.
+STEPS_POWER = 16
+#: Larger tables have larger ranges instead of more.
+MOST_RANGES = 50_000
 DATE = "2024-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")
@@ -64,21 +66,41 @@ def record(page: int | None, url: str | None, payload: bytes, refers_to: int | N
     return text.encode() + block + b"\r\n\r\n"
 
 
-def _range_starts(sizes: DataFrame, task_bytes: int) -> list[int]:
-    """Ids at which a new range starts, from sums over ``STEPS`` equal id steps."""
-    low, high = sizes.agg(F.min("page_id"), F.max("page_id")).first()
+def _step(power: int) -> Column:
+    """The number of an id's step, of ``2 ** power`` ids."""
+    return F.shiftright("page_id", power)
+
+
+def _ranges(sizes: DataFrame, task_bytes: int) -> tuple[list[tuple[int, DataFrame]], int]:
+    """Ranges of ids with payloads of about ``task_bytes``: ``(power, (step, part))`` for steps of each size, and their number.
+
+    Payloads are summed in equal steps of ids.  A step that holds too much is
+    divided into smaller ones, down to single ids, so ranges don't depend on how ids
+    are spread.
+    """
+    low, high, total = sizes.agg(F.min("page_id"), F.max("page_id"), F.sum("n")).first()
     if low is None:
-        return []
-    width = max(1, -(-(high - low + 1) // STEPS))
-    step = F.floor((F.col("page_id") - F.lit(low)) / F.lit(width))
-    starts, held = [], 0
-    sums = sizes.where("page_id is not null").groupBy(step.alias("step")).agg(F.sum("n").alias("n"))
-    for r in sums.orderBy("step").collect():
-        if held and held + r["n"] > task_bytes:
-            starts.append(low + r["step"] * width)
-            held = 0
-        held += r["n"]
-    return starts
+        return [], 0
+    most = max(task_bytes, total // MOST_RANGES)
+    power = max(0, (high - low).bit_length() - STEPS_POWER)
+    rows, pieces = sizes.where("page_id is not null"), []
+    while True:
+        sums = [(r["step"], r["n"]) for r in rows.groupBy(_step(power).alias("step")).agg(F.sum("n").alias("n")).collect()]
+        heavy = [step for step, n in sums if n > most and power]
+        again = set(heavy)
+        pieces += [(step << power, power, n) for step, n in sums if step not in again]
+        if not heavy:
+            break
+        inside = F.broadcast(sizes.sparkSession.createDataFrame([(x,) for x in heavy], "step long"))  # at most MOST_RANGES
+        rows = sizes.join(inside, _step(power) == F.col("step"), "left_semi")
+        power = max(0, power - max(4, STEPS_POWER - len(heavy).bit_length()))
+    part, held, parts = 0, 0, {}
+    for start, size, n in sorted(pieces):
+        if held and held + n > most:
+            part, held = part + 1, 0
+        held += n
+        parts.setdefault(size, []).append((start >> size, part))
+    return [(size, sizes.sparkSession.createDataFrame(x, "step long, part int")) for size, x in parts.items()], part + 1
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, page_id: str = "page_id", url: str = "url",
@@ -101,11 +123,9 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, page_id:
     revisits = (short.join(first, "digest").where(F.col("page_id") > F.col("first"))
                 .select("page_id", F.lit(None).cast("string").alias("url"), F.unhex("digest").alias("payload"),
                         F.col("first").alias("refers_to")).distinct())
-    starts = _range_starts(short, task_bytes)
-    place = F.lit(0)
-    if starts:
-        edges = F.array(*[F.lit(int(x)).cast("long") for x in starts])
-        place = F.size(F.filter(edges, lambda x: x <= F.col("page_id")))
+    steps, ranges = _ranges(short, task_bytes)
+    without = short.where("page_id is null").agg(F.sum("n")).first()[0]
+    spread = 0 if without is None else 1 + without // task_bytes  # further parts, for rows without an id
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[tuple, int] = {}
@@ -133,9 +153,14 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, page_id:
         if done:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*done)], ["file", "records", "bytes"])
 
-    ranges = len(starts) + 1
-    (rows.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits)
-     .withColumn("part", place.cast("int")).repartition(ranges, "part")
+    placed = rows.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits)
+    part = F.when(F.col("page_id").isNull(), ranges + F.pmod(F.xxhash64("url", "payload"), F.lit(max(1, spread))))
+    for power, known in steps:
+        known = known.select(F.col("step").alias(f"step_{power}"), F.col("part").alias(f"part_{power}"))
+        placed = placed.join(F.broadcast(known), _step(power) == F.col(f"step_{power}"), "left")
+        part = F.coalesce(part, f"part_{power}")
+    (placed.select(part.cast("int").alias("part"), "page_id", "url", "payload", "refers_to")
+     .repartitionById(max(1, ranges + spread), "part")
      .sortWithinPartitions("part", F.col("page_id").asc_nulls_first(), F.col("refers_to").asc_nulls_last(),
                            "url", "payload")
      .mapInArrow(written, "file string, records long, bytes long")

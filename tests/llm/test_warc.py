@@ -41,3 +41,15 @@ def test_small_payloads_stay_responses_and_no_rows(spark, scratch):
     read = read_archives(write_archives(pages, scratch + "/a", least_bytes=3), scratch + "/a")
     assert [r["record_type"] for r in read.collect()] == ["response"] * 3
     assert read_archives(write_archives(pages.limit(0), scratch + "/b"), scratch + "/b").count() == 0
+
+
+def test_ranges_stay_small_beside_outlying_ids_and_rows_without_one(spark, scratch):
+    # Made-up pages of 1000 bytes each.
+    ids = [*range(300), -(1 << 62), 1 << 60, (1 << 63) - 1, *[None] * 100]
+    pages = spark.createDataFrame([(x, f"u{i}", f"{i:04}" * 250) for i, x in enumerate(ids)],
+                                  "page_id long, url string, html string")
+    manifest = write_archives(pages, scratch + "/a", task_bytes=20_000)
+    records = [r["records"] for r in manifest.collect()]
+    assert sum(records) == len(ids) and max(records) <= 45 and len(records) >= 19
+    found = [r["page_id"] for r in read_archives(manifest, scratch + "/a").collect()]
+    assert sorted(found, key=str) == sorted(ids, key=str)
