@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caixa.functions.timeparse import parse_iso_date, utc_date
+from caixa.functions.timeparse import parse_date_time, parse_iso_date, utc_date
 from caixa.plans.curation import customer_profile, parsed_transactions
 from caixa.sources.tables import read_table
 
@@ -91,6 +91,49 @@ def transaction_velocity(transacoes: DataFrame) -> DataFrame:
                     (F.col("v_own") + F.coalesce("v_old", zero) + F.coalesce("v", zero)).alias("volume_24h")))
 
 
+def proposal_account_activity(propostas: DataFrame, contas: DataFrame, transacoes: DataFrame, days: int = 90) -> DataFrame:
+    """Per credit proposal, what moved through the applicant's accounts in the ``days`` before its entry.
+
+    ``(cod_proposta, num_transacoes_90d, entradas_90d, saidas_90d)``: the number of
+    transactions, incoming and outgoing amounts; all null where the customer or the
+    entry time is unknown.  Nothing at or after the entry counts.
+
+    Each proposal sets two marks on its customer's time line, the entry and ``days``
+    before it, and takes the difference of the running totals there.  A total is that
+    of all whole hours before, which is at most a row for each hour on the calendar,
+    and of the own hour up to the mark.  So no proposal is paired with single
+    transactions, and even a customer with a third of them spreads over many tasks.
+    """
+    entry = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), parse_date_time("data_entrada_proposta"))
+    asked = propostas.distinct().select("cod_proposta", "cod_cliente", entry.alias("entry"))
+    known = F.col("cod_cliente").isNotNull() & F.col("entry").isNotNull()
+    zero, value = F.lit(0).cast(AMOUNT), F.coalesce(F.col("valor").cast(AMOUNT), F.lit(0).cast(AMOUNT))
+    ends = F.array(F.struct(F.col("entry").alias("at"), F.lit(1).alias("sign")),
+                   F.struct((F.col("entry") - days * SLICES * HOUR).alias("at"), F.lit(-1).alias("sign")))
+    marks = asked.where(known).select("cod_cliente", "cod_proposta", F.inline(ends)).select(
+        "cod_cliente", "at", "cod_proposta", "sign", F.lit(0).alias("n"), zero.alias("paid_in"), zero.alias("paid_out"))
+    holders = contas.where("cod_cliente is not null").select("num_conta", "cod_cliente").distinct()
+    moves = (_distinct_transactions(transacoes).distinct().join(holders, "num_conta").select(
+        "cod_cliente", F.unix_micros("data_transacao").alias("at"), F.lit(None).cast("long").alias("cod_proposta"),
+        F.lit(None).cast("int").alias("sign"), F.lit(1).alias("n"),
+        F.greatest(value, zero).alias("paid_in"), F.greatest(-value, zero).alias("paid_out")))
+    line = moves.union(marks).withColumn("hour", F.floor(F.col("at") / HOUR)).repartition("cod_cliente", "hour")
+    sums = ("n", "paid_in", "paid_out")
+
+    def before(order: str, *group: str) -> list[Column]:
+        frame = Window.partitionBy(*group).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+        return [F.coalesce(F.sum(c).over(frame), F.lit(0)).alias(f"{c}_{order}") for c in sums]
+
+    marked = line.select("cod_cliente", "hour", "cod_proposta", "sign", *before("at", "cod_cliente", "hour")).where("sign is not null")
+    hours = (line.groupBy("cod_cliente", "hour").agg(*(F.sum(c).alias(c) for c in sums))
+             .select("cod_cliente", "hour", *before("hour", "cod_cliente")))
+    found = (marked.join(hours, ["cod_cliente", "hour"]).groupBy("cod_proposta")
+             .agg(*(F.sum(F.col("sign") * (F.col(f"{c}_at") + F.col(f"{c}_hour"))).alias(c) for c in sums)))
+    return asked.join(found, "cod_proposta", "left").select(
+        "cod_proposta", F.col("n").cast("long").alias(f"num_transacoes_{days}d"),
+        F.col("paid_in").cast("double").alias(f"entradas_{days}d"), F.col("paid_out").cast("double").alias(f"saidas_{days}d"))
+
+
 def months_before(instant: dt.datetime, months: int) -> dt.datetime:
     """The same day and time ``months`` calendar months earlier, or that month's last day."""
     month = instant.year * 12 + instant.month - 1 - months
@@ -134,3 +177,7 @@ def transaction_velocity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_dormancy_by_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ("clientes", "contas", "contas_encerradas", "transacoes")
     return customer_dormancy_by_state(*(read_table(spark, data_dir, n) for n in names))
+
+
+def proposal_account_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return proposal_account_activity(*(read_table(spark, data_dir, n) for n in ("propostas_credito", "contas", "transacoes")))

@@ -11,6 +11,7 @@ from caixa.plans.balances import (
     account_month_end_balances_job,
     customer_dormancy_by_state,
     months_before,
+    proposal_account_activity,
     transaction_velocity,
 )
 from caixa.plans.credit import credit_instalment_forecast
@@ -45,6 +46,20 @@ def test_balance_law(spark, sf0001):
     assert off.max() < 0.005 and len(got) == 24 * read_table(spark, sf0001, "contas").count()
 
 
+def test_activity_before_a_proposal_ends_at_its_entry(spark):
+    contas = spark.createDataFrame([(1, 7), (2, 7), (3, 8), (4, None)], "num_conta long, cod_cliente long")
+    rows = [(1, 1, "2024-01-01 12:00:00", 5.0),  # 90 days before the first entry, which counts
+            (2, 1, "2024-01-01 11:59:59.999999", 100.0), (3, 2, "2024-03-31T11:59:59Z", -2.5), (3, 2, "2024-03-31T11:59:59Z", -2.5),
+            (4, 2, "2024-03-31 09:00:00-03:00", 1000.0),  # the entry itself
+            (5, 1, "2024-02-01", None), (6, 3, "2024-02-01", 9.0), (7, 4, "2024-02-01", 9.0), (8, 1, "invalid", 9.0)]
+    asked = [(1, 7, "2024-03-31 12:00:00"), (1, 7, "2024-03-31 12:00:00"), (2, 7, "2024-03-31 12:00:01"), (3, 9, "2024-03-31 12:00:00"),
+             (4, None, "2024-03-31 12:00:00"), (5, 7, "31/03/2024"), (6, 7, None), (7, 8, "2024-02-01 00:00:00")]
+    got = proposal_account_activity(spark.createDataFrame(asked, "cod_proposta long, cod_cliente long, data_entrada_proposta string"),
+                                    contas, spark.createDataFrame(rows, SCHEMAS["transacoes"])).collect()
+    assert sorted(map(tuple, got)) == [(1, 3, 5.0, 2.5), (2, 3, 1000.0, 2.5), (3, 0, 0.0, 0.0), (4, None, None, None),
+                                       (5, None, None, None), (6, None, None, None), (7, 0, 0.0, 0.0)]
+
+
 def test_velocity_equals_plain_count(spark):
     """A hot account with many equal instants, and rows exactly a day apart."""
     rng = random.Random(5)

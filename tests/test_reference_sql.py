@@ -58,6 +58,7 @@ JOBS = {
     "deduplicate_customers": quality.deduplicate_customers_job,
     "full_etl": etl.full_etl_job,
     "load_curated_csv": etl.load_curated_csv_job,
+    "proposal_account_activity": balances.proposal_account_activity_job,
     "transaction_velocity": balances.transaction_velocity_job,
     "account_month_end_balances": balances.account_month_end_balances_job,
     "customer_dormancy_by_state": balances.customer_dormancy_by_state_job,
