@@ -31,7 +31,7 @@ from caixa.session import fresh_work_dir, path_join
 FILE_BYTES = 256 << 20
 TASK_BYTES = 16 << 20
 #: The driver sees sums over about so many id steps at a time, as a power of two.
-STEPS_POWER = 16
+STEPS_POWER = 12
 #: Larger tables have larger ranges instead of more.
 MOST_RANGES = 50_000
 DATE = "2024-01-01T00:00:00Z"
@@ -71,24 +71,25 @@ def _step(power: int) -> Column:
     return F.shiftright("page_id", power)
 
 
-def _ranges(sizes: DataFrame, task_bytes: int) -> tuple[list[tuple[int, DataFrame]], int]:
-    """Ranges of ids with payloads of about ``task_bytes``: ``(power, (step, part))`` for steps of each size, and their number.
+def _ranges(sizes: DataFrame, task_bytes: int) -> tuple[list[tuple[int, DataFrame]], int, int]:
+    """Ranges of ids with payloads of about ``task_bytes``: ``(power, (step, part))`` for steps of each size.
+
+    Also their number, and that of further parts for rows without an id.
 
     Payloads are summed in equal steps of ids.  A step that holds too much is
     divided into smaller ones, down to single ids, so ranges don't depend on how ids
     are spread.
     """
-    low, high, total = sizes.agg(F.min("page_id"), F.max("page_id"), F.sum("n")).first()
-    if low is None:
-        return [], 0
-    most = max(task_bytes, total // MOST_RANGES)
-    power = max(0, (high - low).bit_length() - STEPS_POWER)
-    rows, pieces = sizes.where("page_id is not null"), []
+    low, high = sizes.agg(F.min("page_id"), F.max("page_id")).first()
+    power = 0 if low is None else max(0, (high - low).bit_length() - STEPS_POWER)
+    rows, pieces, most, spread = sizes, [], None, 0
     while True:
-        sums = [(r["step"], r["n"]) for r in rows.groupBy(_step(power).alias("step")).agg(F.sum("n").alias("n")).collect()]
-        heavy = [step for step, n in sums if n > most and power]
-        again = set(heavy)
-        pieces += [(step << power, power, n) for step, n in sums if step not in again]
+        sums = {r["step"]: r["n"] for r in rows.groupBy(_step(power).alias("step")).agg(F.sum("n").alias("n")).collect()}
+        if most is None:  # the first sums are those of the whole table
+            most = max(task_bytes, sum(sums.values()) // MOST_RANGES)
+            spread = 1 + sums.pop(None) // most if None in sums else 0
+        heavy = [step for step, n in sums.items() if n > most and power]
+        pieces += [(step << power, power, n) for step, n in sums.items() if n <= most or not power]
         if not heavy:
             break
         inside = F.broadcast(sizes.sparkSession.createDataFrame([(x,) for x in heavy], "step long"))  # at most MOST_RANGES
@@ -100,7 +101,7 @@ def _ranges(sizes: DataFrame, task_bytes: int) -> tuple[list[tuple[int, DataFram
             part, held = part + 1, 0
         held += n
         parts.setdefault(size, []).append((start >> size, part))
-    return [(size, sizes.sparkSession.createDataFrame(x, "step long, part int")) for size, x in parts.items()], part + 1
+    return [(size, sizes.sparkSession.createDataFrame(x, "step long, part int")) for size, x in parts.items()], part + 1, spread
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, page_id: str = "page_id", url: str = "url",
@@ -123,9 +124,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, page_id:
     revisits = (short.join(first, "digest").where(F.col("page_id") > F.col("first"))
                 .select("page_id", F.lit(None).cast("string").alias("url"), F.unhex("digest").alias("payload"),
                         F.col("first").alias("refers_to")).distinct())
-    steps, ranges = _ranges(short, task_bytes)
-    without = short.where("page_id is null").agg(F.sum("n")).first()[0]
-    spread = 0 if without is None else 1 + without // task_bytes  # further parts, for rows without an id
+    steps, ranges, spread = _ranges(short, task_bytes)
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[tuple, int] = {}
@@ -160,7 +159,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, page_id:
         placed = placed.join(F.broadcast(known), _step(power) == F.col(f"step_{power}"), "left")
         part = F.coalesce(part, f"part_{power}")
     (placed.select(part.cast("int").alias("part"), "page_id", "url", "payload", "refers_to")
-     .repartitionById(max(1, ranges + spread), "part")
+     .repartitionById(ranges + spread, "part")
      .sortWithinPartitions("part", F.col("page_id").asc_nulls_first(), F.col("refers_to").asc_nulls_last(),
                            "url", "payload")
      .mapInArrow(written, "file string, records long, bytes long")
