@@ -21,7 +21,7 @@ import inspect
 from caixa.session import build_session
 
 JOB_MODULES = ("curation", "transactions", "branches", "proposals", "people", "quality",
-               "sketches", "models")
+               "sketches", "models", "balances", "credit")
 
 
 def available_jobs() -> dict:
