@@ -1,8 +1,8 @@
 """Liquidity over time: month-end balances, bursts of transactions, dormant customers.
 
 None of these jobs orders a whole account in one task.  Balances come from monthly
-sums; the 24 hours before a transaction are divided into slices of time, so even an
-account with a tenth of all rows spreads over thousands of groups.
+sums; the time before a transaction or proposal is divided into days or hours, so even
+an account with a tenth of all rows spreads over hundreds of groups.
 """
 
 from __future__ import annotations
@@ -13,15 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caixa.functions.timeparse import parse_date_time, parse_iso_date, utc_date
+from caixa.operators.spread import spread, without_copies
 from caixa.plans.curation import customer_profile, parsed_transactions
 from caixa.sources.tables import read_table
 
 AS_OF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 #: Exact sums of amounts: 24 digits before the point, 6 behind it.
 AMOUNT = "decimal(30,6)"
-#: Slices of the sliding day, each an hour long.
-SLICES = 24
 HOUR = 3_600_000_000
+DAY = 24 * HOUR
 
 
 def _distinct_transactions(transacoes: DataFrame) -> DataFrame:
@@ -60,35 +60,28 @@ def transaction_velocity(transacoes: DataFrame) -> DataFrame:
     """Each transaction with the number and volume of its account's in the 24 hours up to it.
 
     The window holds transactions later than 24 hours before and not later than
-    this one, itself included.  It is the start of the own hour, 23 whole hours
-    before that, and the end of the hour a day ago.  The two partial hours are
-    running sums over one group of an hour each: every transaction is also copied
-    to the hour a day later.
+    this one, itself included.  It is the start of the own day and the end of the
+    day before.  Both are running sums over one group of an account's day, since
+    every transaction is also copied to the same time a day later.
     """
-    at = F.unix_micros("data_transacao")
-    rows = (_distinct_transactions(transacoes).withColumn("at", at)
-            .withColumn("volume", F.coalesce(F.abs("valor"), F.lit(0.0)))
-            .select("cod_transacao", "num_conta", "data_transacao", "volume", "at",
-                    F.explode(F.array(F.lit(0), F.lit(SLICES))).alias("later"))
-            .withColumn("at", F.col("at") + F.col("later") * HOUR)
-            .withColumn("hour", F.floor(F.col("at") / HOUR))
-            .repartition("num_conta", "hour").distinct())
+    rows = (_distinct_transactions(transacoes)
+            .select("num_conta", "cod_transacao", F.unix_micros("data_transacao").alias("at"),
+                    F.coalesce(F.abs("valor"), F.lit(0.0)).alias("volume"), F.explode(F.array(F.lit(0), F.lit(1))).alias("later"))
+            .withColumn("at", F.col("at") + F.col("later") * DAY)
+            .withColumn("day", F.floor(F.col("at") / DAY)))
+    rows = without_copies(spread(rows, 2 * transacoes.count(), "num_conta", "day"), ["num_conta", "day"],
+                          ["at", "cod_transacao", "later", "volume"])
     own, old = F.col("later") == 0, F.col("later") > 0
-    hour = Window.partitionBy("num_conta", "hour")
-    up_to = hour.orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    after = hour.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
-    partial = rows.select(
-        "*", F.count_if(own).over(up_to).alias("n_own"), F.sum(F.when(own, F.col("volume"))).over(up_to).alias("v_own"),
-        F.count_if(old).over(after).alias("n_old"), F.sum(F.when(old, F.col("volume"))).over(after).alias("v_old"))
-    hours = rows.where(own).groupBy("num_conta", "hour").agg(F.count(F.lit(1)).alias("n"), F.sum("volume").alias("v"))
-    # Each hour's sums go to the 23 hours after it.
-    between = (hours.select("num_conta", F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + SLICES - 1)).alias("hour"),
-                            "n", "v").groupBy("num_conta", "hour").agg(F.sum("n").alias("n"), F.sum("v").alias("v")))
-    zero = F.lit(0.0)
-    return (partial.where(own).join(between, ["num_conta", "hour"], "left")
-            .select("cod_transacao", "num_conta", "data_transacao",
-                    (F.col("n_own") + F.col("n_old") + F.coalesce("n", F.lit(0))).alias("num_24h"),
-                    (F.col("v_own") + F.coalesce("v_old", zero) + F.coalesce("v", zero)).alias("volume_24h")))
+    day = Window.partitionBy("num_conta", "day")
+    up_to = day.orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    after = day.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    sums = rows.select(
+        "*", F.count_if(own).over(up_to).alias("n_own"), F.sum(F.when(own, F.col("volume"))).over(up_to).alias("v_own")).select(
+        "*", F.count_if(old).over(after).alias("n_old"), F.sum(F.when(old, F.col("volume"))).over(after).alias("v_old"))
+    return (sums.where(own)
+            .select("cod_transacao", "num_conta", F.timestamp_micros("at").alias("data_transacao"),
+                    (F.col("n_own") + F.col("n_old")).alias("num_24h"),
+                    (F.col("v_own") + F.coalesce("v_old", F.lit(0.0))).alias("volume_24h")))
 
 
 def proposal_account_activity(propostas: DataFrame, contas: DataFrame, transacoes: DataFrame, days: int = 90) -> DataFrame:
@@ -109,7 +102,7 @@ def proposal_account_activity(propostas: DataFrame, contas: DataFrame, transacoe
     known = F.col("cod_cliente").isNotNull() & F.col("entry").isNotNull()
     zero, value = F.lit(0).cast(AMOUNT), F.coalesce(F.col("valor").cast(AMOUNT), F.lit(0).cast(AMOUNT))
     ends = F.array(F.struct(F.col("entry").alias("at"), F.lit(1).alias("sign")),
-                   F.struct((F.col("entry") - days * SLICES * HOUR).alias("at"), F.lit(-1).alias("sign")))
+                   F.struct((F.col("entry") - days * DAY).alias("at"), F.lit(-1).alias("sign")))
     marks = asked.where(known).select("cod_cliente", "cod_proposta", F.inline(ends)).select(
         "cod_cliente", "at", "cod_proposta", "sign", F.lit(0).alias("n"), zero.alias("paid_in"), zero.alias("paid_out"))
     holders = contas.where("cod_cliente is not null").select("num_conta", "cod_cliente").distinct()

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from caixa.operators.spread import TASK_ROWS, spread
 from caixa.plans.balances import (
     account_month_end_balances,
     account_month_end_balances_job,
@@ -79,6 +80,20 @@ def test_velocity_equals_plain_count(spark):
         assert (r["num_conta"], r["num_24h"]) == (account, len(near)) and r["volume_24h"] == pytest.approx(sum(near))
 
 
+def test_velocity_moves_each_transaction_twice_at_most(spark):
+    """Rows that tasks hand on grow with the transactions, not with the hours that a transaction counts in."""
+    rows = [(i, i % 50, f"2024-{i % 12 + 1:02}-{i % 28 + 1:02} {i % 24:02}:00:00", 1.0) for i in range(2000)]  # made up
+    found = transaction_velocity(spark.createDataFrame(rows, SCHEMAS["transacoes"]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "sequence(" not in plan and "Join" not in plan and plan.count("Generate explode") == 1
+    assert found.count() == 2000
+
+
+def test_large_tables_get_more_partitions(spark):
+    keys = spark.range(100).withColumnRenamed("id", "k")
+    assert spread(keys, 50 * TASK_ROWS, "k").rdd.getNumPartitions() == 50
+
+
 def test_dormancy(spark):
     address = "Rua A, 1 - Centro, Campinas - SP"
     clientes = spark.createDataFrame([(i, address if i < 5 else None) for i in (1, 2, 3, 4, 4, 5)], "cod_cliente long, endereco string")
