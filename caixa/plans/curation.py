@@ -164,7 +164,8 @@ def transaction_features(transacoes: DataFrame, contas: DataFrame) -> DataFrame:
 
     Plan: per-account statistics are aggregated (partial aggregation absorbs
     the clearing account), joined with the balance into one per-account
-    table, and attached with a single left join on ``num_conta``; monthly
+    table, and attached with a single left join on ``num_conta`` that hashes the
+    accounts, so a busy account's rows are never sorted in one task; monthly
     totals are broadcast, as the calendar bounds their number.  No window puts a whole
     account or month into one task.
     """
@@ -172,7 +173,7 @@ def transaction_features(transacoes: DataFrame, contas: DataFrame) -> DataFrame:
     per_account = (account_stats(parsed, "valor_bruto")
                    .join(contas.select("num_conta", "saldo_disponivel"), "num_conta", "left"))
     months = monthly_totals(parsed)
-    joined = (parsed.join(per_account, "num_conta", "left")
+    joined = (parsed.join(per_account.hint("shuffle_hash"), "num_conta", "left")
               .join(F.broadcast(months), "mes_ano", "left"))
     return joined.select(
         "cod_transacao", "num_conta", "data_transacao", "valor_transacao", "mes_ano",

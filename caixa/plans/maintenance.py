@@ -84,7 +84,8 @@ def publish_curated_transactions(spark: SparkSession, state_dir: str, contas: Da
            .join(contas.select("num_conta", "saldo_disponivel"), "num_conta", "left"))
     mon = (spark.read.parquet(path_join(state_dir, "parciais_mes")).groupBy("mes_ano")
            .agg(F.coalesce(F.sum("soma"), F.lit(0.0)).alias("valor_transacao_evolucao")))
-    curated = (rows.join(acc, "num_conta", "left").join(mon, "mes_ano", "left")
+    # Accounts are hashed, so rows pass by unsorted, however many one account has; the calendar bounds the months.
+    curated = (rows.join(acc.hint("shuffle_hash"), "num_conta", "left").join(F.broadcast(mon), "mes_ano", "left")
                .withColumn("valor_vs_saldo", amount_to_balance("valor_bruto", "saldo_disponivel"))
                .select(*CURATED_TRANSACTION_COLUMNS))
     target = path_join(state_dir, "transacoes_tratado")
