@@ -100,26 +100,32 @@ def proposal_account_activity(propostas: DataFrame, contas: DataFrame, transacoe
     entry = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), parse_date_time("data_entrada_proposta"))
     asked = propostas.distinct().select("cod_proposta", "cod_cliente", entry.alias("entry"))
     known = F.col("cod_cliente").isNotNull() & F.col("entry").isNotNull()
-    zero, value = F.lit(0).cast(AMOUNT), F.coalesce(F.col("valor").cast(AMOUNT), F.lit(0).cast(AMOUNT))
     ends = F.array(F.struct(F.col("entry").alias("at"), F.lit(1).alias("sign")),
                    F.struct((F.col("entry") - days * DAY).alias("at"), F.lit(-1).alias("sign")))
+    nothing = F.lit(None).cast("long")
     marks = asked.where(known).select("cod_cliente", "cod_proposta", F.inline(ends)).select(
-        "cod_cliente", "at", "cod_proposta", "sign", F.lit(0).alias("n"), zero.alias("paid_in"), zero.alias("paid_out"))
+        "cod_cliente", "at", "cod_proposta", "sign", nothing.alias("cod_transacao"), nothing.alias("num_conta"),
+        F.lit(None).cast("double").alias("valor"))
     holders = contas.where("cod_cliente is not null").select("num_conta", "cod_cliente").distinct()
-    moves = (_distinct_transactions(transacoes).distinct().join(holders, "num_conta").select(
-        "cod_cliente", F.unix_micros("data_transacao").alias("at"), F.lit(None).cast("long").alias("cod_proposta"),
-        F.lit(None).cast("int").alias("sign"), F.lit(1).alias("n"),
-        F.greatest(value, zero).alias("paid_in"), F.greatest(-value, zero).alias("paid_out")))
-    line = moves.union(marks).withColumn("hour", F.floor(F.col("at") / HOUR)).repartition("cod_cliente", "hour")
-    sums = ("n", "paid_in", "paid_out")
-
-    def before(order: str, *group: str) -> list[Column]:
+    # Accounts are hashed, so the transactions of a busy one pass by unsorted.
+    moves = (_distinct_transactions(transacoes).join(holders.hint("shuffle_hash"), "num_conta").select(
+        "cod_cliente", F.unix_micros("data_transacao").alias("at"), nothing.alias("cod_proposta"),
+        F.lit(None).cast("int").alias("sign"), "cod_transacao", "num_conta", "valor"))
+    line = spread(moves.union(marks).withColumn("hour", F.floor(F.col("at") / HOUR)),
+                  transacoes.count() + 2 * propostas.count(), "cod_cliente", "hour")
+    line = without_copies(line, ["cod_cliente", "hour"], ["at", "cod_proposta", "sign", "cod_transacao", "num_conta", "valor"])
+    zero, value = F.lit(0).cast(AMOUNT), F.coalesce(F.col("valor").cast(AMOUNT), F.lit(0).cast(AMOUNT))
+    sums = {"n": F.when(F.col("sign").isNull(), 1).otherwise(0), "paid_in": F.greatest(value, zero),
+            "paid_out": F.greatest(-value, zero)}
+
+    def before(order: str, values: dict[str, Column], *group: str) -> list[Column]:
         frame = Window.partitionBy(*group).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
-        return [F.coalesce(F.sum(c).over(frame), F.lit(0)).alias(f"{c}_{order}") for c in sums]
+        return [F.coalesce(F.sum(v).over(frame), F.lit(0)).alias(f"{c}_{order}") for c, v in values.items()]
 
-    marked = line.select("cod_cliente", "hour", "cod_proposta", "sign", *before("at", "cod_cliente", "hour")).where("sign is not null")
-    hours = (line.groupBy("cod_cliente", "hour").agg(*(F.sum(c).alias(c) for c in sums))
-             .select("cod_cliente", "hour", *before("hour", "cod_cliente")))
+    marked = (line.select("cod_cliente", "hour", "cod_proposta", "sign", *before("at", sums, "cod_cliente", "hour"))
+              .where("sign is not null"))
+    hours = (line.groupBy("cod_cliente", "hour").agg(*(F.sum(v).alias(c) for c, v in sums.items()))
+             .select("cod_cliente", "hour", *before("hour", {c: F.col(c) for c in sums}, "cod_cliente")))
     found = (marked.join(hours, ["cod_cliente", "hour"]).groupBy("cod_proposta")
              .agg(*(F.sum(F.col("sign") * (F.col(f"{c}_at") + F.col(f"{c}_hour"))).alias(c) for c in sums)))
     return asked.join(found, "cod_proposta", "left").select(

@@ -2,7 +2,7 @@
 
 import re
 
-from caixa.plans import branches, curation, quality, transactions
+from caixa.plans import balances, branches, curation, quality, transactions
 from caixa.sources.tables import read_tables
 
 
@@ -21,6 +21,20 @@ def test_no_window_over_accounts_employees_or_customers(spark, sf001):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_rows_of_a_busy_account_are_not_sorted(spark, sf001):
+    """Joins with accounts hash the accounts, so one task may get any number of a busy account's rows."""
+    t = read_tables(spark, sf001)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many accounts
+    try:
+        plan = executed_plan(curation.transaction_features(t["transacoes"], t["contas"]))
+        assert "ShuffledHashJoin [num_conta" in plan
+        activity = executed_plan(balances.proposal_account_activity(t["propostas_credito"], t["contas"], t["transacoes"]))
+        assert "ShuffledHashJoin [num_conta" in activity and "SortMergeJoin [num_conta" not in activity
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_branch_rollups_shuffle_only_aggregates(spark, sf001):
     t = read_tables(spark, sf001)
     for df in (curation.branch_kpis(t["agencias"], t["contas"], t["transacoes"]),
