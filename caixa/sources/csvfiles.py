@@ -25,6 +25,8 @@ from caixa.functions.codes import CSV_NULL_TOKENS
 LATIN1 = "ISO-8859-1"
 #: Takes the first field beyond those of the header.
 SURPLUS = "_campo_excedente"
+#: Rows of an exported part file.  Text may span lines, so one task reads a whole file back.
+FILE_ROWS = 500_000
 
 
 def inspect_files(spark: SparkSession, paths: list[str]) -> dict[str, tuple[str, bool]]:
@@ -146,9 +148,9 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     Null is an empty field; empty text is ``""``; embedded quotes are doubled;
     instants carry their offset and doubles print in a form that reads back to
-    the same value.  Part files are written in parallel.
+    the same value.  Part files are written in parallel and hold ``FILE_ROWS`` at most.
     """
-    (df.write.mode("errorifexists")
+    (df.write.mode("errorifexists").option("maxRecordsPerFile", FILE_ROWS)
      .option("header", True).option("encoding", "UTF-8")
      .option("quote", '"').option("escape", '"')
      .option("nullValue", "").option("emptyValue", '""')

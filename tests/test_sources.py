@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from caixa.plans.curation import customer_profile
+from caixa.sources import csvfiles
 from caixa.sources.csvfiles import detect_encodings, read_landing_csv
 from caixa.sources.landing import extract_sources
 from caixa.sources.publish import publish
@@ -146,6 +147,15 @@ def test_csv_export_round_trip(spark, sf0001, scratch):
     assert back.select(*norm).exceptAll(c.select(*norm)).count() == 0
 
 
+def test_exports_are_cut_into_files_of_bounded_length(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csvfiles, "FILE_ROWS", 40)
+    rows = spark.range(100).coalesce(1)
+    csvfiles.write_csv(rows, os.path.join(scratch, "export"))
+    assert len([f for f in os.listdir(os.path.join(scratch, "export")) if f.endswith(".csv")]) == 3
+    back = csvfiles.read_export(spark, os.path.join(scratch, "export"), rows.schema)
+    assert sorted(r["id"] for r in back.collect()) == list(range(100))
+
+
 def test_stage_round_trip_and_missing_stage(spark, sf0001, scratch):
     import pytest
     from caixa.sources.staging import load_stage, save_stage
