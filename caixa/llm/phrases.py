@@ -4,7 +4,8 @@ A phrase can only be frequent if every phrase inside it is, so candidates grow
 word by word: a pass over the texts takes phrases of ``k`` words whose first and
 last ``k - 1`` words may be frequent, and adds up their numbers by a 64-bit key.
 What tasks hold for this test is a bit table of fixed size.  Coinciding keys and
-bits only ever add candidates.
+bits only ever add candidates.  With its number comes a place, the hash of a text
+that has the phrase, so that only this text's task spells it.
 
 The candidates of all lengths then make double-array tries.  Every text position
 starts in the root, and numpy moves all positions on by one word at a time; the
@@ -61,6 +62,13 @@ def _read(part: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, keys, breaks[words.starts] + owner
 
 
+def _places(words: Words, keys: np.ndarray) -> np.ndarray:
+    """For each word a number of 16 bits that its whole text gives."""
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(keys, dtype=np.uint64)])
+    texts = mix(total[words.first[1:]] - total[words.first[:-1]]) >> np.uint64(48)
+    return texts.astype(np.uint16)[words.owner()]
+
+
 def _bit_table(phrases: DataFrame) -> np.ndarray:
     """A table with a bit set for each ``key``."""
     rows = (phrases.select(F.shiftrightunsigned("key", 64 - TABLE_POWER).alias("at"),
@@ -84,34 +92,45 @@ def _known(words: np.ndarray, piece: np.ndarray, k: int, table: np.ndarray | Non
 
 
 def _frequent(texts: DataFrame, k: int, shorter: np.ndarray | None, least: int) -> DataFrame:
-    """``key`` of each phrase of ``k`` words that occurs ``least`` times or more."""
+    """``(key, place)`` of each phrase of ``k`` words that occurs ``least`` times or more, at one of its places."""
     table = texts.sparkSession.sparkContext.broadcast(shorter)
 
-    def summed(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+    def summed(held: list[np.ndarray], places: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.concatenate(held)
+        held.clear()
+        keys, first, n = np.unique(keys, return_index=True, return_counts=True)
+        place = np.concatenate(places)[first].astype(np.int32)
+        places.clear()
+        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(place), pa.array(n)], ["key", "place", "n"])
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [np.zeros(0, np.uint64)], 0
+        held, places, size = [], [], 0
         for part in slices(batches, "text", TEXT_BYTES):
-            _, words, piece = _read(part)
-            held.append(run_hashes(words, k)[_known(words, piece, k, table.value)])
-            size += len(held[-1])
+            own, words, piece = _read(part)
+            at = _known(words, piece, k, table.value)
+            held.append(run_hashes(words, k)[at])
+            places.append(_places(own, words)[at])
+            size += len(at)
             if size > HELD:
-                yield summed(held)
-                held, size = held[:1], 0
-        yield summed(held)
+                yield summed(held, places)
+                size = 0
+        if held:
+            yield summed(held, places)
 
-    return (texts.mapInArrow(seen, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= least).select("key").checkpoint())
+    return (texts.mapInArrow(seen, "key long, place int, n long").groupBy("key")
+            .agg(F.min("place").alias("place"), F.sum("n").alias("n"))
+            .where(F.col("n") >= least).select("key", "place").checkpoint())
 
 
-def _spelled(texts: DataFrame, longest: int, frequent: np.ndarray) -> DataFrame:
-    """``(key, size, w0, ..., lang, word, n)`` of all phrases in the table ``frequent``.
+def _spelled(texts: DataFrame, longest: int, frequent: np.ndarray, phrases: DataFrame) -> DataFrame:
+    """``(key, size, w0, ..., lang, word, n)`` of all ``phrases``, whose keys are in the table ``frequent``.
 
-    Only phrases of one word have ``lang`` and ``word``.  Rows without a key hold the number of words of ``lang``.
+    A phrase is spelled at its own place only, so its rows don't grow with the number of
+    tasks; texts with equal places may repeat it.  Only phrases of one word have ``lang``
+    and ``word``.  Rows without a key hold a number of words of ``lang``.
     """
-    table = texts.sparkSession.sparkContext.broadcast(frequent)
+    at_place = F.col("key").bitwiseXOR(F.shiftleft(F.col("place").cast("long"), 48))
+    table = texts.sparkSession.sparkContext.broadcast((frequent, _bit_table(phrases.select(at_place.alias("key")))))
     numbers = ["key", "size", *(f"w{i}" for i in range(longest))]
     columns = [*numbers, "lang", "word", "n"]
 
@@ -126,9 +145,12 @@ def _spelled(texts: DataFrame, longest: int, frequent: np.ndarray) -> DataFrame:
             sums = pa.table({"lang": part["lang"], "n": np.diff(texts.first)}).group_by("lang").aggregate([("n", "sum")])
             yield rows(len(sums), lang=sums["lang"].combine_chunks(), n=sums["n_sum"].combine_chunks())
             data, fresh = texts.data.tobytes(), []
+            known, placed = table.value
+            place = _places(texts, words).astype(np.uint64) << np.uint64(48)
             for k in range(1, longest + 1):
-                at, keys = _known(words, piece, k, table.value), run_hashes(words, k)
-                at = at[_in_table(keys[at], table.value)]
+                at, keys = _known(words, piece, k, known), run_hashes(words, k)
+                at = at[_in_table(keys[at], known)]
+                at = at[_in_table(keys[at] ^ place[at], placed)]
                 keys, first = np.unique(keys[at], return_index=True)
                 new = ~np.isin(keys, told, assume_unique=True)
                 keys, at = keys[new], at[first[new]]
@@ -142,7 +164,7 @@ def _spelled(texts: DataFrame, longest: int, frequent: np.ndarray) -> DataFrame:
             told = np.concatenate([told if len(told) < HELD else told[:0], *fresh])
 
     types = ", ".join(f"{c} {'string' if c in ('lang', 'word') else 'long'}" for c in columns)
-    return texts.mapInArrow(seen, types).groupBy(*columns[:-1]).agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(seen, types)
 
 
 class Trie:
@@ -308,7 +330,8 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
         table = bits if table is None else table | bits
         if not bits.any():
             break
-    spelled = _spelled(texts, longest, table).checkpoint()
+    spelled = _spelled(texts, longest, table, keys)
+    spelled = spelled.groupBy(*spelled.columns[:-1]).agg(F.sum("n").alias("n")).checkpoint()
     sizes = spelled.where("key is null").select("lang", F.col("n").alias("n_words"))
     candidates = (spelled.join(keys, "key", "left_semi")
                   .withColumn("words", F.slice(F.array(*(f"w{i}" for i in range(longest))), 1, F.col("size").cast("int")))

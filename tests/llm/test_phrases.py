@@ -64,6 +64,19 @@ def test_no_candidates(spark):
     assert collocations(spark.createDataFrame([("a b", "en")], "text string, lang string")).count() == 0
 
 
+def test_each_phrase_is_spelled_once(spark):
+    """Every task has all phrases, but one text's task hands each of them on."""
+    docs = spark.range(0, 400, 1, 8).selectExpr("'en' as lang", "concat('of the central bank x', id) as text")
+    table, keys = None, None
+    for k in range(1, 5):
+        found = phrases._frequent(docs, k, table, 100)
+        keys = found if keys is None else keys.union(found)
+        table = phrases._bit_table(found) | (0 if table is None else table)
+    rows = phrases._spelled(docs, 4, table, keys).where("key is not null").join(keys, "key", "left_semi")
+    assert keys.count() == rows.select("key").distinct().count() == 10
+    assert rows.count() < 20
+
+
 def test_trie_counts():
     rng = np.random.default_rng(3)
     text = rng.integers(1, 60, 20000).astype(np.uint64)
