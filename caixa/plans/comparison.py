@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from caixa.operators.dedup import drop_repeated
 from caixa.plans.etl import CURATED_SUFFIX
 from caixa.session import path_join
 from caixa.sources.publish import publish
@@ -32,28 +31,32 @@ def compared_records(before: DataFrame, after: DataFrame, key: str) -> DataFrame
     a new or removed record as JSON.  Rows with equal keys are copies and count
     once.  A column that only one table has, or whose type has changed, is compared
     as text, and is null where it is missing.
+
+    Plan: both tables go through one aggregate by key, which drops copies and pairs
+    the records, so each row is shuffled once.
     """
     types = [dict(before.dtypes), dict(after.dtypes)]
     names = [c for c in dict.fromkeys([*before.columns, *after.columns]) if c != key]
 
-    def side(df: DataFrame, name: str) -> DataFrame:
+    def record(df: DataFrame) -> Column:
         cells = []
         for c in names:
             cell = F.col(c) if c in df.columns else F.lit(None)
             cells.append((cell if types[0].get(c) == types[1].get(c) else cell.cast("string")).alias(c))
-        return drop_repeated(df, key).select(F.col(key).alias(f"{name}_key"), F.struct(*cells).alias(name))
+        return F.struct(*cells)
 
     was, now = F.col("was"), F.col("now")
     cells = [F.when(_differs(was[c], now[c], types[0].get(c) == types[1].get(c) == "double"),
                     F.struct(F.lit(c).alias("coluna"), was[c].cast("string").alias("antes"), now[c].cast("string").alias("depois")))
              for c in names]
-    # Both sides are already divided by key.
-    both = side(before, "was").join(side(after, "now"), F.col("was_key").eqNullSafe(F.col("now_key")), "full")
+    rows = (before.select(key, record(before).alias("was"))
+            .unionByName(after.select(key, record(after).alias("now")), allowMissingColumns=True))
+    both = rows.groupBy(key).agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("was", "now")))
     kept = was.isNotNull() & now.isNotNull()
     state = (F.when(was.isNull(), "nova").when(now.isNull(), "removida")
              .when(F.size("celulas") > 0, "alterada").otherwise("igual"))
     return (both.withColumn("celulas", F.when(kept, F.array_compact(F.array(*cells))))
-            .select(F.coalesce("was_key", "now_key").alias(key), state.alias("situacao"), "celulas",
+            .select(key, state.alias("situacao"), "celulas",
                     F.when(~kept, F.coalesce(F.to_json(was), F.to_json(now))).alias("registro")))
 
 

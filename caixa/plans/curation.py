@@ -132,18 +132,25 @@ def account_cleanup(contas: DataFrame) -> DataFrame:
 # Transactions
 # --------------------------------------------------------------------------
 
+def _instants(transacoes: DataFrame) -> DataFrame:
+    """Transactions with the instant parsed and the unclipped amount as ``valor_bruto``."""
+    return transacoes.select("cod_transacao", "num_conta", parse_instant("data_transacao").alias("data_transacao"),
+                             F.col("valor_transacao").alias("valor_bruto"))
+
+
+def _with_month(instants: DataFrame) -> DataFrame:
+    """Adds the clipped ``valor_transacao`` and ``mes_ano``."""
+    return (instants.withColumn("valor_transacao", clip_amount("valor_bruto"))
+            .withColumn("mes_ano", month_label("data_transacao")))
+
+
 def parsed_transactions(transacoes: DataFrame) -> DataFrame:
     """Transactions with the instant parsed, ``mes_ano`` and both amounts.
 
     Adds ``valor_bruto`` (unclipped) next to the clipped ``valor_transacao``.
     """
-    ts = parse_instant("data_transacao")
-    return transacoes.select(
-        "cod_transacao", "num_conta",
-        ts.alias("data_transacao"),
-        clip_amount("valor_transacao").alias("valor_transacao"),
-        F.col("valor_transacao").alias("valor_bruto"),
-    ).withColumn("mes_ano", month_label("data_transacao"))
+    return _with_month(_instants(transacoes)).select(
+        "cod_transacao", "num_conta", "data_transacao", "valor_transacao", "valor_bruto", "mes_ano")
 
 
 def account_stats(transacoes: DataFrame, amount: str = "valor_transacao") -> DataFrame:
@@ -165,7 +172,8 @@ def transaction_features(transacoes: DataFrame, contas: DataFrame) -> DataFrame:
     Plan: per-account statistics are aggregated (partial aggregation absorbs
     the clearing account), joined with the balance into one per-account
     table, and attached with a single left join on ``num_conta`` that hashes the
-    accounts, so a busy account's rows are never sorted in one task; monthly
+    accounts, so a busy account's rows are never sorted in one task.  Month and clipped
+    amount are derived after that join, so they are not shuffled; monthly
     totals are broadcast, as the calendar bounds their number.  No window puts a whole
     account or month into one task.
     """
@@ -173,7 +181,7 @@ def transaction_features(transacoes: DataFrame, contas: DataFrame) -> DataFrame:
     per_account = (account_stats(parsed, "valor_bruto")
                    .join(contas.select("num_conta", "saldo_disponivel"), "num_conta", "left"))
     months = monthly_totals(parsed)
-    joined = (parsed.join(per_account.hint("shuffle_hash"), "num_conta", "left")
+    joined = (_with_month(_instants(transacoes).join(per_account.hint("shuffle_hash"), "num_conta", "left"))
               .join(F.broadcast(months), "mes_ano", "left"))
     return joined.select(
         "cod_transacao", "num_conta", "data_transacao", "valor_transacao", "mes_ano",

@@ -26,3 +26,13 @@ def test_a_column_of_one_run_only(spark):
     after = spark.createDataFrame([(1,), (2,)], "id long")
     got = {r["id"]: r["situacao"] for r in compared_records(before, after, "id").collect()}
     assert got == {1: "alterada", 2: "igual"}
+
+
+def test_each_row_is_shuffled_once(spark):
+    """Records without a key are paired too, and that takes no second shuffle."""
+    before = spark.createDataFrame([(None, "a"), (1, "b"), (1, "b")], "id long, t string")
+    after = spark.createDataFrame([(None, "a"), (1, "c"), (2, None)], "id long, t string")
+    compared = compared_records(before, after, "id")
+    assert {r["id"]: r["situacao"] for r in compared.collect()} == {None: "igual", 1: "alterada", 2: "nova"}
+    plan = compared._jdf.queryExecution().sparkPlan().toString(), compared._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan[0] and plan[1].split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
